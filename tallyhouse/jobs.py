@@ -375,3 +375,134 @@ def check_fact_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def distinct_customer_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.distinct_rows(_gold(spark, source_dir).dim_customers)
+
+
+# Warehouse loads.  Tables live under a warehouse root kept per source folder
+# in the shared root; reruns replace tables and skip ones already built from
+# the same input.
+def _warehouse(spark: SparkSession, source_dir: str):
+    from tallyhouse.plans.warehouse import warehouse_for
+
+    return warehouse_for(spark, source_dir, DEFAULT_AS_OF)
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _warehouse(spark, source_dir).load_bronze(source_dir)
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _warehouse(spark, source_dir)
+    wh.load_bronze(source_dir)
+    return wh.load_silver()
+
+
+def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _warehouse(spark, source_dir)
+    wh.load_bronze(source_dir)
+    wh.load_silver()
+    return wh.publish_gold()
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _warehouse(spark, source_dir).refresh(source_dir)
+
+
+def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _warehouse(spark, source_dir)
+    wh.refresh(source_dir)
+    return wh.inventory()
+
+
+def column_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tallyhouse.operators.catalog import column_inventory as describe
+
+    return describe(_gold(spark, source_dir).dim_customers)
+
+
+def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tallyhouse.plans.quality_runs import run_checks, silver_checks
+
+    checks = silver_checks(_raw_tables(spark, source_dir), silver_of(spark, source_dir), DEFAULT_AS_OF)
+    return run_checks(spark, checks, _warehouse(spark, source_dir).root)
+
+
+def gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tallyhouse.plans.quality_runs import gold_checks, run_checks
+
+    checks = gold_checks(silver_of(spark, source_dir), _gold(spark, source_dir))
+    return run_checks(spark, checks, _warehouse(spark, source_dir).root)
+
+
+def ingest_sales_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parses the extract files into typed bronze rows and quarantines malformed lines.
+
+    Both outputs are partitioned by file name and overwritten per file, so
+    ingesting the same files again adds nothing twice.
+    """
+    from tallyhouse.sources.extract import parse_extract_lines, quarantined, well_formed
+    from tallyhouse.sources.tables import read_sales_extract
+
+    root = _warehouse(spark, source_dir).root
+    parsed = parse_extract_lines(read_sales_extract(spark, source_dir))
+    for df, name in ((well_formed(parsed), "crm_sales_extract_rows"), (quarantined(parsed), "crm_sales_extract_quarantine")):
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_name").parquet(f"{root}/bronze/{name}"))
+    return well_formed(parsed)
+
+
+# Streams.  Each runs until the source has been consumed, then returns the
+# table it maintains; its checkpoint lives beside that table, keyed by input.
+def _stream_root(spark: SparkSession, source_dir: str, name: str, job: str) -> str:
+    import hashlib
+    import json
+
+    from tallyhouse.plans.storage import file_signature, qualified, shared_root
+    from tallyhouse.sources.tables import source_path
+
+    path = source_path(source_dir, name)
+    tag = hashlib.sha256(json.dumps([qualified(spark, path), file_signature(spark, path)]).encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/tallyhouse-streams/{tag}/{job}"
+
+
+def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tallyhouse.sources.schemas import CRM_SALES_DETAILS
+    from tallyhouse.sources.tables import source_path, stream_source
+    from tallyhouse.streaming.sales import run_silver_sales_stream
+
+    root = _stream_root(spark, source_dir, "crm_sales_details", "silver_sales")
+    lines = stream_source(spark, source_path(source_dir, "crm_sales_details"), CRM_SALES_DETAILS)
+    run_silver_sales_stream(lines, f"{root}/table", f"{root}/_checkpoint", DEFAULT_AS_OF).awaitTermination()
+    return spark.read.parquet(f"{root}/table")
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tallyhouse.sources.schemas import CRM_SALES_DETAILS
+    from tallyhouse.sources.tables import source_path, stream_source
+    from tallyhouse.streaming.sales import read_daily_totals, run_daily_revenue_stream
+
+    root = _stream_root(spark, source_dir, "crm_sales_details", "daily_revenue")
+    lines = stream_source(spark, source_path(source_dir, "crm_sales_details"), CRM_SALES_DETAILS)
+    run_daily_revenue_stream(lines, f"{root}/table", f"{root}/_checkpoint").awaitTermination()
+    return read_daily_totals(spark, f"{root}/table")
+
+
+def stream_extract_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tallyhouse.sources.schemas import CRM_SALES_EXTRACT
+    from tallyhouse.sources.tables import source_path, stream_source
+    from tallyhouse.streaming.extracts import DEDUP_SCHEMA, read_batches, run_extract_dedup_stream
+
+    root = _stream_root(spark, source_dir, "crm_sales_extract", "extract_dedup")
+    lines = stream_source(spark, source_path(source_dir, "crm_sales_extract"), CRM_SALES_EXTRACT)
+    run_extract_dedup_stream(lines, f"{root}/table", f"{root}/quarantine", f"{root}/_checkpoint").awaitTermination()
+    return read_batches(spark, f"{root}/table", DEDUP_SCHEMA)
+
+
+def upsert_customers_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tallyhouse.sources.schemas import CRM_CUST_INFO
+    from tallyhouse.sources.tables import source_path, stream_source
+    from tallyhouse.streaming.customers import merged_customers, run_customer_upsert_stream
+
+    root = _stream_root(spark, source_dir, "crm_cust_info", "customers")
+    records = stream_source(spark, source_path(source_dir, "crm_cust_info"), CRM_CUST_INFO)
+    run_customer_upsert_stream(records, f"{root}/table", f"{root}/_checkpoint").awaitTermination()
+    return merged_customers(spark, f"{root}/table", DEFAULT_AS_OF)

@@ -32,16 +32,31 @@ GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 
 class Silver:
-    """The six silver tables as lazy DataFrames."""
-
-    def __init__(self, sources: Sources, as_of: str = DEFAULT_AS_OF):
-        self.as_of = as_of
-        self.customers = SILVER_BUILDERS["crm_cust_info"](sources.crm_cust_info, as_of)
-        self.products = SILVER_BUILDERS["crm_prd_info"](sources.crm_prd_info, as_of)
-        self.sales = SILVER_BUILDERS["crm_sales_details"](sources.crm_sales_details, as_of)
-        self.demographics = SILVER_BUILDERS["erp_cust_az12"](sources.erp_cust_az12, as_of)
-        self.locations = SILVER_BUILDERS["erp_loc_a101"](sources.erp_loc_a101, as_of)
-        self.categories = SILVER_BUILDERS["erp_px_cat_g1v2"](sources.erp_px_cat_g1v2, as_of)
+    """The six silver tables as DataFrames (lazy plans or stored tables)."""
+
+    def __init__(self, customers, products, sales, demographics, locations, categories):
+        self.customers = customers
+        self.products = products
+        self.sales = sales
+        self.demographics = demographics
+        self.locations = locations
+        self.categories = categories
+
+    @classmethod
+    def from_tables(cls, tables: dict) -> "Silver":
+        """From silver tables keyed by their source names."""
+        return cls(
+            customers=tables["crm_cust_info"],
+            products=tables["crm_prd_info"],
+            sales=tables["crm_sales_details"],
+            demographics=tables["erp_cust_az12"],
+            locations=tables["erp_loc_a101"],
+            categories=tables["erp_px_cat_g1v2"],
+        )
+
+    @classmethod
+    def from_sources(cls, sources: Sources, as_of: str = DEFAULT_AS_OF) -> "Silver":
+        return cls.from_tables({name: SILVER_BUILDERS[name](sources.get(name), as_of) for name in SOURCE_NAMES})
 
     def by_source(self) -> dict:
         return {
@@ -55,14 +70,17 @@ class Silver:
 
 
 def silver_of(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> Silver:
-    return Silver(read_sources(spark, source_dir), as_of)
+    return Silver.from_sources(read_sources(spark, source_dir), as_of)
 
 
 def write_gold(silver: Silver, target: str) -> G.Gold:
     """Builds the three gold relations from `silver` and writes them under `target`."""
     spark = silver.customers.sparkSession
     scratch = f"{target}/_scratch"
-    write = lambda df: materialize(df, scratch)
+
+    def write(df):
+        return materialize(df, scratch)
+
     customers = G.dim_customers(silver.customers, silver.demographics, silver.locations, write=write)
     customers.write.parquet(f"{target}/dim_customers")
     products = G.dim_products(silver.products, silver.categories, write=write)

@@ -9,6 +9,7 @@ place.  This is not atomic across several tables.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isDirectory())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
@@ -117,14 +130,29 @@ class VersionedTable:
             raise FileNotFoundError(f"no published version under {self.path}")
         return self.spark.read.parquet(p)
 
-    def replace(self, df: DataFrame) -> str:
-        """Writes a new version and repoints the table to it only after success."""
+    def meta(self) -> dict:
+        """Notes stored with the current version (empty when none)."""
+        p = self.current_path()
+        text = read_text(self.spark, f"{p}/_tallyhouse.json") if p else None
+        return json.loads(text) if text else {}
+
+    def next_path(self) -> str:
         version = (self.current_version() or 0) + 1
         while path_exists(self.spark, f"{self.path}/v{version}"):
             version += 1
-        target = f"{self.path}/v{version}"
+        return f"{self.path}/v{version}"
+
+    def publish(self, target: str, meta: dict | None = None) -> None:
+        """Makes an already written version folder current."""
+        if meta is not None:
+            write_text_atomically(self.spark, f"{target}/_tallyhouse.json", json.dumps(meta, sort_keys=True))
+        write_text_atomically(self.spark, self.pointer, target.rsplit("/v", 1)[1])
+
+    def replace(self, df: DataFrame, meta: dict | None = None) -> str:
+        """Writes a new version and repoints the table to it only after success."""
+        target = self.next_path()
         df.write.parquet(target)
-        write_text_atomically(self.spark, self.pointer, str(version))
+        self.publish(target, meta)
         return target
 
 

@@ -45,3 +45,20 @@ class Sources:
 
 def read_sources(spark: SparkSession, source_dir: str) -> Sources:
     return Sources(**{name: read_source(spark, source_dir, name) for name in SOURCE_SCHEMAS})
+
+
+def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table read as a stream of files: a landing folder, or a single file.
+
+    New files in a folder arrive as new micro-batches, in file-name order.
+    """
+    from tallyhouse.plans.storage import is_directory
+
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    # A one-character class turns the file name into a pattern, so the parent is the base folder.
+    return reader.option("basePath", parent).parquet(f"{parent}/{name[:-1]}[{name[-1]}]")
