@@ -97,11 +97,18 @@ def to_day(c) -> Column:
 
 
 def parse_int_date(c) -> Column:
-    """A yyyymmdd integer as a date; NULL for 0, another length or an impossible day."""
-    text = col_of(c).cast("string")
-    return F.when(
-        (col_of(c) != 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd")
-    )
+    """A yyyymmdd integer as a date; NULL for 0, another length or an impossible day.
+
+    Pure integer arithmetic: an 8-digit positive value splits into year, month
+    and day, and the day must not pass the month's last day.
+    """
+    c = col_of(c)
+    year = F.call_function("div", c, F.lit(10000)).cast("int")
+    month = (F.call_function("div", c, F.lit(100)) % 100).cast("int")
+    day = (c % 100).cast("int")
+    first = F.make_date(year, month, F.lit(1))
+    in_range = (c >= 10000000) & (c <= 99999999) & month.between(1, 12)
+    return F.when(in_range & (day >= 1) & (day <= F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
 
 
 def repaired_sales(sales, qty, price) -> Column:

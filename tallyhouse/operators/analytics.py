@@ -87,7 +87,8 @@ def customer_summary(gold: Gold, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         )
     )
     numbers = gold.dim_customers.select(F.col("customer_key").alias("_ck"), "customer_number")
-    joined = lookup_join(per_customer, numbers, F.col("customer_key") == F.col("_ck"), "left")
+    joined = lookup_join(per_customer, numbers, F.col("customer_key") == F.col("_ck"), "left",
+                         gold.rows.get("dim_customers"))
     return joined.select(
         "customer_key",
         "customer_number",
@@ -117,7 +118,8 @@ def product_summary(gold: Gold) -> DataFrame:
         )
     )
     attrs = gold.dim_products.select(F.col("product_key").alias("_pk"), "product_number", "product_name", "category")
-    joined = lookup_join(per_product, attrs, F.col("product_key") == F.col("_pk"), "left")
+    joined = lookup_join(per_product, attrs, F.col("product_key") == F.col("_pk"), "left",
+                         gold.rows.get("dim_products"))
     return joined.select(
         "product_key", "product_number", "product_name", "category", "first_order_date", "last_order_date",
         "total_orders", "total_customers", "total_sales", "total_quantity",

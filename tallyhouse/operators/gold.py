@@ -8,7 +8,7 @@ stay with NULL keys, and repeated matches multiply rows as the checks report.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,9 +71,14 @@ def customers_enriched(customers: DataFrame, demographics: DataFrame, locations:
     )
 
 
+def current_versions(products: DataFrame, end: str = "prd_end_dt") -> DataFrame:
+    """Open-ended product versions (no end date)."""
+    return products.filter(F.col(end).isNull())
+
+
 def products_enriched(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with category attributes, before numbering."""
-    current = products.filter(F.col("prd_end_dt").isNull())
+    current = current_versions(products)
     cats = categories.select(
         match_key("id").alias("_cat_key"),
         F.col("cat").alias("category"),
@@ -145,26 +150,50 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
 
 @dataclass(frozen=True)
 class Gold:
-    """The published star schema."""
+    """The published star schema, with the row counts recorded when it was built."""
 
     dim_customers: DataFrame
     dim_products: DataFrame
     fact_sales: DataFrame
+    rows: dict = field(default_factory=dict)
+
+    def products(self) -> "Lookup":
+        return Lookup(self.dim_products, self.rows.get("dim_products"))
+
+    def customers(self) -> "Lookup":
+        return Lookup(self.dim_customers, self.rows.get("dim_customers"))
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A dimension and its row count when known."""
+
+    df: DataFrame
+    rows: int | None = None
 
 
 SALES_STAR_PRODUCT_COLUMNS = ("product_name", "category", "subcategory", "product_line")
 SALES_STAR_CUSTOMER_COLUMNS = ("first_name", "last_name", "country", "gender")
 
 
-def with_products(fact: DataFrame, products: DataFrame, columns) -> DataFrame:
-    """Fact rows with product attributes by surrogate key; unmatched rows keep NULLs."""
-    dim = products.select(F.col("product_key").alias("_pk"), *columns)
-    return lookup_join(fact, dim, F.col("product_key") == F.col("_pk"), "left").drop("_pk")
+def _lookup(dim) -> "Lookup":
+    return dim if isinstance(dim, Lookup) else Lookup(dim)
+
+
+def with_products(fact: DataFrame, products, columns) -> DataFrame:
+    """Fact rows with product attributes by surrogate key; unmatched rows keep NULLs.
+
+    `products` is the dimension DataFrame, or a `Lookup` carrying its row count.
+    """
+    products = _lookup(products)
+    dim = products.df.select(F.col("product_key").alias("_pk"), *columns)
+    return lookup_join(fact, dim, F.col("product_key") == F.col("_pk"), "left", products.rows).drop("_pk")
 
 
-def with_customers(fact: DataFrame, customers: DataFrame, columns) -> DataFrame:
-    dim = customers.select(F.col("customer_key").alias("_ck"), *columns)
-    return lookup_join(fact, dim, F.col("customer_key") == F.col("_ck"), "left").drop("_ck")
+def with_customers(fact: DataFrame, customers, columns) -> DataFrame:
+    customers = _lookup(customers)
+    dim = customers.df.select(F.col("customer_key").alias("_ck"), *columns)
+    return lookup_join(fact, dim, F.col("customer_key") == F.col("_ck"), "left", customers.rows).drop("_ck")
 
 
 def sales_star(gold: Gold) -> DataFrame:
@@ -172,8 +201,8 @@ def sales_star(gold: Gold) -> DataFrame:
     fact = gold.fact_sales.select(
         "order_number", "order_date", "sales_amount", "quantity", "price", "product_key", "customer_key"
     )
-    star = with_products(fact, gold.dim_products, SALES_STAR_PRODUCT_COLUMNS)
-    return with_customers(star, gold.dim_customers, SALES_STAR_CUSTOMER_COLUMNS)
+    star = with_products(fact, gold.products(), SALES_STAR_PRODUCT_COLUMNS)
+    return with_customers(star, gold.customers(), SALES_STAR_CUSTOMER_COLUMNS)
 
 
 # Reference SQL of the gold relations over the silver views, in DuckDB's dialect.

@@ -49,16 +49,22 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(text)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """True when `df` is proven small enough to copy to every executor."""
+def fits_broadcast(df: DataFrame, rows: int | None = None) -> bool:
+    """True when `df` is proven small enough to copy to every executor.
+
+    `rows` is the row count when already known (for instance stored with a
+    published table); otherwise it is counted.
+    """
     limit = broadcast_limit(df)
     if limit <= 0:
         return False
-    return estimated_bytes(df, df.count()) <= limit
+    return estimated_bytes(df, df.count() if rows is None else rows) <= limit
 
 
-def lookup_join(left: DataFrame, right: DataFrame, on: Column | str | list, how: str = "left") -> DataFrame:
+def lookup_join(
+    left: DataFrame, right: DataFrame, on: Column | str | list, how: str = "left", right_rows: int | None = None
+) -> DataFrame:
     """`left` joined to a lookup `right`; `right` is broadcast only when its size is checked small."""
-    if fits_broadcast(right):
+    if fits_broadcast(right, right_rows):
         right = F.broadcast(right)
     return left.join(right, on, how)

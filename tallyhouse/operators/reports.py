@@ -104,19 +104,19 @@ def avg_cost_by_category(gold: Gold) -> DataFrame:
 def revenue_by_category(gold: Gold) -> DataFrame:
     """Total revenue per product category; unmatched lines form the NULL category."""
     fact = gold.fact_sales.select("product_key", "sales_amount")
-    return measure_by(with_products(fact, gold.dim_products, ["category"]), ["category"],
+    return measure_by(with_products(fact, gold.products(), ["category"]), ["category"],
                       long_sum("sales_amount"), "total_revenue")
 
 
 def revenue_by_customer(gold: Gold) -> DataFrame:
     fact = gold.fact_sales.select("customer_key", "sales_amount")
-    star = with_customers(fact, gold.dim_customers, ["first_name", "last_name"])
+    star = with_customers(fact, gold.customers(), ["first_name", "last_name"])
     return measure_by(star, ["customer_key", "first_name", "last_name"], long_sum("sales_amount"), "total_revenue")
 
 
 def quantity_by_country(gold: Gold) -> DataFrame:
     fact = gold.fact_sales.select("customer_key", "quantity")
-    star = with_customers(fact, gold.dim_customers, ["country"])
+    star = with_customers(fact, gold.customers(), ["country"])
     return measure_by(star, ["country"], long_sum("quantity"), "total_quantity_sold")
 
 
@@ -131,7 +131,7 @@ def revenue_by_country_category(star: DataFrame) -> DataFrame:
 
 def _revenue_by_product_name(gold: Gold) -> DataFrame:
     fact = gold.fact_sales.select("product_key", "sales_amount")
-    star = with_products(fact, gold.dim_products, ["product_name"])
+    star = with_products(fact, gold.products(), ["product_name"])
     return star.groupBy("product_name").agg(long_sum("sales_amount").alias("total_revenue"))
 
 
@@ -163,7 +163,7 @@ def top_customers(gold: Gold, n: int = 10) -> DataFrame:
 
 def fewest_order_customers(gold: Gold, n: int = 10) -> DataFrame:
     fact = gold.fact_sales.select("customer_key", "order_number")
-    star = with_customers(fact, gold.dim_customers, ["first_name", "last_name"])
+    star = with_customers(fact, gold.customers(), ["first_name", "last_name"])
     grouped = star.groupBy("customer_key", "first_name", "last_name").agg(
         F.count_distinct("order_number").alias("total_order")
     )

@@ -12,7 +12,8 @@ import hashlib
 import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.operators import gold as G
@@ -22,11 +23,13 @@ from tallyhouse.plans.storage import (
     materialize,
     path_exists,
     qualified,
+    read_text,
     rename,
     shared_root,
+    write_text_atomically,
 )
 from tallyhouse.sources.schemas import SOURCE_NAMES
-from tallyhouse.sources.tables import Sources, read_sources, source_path
+from tallyhouse.sources.tables import Sources, ensure_parallelism, read_sources, source_path
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
@@ -73,26 +76,36 @@ def silver_of(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF)
     return Silver.from_sources(read_sources(spark, source_dir), as_of)
 
 
-def write_gold(silver: Silver, target: str) -> G.Gold:
-    """Builds the three gold relations from `silver` and writes them under `target`."""
+def write_gold(silver: Silver, target: str, counts: dict | None = None) -> G.Gold:
+    """Builds the three gold relations from `silver` and writes them under `target`.
+
+    When `counts` is given it receives each relation's row count, observed on
+    its write.
+    """
     spark = silver.customers.sparkSession
     scratch = f"{target}/_scratch"
 
     def write(df):
         return materialize(df, scratch)
 
-    customers = G.dim_customers(silver.customers, silver.demographics, silver.locations, write=write)
-    customers.write.parquet(f"{target}/dim_customers")
-    products = G.dim_products(silver.products, silver.categories, write=write)
-    products.write.parquet(f"{target}/dim_products")
+    def store(df, name):
+        obs = Observation(f"gold_{name}_{uuid.uuid4().hex}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{target}/{name}")
+        if counts is not None:
+            counts[name] = int(obs.get["rows"])
+
+    store(G.dim_customers(silver.customers, silver.demographics, silver.locations, write=write), "dim_customers")
+    store(G.dim_products(silver.products, silver.categories, write=write), "dim_products")
     customers = spark.read.parquet(f"{target}/dim_customers")
     products = spark.read.parquet(f"{target}/dim_products")
-    G.fact_sales(silver.sales, products, customers).write.parquet(f"{target}/fact_sales")
+    store(G.fact_sales(ensure_parallelism(silver.sales), products, customers), "fact_sales")
     return read_gold(spark, target)
 
 
 def read_gold(spark: SparkSession, path: str) -> G.Gold:
-    return G.Gold(**{t: spark.read.parquet(f"{path}/{t}") for t in GOLD_TABLES})
+    text = read_text(spark, f"{path}/_counts.json")
+    rows = json.loads(text) if text else {}
+    return G.Gold(**{t: spark.read.parquet(f"{path}/{t}") for t in GOLD_TABLES}, rows=rows)
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str, as_of: str) -> str:
@@ -103,6 +116,10 @@ def input_fingerprint(spark: SparkSession, source_dir: str, as_of: str) -> str:
     return hashlib.sha256(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:24]
 
 
+# Published star schemas already opened in this process, by application and folder.
+_OPENED: dict[tuple[str, str], G.Gold] = {}
+
+
 def published_gold(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> G.Gold:
     """The star schema of `source_dir`, built on first use and stored under the shared root.
 
@@ -112,9 +129,15 @@ def published_gold(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS
     """
     base = f"{(root or shared_root(spark)).rstrip('/')}/tallyhouse-gold"
     final = f"{base}/{input_fingerprint(spark, source_dir, as_of)}"
+    opened = (spark.sparkContext.applicationId, final)
+    if opened in _OPENED:
+        return _OPENED[opened]
     if not path_exists(spark, f"{final}/fact_sales/_SUCCESS"):
         staging = f"{final}.{uuid.uuid4().hex}.building"
-        write_gold(silver_of(spark, source_dir, as_of), staging)
+        counts: dict = {}
+        write_gold(silver_of(spark, source_dir, as_of), staging, counts)
+        write_text_atomically(spark, f"{staging}/_counts.json", json.dumps(counts))
         if not rename(spark, staging, final) and not path_exists(spark, f"{final}/fact_sales/_SUCCESS"):
             raise OSError(f"could not publish gold to {final}")
-    return read_gold(spark, final)
+    _OPENED[opened] = read_gold(spark, final)
+    return _OPENED[opened]

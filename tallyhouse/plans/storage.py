@@ -176,3 +176,23 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, hsrc = _fs(spark, src)
     _, hdst = _fs(spark, dst)
     return bool(fs.rename(hsrc, hdst))
+
+
+def conform(df: DataFrame, schema, max_text_width: int | None = None) -> DataFrame:
+    """Selects the target columns by name, converted to the target types.
+
+    With `max_text_width`, a text value longer than that many characters
+    fails the job with an error naming the column, as a fixed-width text
+    column would.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType
+
+    cols = []
+    for field in schema.fields:
+        c = F.col(field.name).cast(field.dataType)
+        if max_text_width is not None and isinstance(field.dataType, StringType):
+            too_wide = F.char_length(c) > max_text_width
+            c = F.when(too_wide, F.raise_error(F.lit(f"{field.name} exceeds {max_text_width} characters"))).otherwise(c)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)

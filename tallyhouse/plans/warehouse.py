@@ -28,7 +28,7 @@ from tallyhouse.plans.build import GOLD_TABLES, Silver, input_fingerprint, write
 from tallyhouse.plans.storage import VersionedTable, file_signature, qualified
 from tallyhouse.sources.csv_files import read_csv_extract
 from tallyhouse.sources.schemas import SOURCE_NAMES, SOURCE_SCHEMAS
-from tallyhouse.sources.tables import read_source
+from tallyhouse.sources.tables import LARGE_SOURCES, ensure_parallelism, read_source
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -59,6 +59,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.as_of = as_of
         self.run_id = datetime.now().strftime("%Y%m%dT%H%M%S%f")
+        self._pending: list[tuple] = []
 
     # Storage.
     def table(self, layer: str, name: str) -> VersionedTable:
@@ -76,15 +77,22 @@ class Warehouse:
         return self.table(layer, name).read()
 
     def gold(self) -> G.Gold:
-        return G.Gold(**{t: self.read("gold", t) for t in GOLD_TABLES})
+        counts = self.gold_version().meta().get("rows", {})
+        return G.Gold(**{t: self.read("gold", t) for t in GOLD_TABLES}, rows=counts)
 
     # Audit.
     def _audit(self, layer, table, rows_in, rows_out, seconds, status, error=None) -> None:
-        row = (self.run_id, layer, table, rows_in, rows_out, float(seconds), status, error,
-               datetime.now().isoformat(timespec="seconds"))
-        self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_audit"
-        )
+        self._pending.append((self.run_id, layer, table, rows_in, rows_out, float(seconds), status, error,
+                              datetime.now().isoformat(timespec="seconds")))
+        if status != "ok":
+            self.flush_audit()
+
+    def flush_audit(self) -> None:
+        """Appends the buffered audit rows in one small write."""
+        if not self._pending:
+            return
+        rows, self._pending = self._pending, []
+        self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_audit")
 
     def load_audit(self, layer: str | None = None) -> DataFrame:
         """All recorded table loads, optionally of one layer."""
@@ -92,7 +100,11 @@ class Warehouse:
         return df if layer is None else df.where(F.col("layer") == layer)
 
     def _load_table(self, layer: str, name: str, build, rows_in, key: str) -> tuple[int, int]:
-        """Writes one table version from `build()` and publishes it; records the audit row."""
+        """Writes one table version from `build()` and publishes it; records the audit row.
+
+        `rows_in` is a count known beforehand, or None to take the rows the
+        write consumed.
+        """
         target = self.table(layer, name)
         start = time.time()
         try:
@@ -100,7 +112,7 @@ class Warehouse:
             path = target.next_path()
             build().observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
             rows_out = int(obs.get["rows"])
-            n_in = rows_in() if callable(rows_in) else rows_in
+            n_in = rows_out if rows_in is None else int(rows_in)
             target.publish(path, {"input": key, "rows_in": n_in, "rows_out": rows_out})
         except Exception as exc:
             self._audit(layer, name, None, None, time.time() - start, "failed", _short(exc))
@@ -116,33 +128,32 @@ class Warehouse:
     def load_bronze(self, source_dir: str, source_format: str = "parquet") -> DataFrame:
         """Copies the six extracts unchanged into bronze, each with its declared schema."""
         rows = []
-        for name in SOURCE_NAMES:
-            key = self._source_key(source_dir, name, source_format)
-            done = self._done("bronze", name, key)
-            if done:
+        try:
+            for name in SOURCE_NAMES:
+                key = self._source_key(source_dir, name, source_format)
+                done = self._done("bronze", name, key)
+                if not done:
+                    self._load_table("bronze", name, self._reader(source_dir, name, source_format), None, key)
+                    done = self.table("bronze", name).meta()
                 rows.append(("bronze", name, done["rows_in"], done["rows_out"]))
-                continue
-            reader = self._reader(source_dir, name, source_format)
-            n_in, n_out = self._load_table("bronze", name, reader, None, key)
-            rows.append(("bronze", name, n_out, self.table("bronze", name).read().count()))
-            self._fix_rows_in("bronze", name, rows[-1][2])
+        finally:
+            self.flush_audit()
         return self.spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
     def load_silver(self) -> DataFrame:
         """Cleanses each bronze table into silver, replacing the previous contents."""
         rows = []
-        for name in SOURCE_NAMES:
-            bronze = self.table("bronze", name)
-            key = f"{bronze.current_path()}|{self.as_of}"
-            done = self._done("silver", name, key)
-            if done:
+        try:
+            for name in SOURCE_NAMES:
+                bronze = self.table("bronze", name)
+                key = f"{bronze.current_path()}|{self.as_of}"
+                done = self._done("silver", name, key)
+                if not done:
+                    self._load_table("silver", name, self._cleanser(bronze, name), bronze.meta().get("rows_out"), key)
+                    done = self.table("silver", name).meta()
                 rows.append(("silver", name, done["rows_in"], done["rows_out"]))
-                continue
-            source = bronze.read()
-            n_in, n_out = self._load_table(
-                "silver", name, lambda s=source, n=name: SILVER_BUILDERS[n](s, self.as_of), source.count, key
-            )
-            rows.append(("silver", name, n_in, n_out))
+        finally:
+            self.flush_audit()
         return self.spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
     def publish_gold(self) -> DataFrame:
@@ -155,14 +166,15 @@ class Warehouse:
             target = star.next_path()
             try:
                 silver = Silver.from_tables({n: self.read("silver", n) for n in SOURCE_NAMES})
-                gold = write_gold(silver, target)
-                counts = {t: getattr(gold, t).count() for t in GOLD_TABLES}
+                counts: dict = {}
+                write_gold(silver, target, counts)
                 star.publish(target, {"input": key, "rows": counts})
             except Exception as exc:
                 self._audit("gold", "star", None, None, time.time() - start, "failed", _short(exc))
                 raise LoadError(f"gold failed to publish: {_short(exc)}") from exc
             for t in GOLD_TABLES:
                 self._audit("gold", t, None, counts[t], time.time() - start, "ok")
+            self.flush_audit()
         counts = star.meta()["rows"]
         self.register_views()
         return self.spark.createDataFrame([("gold", t, counts[t]) for t in GOLD_TABLES], COUNT_REPORT_SCHEMA)
@@ -200,22 +212,27 @@ class Warehouse:
         return self.spark.createDataFrame(rows, COUNT_REPORT_SCHEMA)
 
     # Helpers.
+    def _cleanser(self, bronze: VersionedTable, name: str):
+        def build():
+            return SILVER_BUILDERS[name](bronze.read(), self.as_of)
+
+        return build
+
     def _reader(self, source_dir: str, name: str, source_format: str):
-        if source_format == "csv":
-            return lambda: read_csv_extract(self.spark, f"{source_dir.rstrip('/')}/{name}.csv", SOURCE_SCHEMAS[name])
-        return lambda: read_source(self.spark, source_dir, name)
+        def read():
+            if source_format == "csv":
+                df = read_csv_extract(self.spark, f"{source_dir.rstrip('/')}/{name}.csv", SOURCE_SCHEMAS[name])
+            else:
+                df = read_source(self.spark, source_dir, name)
+            return ensure_parallelism(df) if name in LARGE_SOURCES else df
+
+        return read
 
     def _source_key(self, source_dir: str, name: str, source_format: str) -> str:
         path = f"{source_dir.rstrip('/')}/{name}.{'csv' if source_format == 'csv' else 'parquet'}"
         sig = json.dumps([qualified(self.spark, path), file_signature(self.spark, path)])
         return hashlib.sha256(sig.encode()).hexdigest()
 
-    def _fix_rows_in(self, layer: str, name: str, rows_in: int) -> None:
-        t = self.table(layer, name)
-        meta = t.meta()
-        meta["rows_in"] = rows_in
-        t.publish(t.current_path(), meta)
-
 
 def _short(exc: Exception) -> str:
     text = str(exc).strip().splitlines()

@@ -23,6 +23,18 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(source_path(source_dir, name))
 
 
+def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Spreads a scan that yields fewer splits than the cluster has cores.
+
+    A large table stored as one Parquet row group reads as a single task;
+    one round-robin shuffle lets every later stage use all cores.  A scan
+    that already has enough splits, as any large input on a cluster does, is
+    returned unchanged.
+    """
+    want = minimum or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)
+
+
 def read_sales_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The physical lines of the daily sales-detail CSV extracts."""
     return spark.read.schema(CRM_SALES_EXTRACT).parquet(source_path(source_dir, "crm_sales_extract"))
@@ -43,8 +55,15 @@ class Sources:
         return getattr(self, name)
 
 
+# The fact-sized extract, spread over all cores when its files are few.
+LARGE_SOURCES = ("crm_sales_details",)
+
+
 def read_sources(spark: SparkSession, source_dir: str) -> Sources:
-    return Sources(**{name: read_source(spark, source_dir, name) for name in SOURCE_SCHEMAS})
+    frames = {name: read_source(spark, source_dir, name) for name in SOURCE_SCHEMAS}
+    for name in LARGE_SOURCES:
+        frames[name] = ensure_parallelism(frames[name])
+    return Sources(**frames)
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -87,3 +87,30 @@ def test_csv_load_and_a_malformed_file(spark, scratch_dir):
     assert [r.table_name for r in failed] == ["crm_sales_details"]
     assert wh.read("bronze", "crm_sales_details").count() == 2
     assert wh.read("gold", "fact_sales").count() == 2
+
+
+def test_conform_casts_by_name_and_guards_width(spark):
+    from pyspark.errors import PySparkException
+
+    from tallyhouse.plans.storage import conform
+
+    df = spark.createDataFrame([("7", "abc")], "n string, t string")
+    out = conform(df, spark.createDataFrame([], "t string, n int").schema, max_text_width=3).first()
+    assert (out.t, out.n) == ("abc", 7)
+    wide = spark.createDataFrame([("7", "abcd")], "n string, t string")
+    with pytest.raises(PySparkException, match="exceeds 3"):
+        conform(wide, spark.createDataFrame([], "t string").schema, max_text_width=3).collect()
+
+
+def test_report_totals_agree(spark):
+    from tallyhouse import jobs
+
+    source = data_dir("odd")
+    total = jobs.total_sales(spark, source).first().total_sales
+    by_category = jobs.revenue_by_category(spark, source).agg(F.sum("total_revenue")).first()[0]
+    by_pair = jobs.revenue_by_country_category(spark, source).agg(F.sum("total_revenue")).first()[0]
+    assert total == by_category == by_pair
+    customers = jobs.customer_count(spark, source).first()[0]
+    assert jobs.customers_by_country(spark, source).agg(F.sum("total_customers")).first()[0] == customers
+    kpi = {r.measure_name: r.measure_value for r in jobs.kpi_report(spark, source).collect()}
+    assert kpi["Total Sales"] == total and kpi["Total Nr. Customers"] == customers
