@@ -21,7 +21,7 @@ from tallyhouse.operators import reports as R
 from tallyhouse.operators import segments as SEG
 from tallyhouse.operators import silver as S
 from tallyhouse.operators import sketches as SK
-from tallyhouse.plans.build import published_gold, silver_of
+from tallyhouse.plans.build import published_gold, published_silver
 from tallyhouse.sources.schemas import SOURCE_NAMES
 from tallyhouse.sources.tables import read_source
 
@@ -30,6 +30,10 @@ def _gold(spark: SparkSession, source_dir: str) -> G.Gold:
     return published_gold(spark, source_dir, DEFAULT_AS_OF)
 
 
+def _silver(spark: SparkSession, source_dir: str):
+    return published_silver(spark, source_dir, DEFAULT_AS_OF)
+
+
 def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_source(spark, source_dir, name)
 
@@ -40,27 +44,27 @@ def _raw_tables(spark: SparkSession, source_dir: str) -> dict:
 
 # Silver tables.
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.silver_customers(_raw(spark, source_dir, "crm_cust_info"))
+    return _silver(spark, source_dir).customers
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.silver_products(_raw(spark, source_dir, "crm_prd_info"))
+    return _silver(spark, source_dir).products
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.silver_sales(_raw(spark, source_dir, "crm_sales_details"))
+    return _silver(spark, source_dir).sales
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.silver_demographics(_raw(spark, source_dir, "erp_cust_az12"))
+    return _silver(spark, source_dir).demographics
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.silver_locations(_raw(spark, source_dir, "erp_loc_a101"))
+    return _silver(spark, source_dir).locations
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.silver_categories(_raw(spark, source_dir, "erp_px_cat_g1v2"))
+    return _silver(spark, source_dir).categories
 
 
 # Gold relations.
@@ -219,7 +223,8 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def key_match_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.key_match_rates(silver_of(spark, source_dir), _gold(spark, source_dir).dim_products)
+    gold = _gold(spark, source_dir)
+    return A.key_match_rates(_silver(spark, source_dir), gold.dim_products, gold.rows.get("dim_products"))
 
 
 def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -261,8 +266,8 @@ def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_at_order_version(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = silver_of(spark, source_dir)
-    return H.sales_at_order_version(silver.sales, silver.products)
+    silver = _silver(spark, source_dir)
+    return H.sales_at_order_version(silver.sales, silver.products, silver.rows.get("crm_prd_info"))
 
 
 def preview_validity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -315,23 +320,26 @@ def preview_sales_repair(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_sales_customer_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = silver_of(spark, source_dir)
-    return Q.check_sales_customer_orphans(_raw(spark, source_dir, "crm_sales_details"), silver.customers)
+    silver = _silver(spark, source_dir)
+    return Q.check_sales_customer_orphans(_raw(spark, source_dir, "crm_sales_details"), silver.customers,
+                                          silver.rows.get("crm_cust_info"))
 
 
 def check_sales_product_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = silver_of(spark, source_dir)
-    return Q.check_sales_product_orphans(_raw(spark, source_dir, "crm_sales_details"), silver.products)
+    silver = _silver(spark, source_dir)
+    return Q.check_sales_product_orphans(_raw(spark, source_dir, "crm_sales_details"), silver.products,
+                                         silver.rows.get("crm_prd_info"))
 
 
 def check_demographic_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = silver_of(spark, source_dir)
-    return Q.check_demographic_orphans(_raw(spark, source_dir, "erp_cust_az12"), silver.customers)
+    silver = _silver(spark, source_dir)
+    return Q.check_demographic_orphans(_raw(spark, source_dir, "erp_cust_az12"), silver.customers,
+                                       silver.rows.get("crm_cust_info"))
 
 
 def check_category_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = silver_of(spark, source_dir)
-    return Q.check_category_orphans(silver.products, silver.categories)
+    silver = _silver(spark, source_dir)
+    return Q.check_category_orphans(silver.products, silver.categories, silver.rows.get("erp_px_cat_g1v2"))
 
 
 def check_birthdates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -347,7 +355,7 @@ def preview_country_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_gender(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = silver_of(spark, source_dir)
+    silver = _silver(spark, source_dir)
     return Q.reconcile_gender(silver.customers, silver.demographics)
 
 
@@ -360,12 +368,12 @@ def check_text_width(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_customer_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = silver_of(spark, source_dir)
+    silver = _silver(spark, source_dir)
     return Q.check_customer_fanout(silver.customers, silver.demographics, silver.locations)
 
 
 def check_product_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = silver_of(spark, source_dir)
+    silver = _silver(spark, source_dir)
     return Q.check_product_fanout(silver.products, silver.categories)
 
 
@@ -422,14 +430,14 @@ def column_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     from tallyhouse.plans.quality_runs import run_checks, silver_checks
 
-    checks = silver_checks(_raw_tables(spark, source_dir), silver_of(spark, source_dir), DEFAULT_AS_OF)
+    checks = silver_checks(_raw_tables(spark, source_dir), _silver(spark, source_dir), DEFAULT_AS_OF)
     return run_checks(spark, checks, _warehouse(spark, source_dir).root)
 
 
 def gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     from tallyhouse.plans.quality_runs import gold_checks, run_checks
 
-    checks = gold_checks(silver_of(spark, source_dir), _gold(spark, source_dir))
+    checks = gold_checks(_silver(spark, source_dir), _gold(spark, source_dir))
     return run_checks(spark, checks, _warehouse(spark, source_dir).root)
 
 

@@ -179,30 +179,39 @@ def customer_cohort_retention(gold: Gold) -> DataFrame:
     )
 
 
-def key_match_rates(silver, products_dim: DataFrame) -> DataFrame:
-    """How many rows of each cross-source link find their parent key after cleansing."""
+def key_match_rates(silver, products_dim: DataFrame, products_rows: int | None = None) -> DataFrame:
+    """How many rows of each cross-source link find their parent key after cleansing.
+
+    Parent keys are de-duplicated before each join; a parent table's known
+    row count bounds its distinct keys for the broadcast check.
+    """
+    rows_of = getattr(silver, "rows", {}) or {}
 
     def rate(link: str, child: DataFrame, child_key: Column, parent_key: Column, parent: DataFrame,
-             only_keyed: bool) -> DataFrame:
+             only_keyed: bool, parent_rows: int | None = None) -> DataFrame:
         parents = parent.select(parent_key.alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
         parents = parents.withColumn("_hit", F.lit(True))
         rows = child.select(child_key.alias("_child"))
         if only_keyed:
             rows = rows.where(F.col("_child").isNotNull())
-        joined = lookup_join(rows, parents, F.col("_child") == F.col("_parent"), "left")
+        joined = lookup_join(rows, parents, F.col("_child") == F.col("_parent"), "left", parent_rows)
         return joined.agg(
             F.lit(link).alias("link"),
             F.count(F.lit(1)).alias("total_rows"),
             F.count("_hit").alias("matched_rows"),
         )
 
+    customers = rows_of.get("crm_cust_info")
     parts = [
-        rate("sales_customer", silver.sales, F.col("sls_cust_id"), F.col("cst_id"), silver.customers, True),
-        rate("sales_product", silver.sales, match_key("sls_prd_key"), match_key("product_number"), products_dim, True),
+        rate("sales_customer", silver.sales, F.col("sls_cust_id"), F.col("cst_id"), silver.customers, True, customers),
+        rate("sales_product", silver.sales, match_key("sls_prd_key"), match_key("product_number"), products_dim, True,
+             products_rows),
         rate("demographics_customer", silver.demographics, match_key("cid"), match_key("cst_key"), silver.customers,
-             False),
-        rate("location_customer", silver.locations, match_key("cid"), match_key("cst_key"), silver.customers, False),
-        rate("product_category", silver.products, match_key("cat_id"), match_key("id"), silver.categories, False),
+             False, customers),
+        rate("location_customer", silver.locations, match_key("cid"), match_key("cst_key"), silver.customers, False,
+             customers),
+        rate("product_category", silver.products, match_key("cat_id"), match_key("id"), silver.categories, False,
+             rows_of.get("erp_px_cat_g1v2")),
     ]
     out = parts[0]
     for p in parts[1:]:

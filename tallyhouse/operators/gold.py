@@ -122,7 +122,8 @@ def dim_products(
     return number_rows(enriched, order, "product_key", write=write).select(*DIM_PRODUCTS_COLUMNS)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
+               product_rows: int | None = None, customer_rows: int | None = None) -> DataFrame:
     """Silver sales lines with surrogate keys of the current product and the customer.
 
     A line links to the current product version whatever its order date.
@@ -133,8 +134,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     prod_keys = products.select(match_key("product_number").alias("_pn"), "product_key")
     cust_keys = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
     joined = lookup_join(sales.withColumn("_spn", match_key("sls_prd_key")), prod_keys,
-                         F.col("_spn") == F.col("_pn"), "left")
-    joined = lookup_join(joined, cust_keys, F.col("sls_cust_id") == F.col("_cid"), "left")
+                         F.col("_spn") == F.col("_pn"), "left", product_rows)
+    joined = lookup_join(joined, cust_keys, F.col("sls_cust_id") == F.col("_cid"), "left", customer_rows)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -52,7 +52,7 @@ def product_cost_history(crm_prd_info: DataFrame) -> DataFrame:
     )
 
 
-def sales_at_order_version(sales: DataFrame, products: DataFrame) -> DataFrame:
+def sales_at_order_version(sales: DataFrame, products: DataFrame, product_rows: int | None = None) -> DataFrame:
     """Each silver sales line joined to the product versions valid on its order date.
 
     An equi-join on the product number with the validity range as a join
@@ -67,7 +67,7 @@ def sales_at_order_version(sales: DataFrame, products: DataFrame) -> DataFrame:
         & (F.col("prd_start_dt") <= od)
         & (F.col("prd_end_dt").isNull() | (od <= F.col("prd_end_dt")))
     )
-    joined = lookup_join(sales, versions, cond, "left")
+    joined = lookup_join(sales, versions, cond, "left", product_rows)
     return joined.select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales", "prd_id", "cat_id", "prd_cost"
     )

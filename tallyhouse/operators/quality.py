@@ -147,34 +147,38 @@ def preview_sales_repair(sales: DataFrame) -> DataFrame:
     )
 
 
-def orphans(child: DataFrame, child_key: Column, parent_keys: DataFrame) -> DataFrame:
+def orphans(child: DataFrame, child_key: Column, parent_keys: DataFrame, parent_rows: int | None = None) -> DataFrame:
     """Rows of `child` whose non-NULL key is not among `parent_keys` (one column, `_parent`).
 
     Parent keys are de-duplicated, then joined as a checked broadcast or a
-    shuffle anti join; a NULL parent key hides nothing.
+    shuffle anti join; a NULL parent key hides nothing.  `parent_rows`, the
+    parent table's row count when known, bounds the number of distinct keys.
     """
     parents = parent_keys.where(F.col("_parent").isNotNull()).distinct()
     keyed = child.withColumn("_child", child_key).where(F.col("_child").isNotNull())
-    return lookup_join(keyed, parents, F.col("_child") == F.col("_parent"), "left_anti").drop("_child")
+    cond = F.col("_child") == F.col("_parent")
+    return lookup_join(keyed, parents, cond, "left_anti", parent_rows).drop("_child")
 
 
-def check_sales_customer_orphans(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    return orphans(sales, F.col("sls_cust_id"), customers.select(F.col("cst_id").alias("_parent")))
+def check_sales_customer_orphans(sales: DataFrame, customers: DataFrame, customer_rows: int | None = None) -> DataFrame:
+    return orphans(sales, F.col("sls_cust_id"), customers.select(F.col("cst_id").alias("_parent")), customer_rows)
 
 
-def check_sales_product_orphans(sales: DataFrame, products: DataFrame) -> DataFrame:
-    return orphans(sales, match_key("sls_prd_key"), products.select(match_key("prd_key").alias("_parent")))
+def check_sales_product_orphans(sales: DataFrame, products: DataFrame, product_rows: int | None = None) -> DataFrame:
+    keys = products.select(match_key("prd_key").alias("_parent"))
+    return orphans(sales, match_key("sls_prd_key"), keys, product_rows)
 
 
-def check_demographic_orphans(demographics_raw: DataFrame, customers: DataFrame) -> DataFrame:
+def check_demographic_orphans(demographics_raw: DataFrame, customers: DataFrame,
+                              customer_rows: int | None = None) -> DataFrame:
     keyed = demographics_raw.withColumn("clean_cid", C.strip_prefix("cid", "NAS"))
-    found = orphans(keyed, match_key("clean_cid"), customers.select(match_key("cst_key").alias("_parent")))
-    return found.select("cid", "clean_cid", "bdate", "gen")
+    keys = customers.select(match_key("cst_key").alias("_parent"))
+    return orphans(keyed, match_key("clean_cid"), keys, customer_rows).select("cid", "clean_cid", "bdate", "gen")
 
 
-def check_category_orphans(products: DataFrame, categories: DataFrame) -> DataFrame:
-    found = orphans(products, match_key("cat_id"), categories.select(match_key("id").alias("_parent")))
-    return found.select("prd_id", "cat_id", "prd_key")
+def check_category_orphans(products: DataFrame, categories: DataFrame, category_rows: int | None = None) -> DataFrame:
+    keys = categories.select(match_key("id").alias("_parent"))
+    return orphans(products, match_key("cat_id"), keys, category_rows).select("prd_id", "cat_id", "prd_key")
 
 
 def check_birthdates(demographics_raw: DataFrame, as_of: str = DEFAULT_AS_OF, lo: str = "1925-02-01") -> DataFrame:

@@ -1,8 +1,10 @@
 """Builds the silver and gold layers of one set of source extracts.
 
-`published_gold` stores the star schema once per distinct input (source
-files and load time) under the shared root, so every report reads the stored
-dimensions and fact instead of redoing the joins and key numbering.  The three
+`published` stores the six silver tables and the star schema once per
+distinct input (source files and load time) under the shared root, so every
+report and check reads stored tables instead of redoing the cleansing, joins
+and key numbering.  Row counts are observed on the writes and kept with the
+tables; they bound the size of any lookup drawn from a table.  The three gold
 relations are written together from one build, so their surrogate keys agree.
 """
 
@@ -37,7 +39,8 @@ GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 class Silver:
     """The six silver tables as DataFrames (lazy plans or stored tables)."""
 
-    def __init__(self, customers, products, sales, demographics, locations, categories):
+    def __init__(self, customers, products, sales, demographics, locations, categories, rows=None):
+        self.rows = rows or {}
         self.customers = customers
         self.products = products
         self.sales = sales
@@ -46,9 +49,10 @@ class Silver:
         self.categories = categories
 
     @classmethod
-    def from_tables(cls, tables: dict) -> "Silver":
-        """From silver tables keyed by their source names."""
+    def from_tables(cls, tables: dict, rows: dict | None = None) -> "Silver":
+        """From silver tables keyed by their source names, with their row counts when known."""
         return cls(
+            rows=rows,
             customers=tables["crm_cust_info"],
             products=tables["crm_prd_info"],
             sales=tables["crm_sales_details"],
@@ -98,7 +102,10 @@ def write_gold(silver: Silver, target: str, counts: dict | None = None) -> G.Gol
     store(G.dim_products(silver.products, silver.categories, write=write), "dim_products")
     customers = spark.read.parquet(f"{target}/dim_customers")
     products = spark.read.parquet(f"{target}/dim_products")
-    store(G.fact_sales(ensure_parallelism(silver.sales), products, customers), "fact_sales")
+    known = counts if counts is not None else {}
+    fact = G.fact_sales(ensure_parallelism(silver.sales), products, customers,
+                        known.get("dim_products"), known.get("dim_customers"))
+    store(fact, "fact_sales")
     return read_gold(spark, target)
 
 
@@ -108,6 +115,29 @@ def read_gold(spark: SparkSession, path: str) -> G.Gold:
     return G.Gold(**{t: spark.read.parquet(f"{path}/{t}") for t in GOLD_TABLES}, rows=rows)
 
 
+def read_silver(spark: SparkSession, path: str) -> Silver:
+    text = read_text(spark, f"{path}/_counts.json")
+    counts = json.loads(text) if text else {}
+    rows = {n: counts[f"silver_{n}"] for n in SOURCE_NAMES if f"silver_{n}" in counts}
+    return Silver.from_tables({n: spark.read.parquet(f"{path}/silver/{n}") for n in SOURCE_NAMES}, rows)
+
+
+def write_layers(silver: Silver, target: str) -> dict:
+    """Writes the six silver tables, then the star schema built from them; returns row counts."""
+    spark = silver.customers.sparkSession
+    counts: dict = {}
+    for name, df in silver.by_source().items():
+        obs = Observation(f"silver_{name}_{uuid.uuid4().hex}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{target}/silver/{name}")
+        counts[f"silver_{name}"] = int(obs.get["rows"])
+    stored = Silver.from_tables(
+        {n: spark.read.parquet(f"{target}/silver/{n}") for n in SOURCE_NAMES},
+        {n: counts[f"silver_{n}"] for n in SOURCE_NAMES},
+    )
+    write_gold(stored, target, counts)
+    return counts
+
+
 def input_fingerprint(spark: SparkSession, source_dir: str, as_of: str) -> str:
     parts = {"as_of": as_of, "sources": {}}
     for name in SOURCE_NAMES:
@@ -116,28 +146,44 @@ def input_fingerprint(spark: SparkSession, source_dir: str, as_of: str) -> str:
     return hashlib.sha256(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:24]
 
 
-# Published star schemas already opened in this process, by application and folder.
-_OPENED: dict[tuple[str, str], G.Gold] = {}
+class Published:
+    """Stored silver and gold layers of one input."""
 
+    def __init__(self, silver: Silver, gold: G.Gold):
+        self.silver = silver
+        self.gold = gold
 
-def published_gold(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> G.Gold:
-    """The star schema of `source_dir`, built on first use and stored under the shared root.
+
+# Layers already opened in this process, by application and folder.
+_OPENED: dict[tuple[str, str], Published] = {}
+
+
+def published(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> Published:
+    """The silver and gold layers of `source_dir`, built on first use and stored under the shared root.
 
     A build goes to a fresh folder and is renamed into place when complete,
-    so a reader never sees a partial gold and a concurrent builder's result is
-    simply reused.
+    so a reader never sees a partial build and a concurrent builder's result
+    is simply reused.
     """
-    base = f"{(root or shared_root(spark)).rstrip('/')}/tallyhouse-gold"
+    base = f"{(root or shared_root(spark)).rstrip('/')}/tallyhouse-layers"
     final = f"{base}/{input_fingerprint(spark, source_dir, as_of)}"
     opened = (spark.sparkContext.applicationId, final)
     if opened in _OPENED:
         return _OPENED[opened]
-    if not path_exists(spark, f"{final}/fact_sales/_SUCCESS"):
+    if not path_exists(spark, f"{final}/_counts.json"):
         staging = f"{final}.{uuid.uuid4().hex}.building"
-        counts: dict = {}
-        write_gold(silver_of(spark, source_dir, as_of), staging, counts)
+        counts = write_layers(silver_of(spark, source_dir, as_of), staging)
         write_text_atomically(spark, f"{staging}/_counts.json", json.dumps(counts))
-        if not rename(spark, staging, final) and not path_exists(spark, f"{final}/fact_sales/_SUCCESS"):
-            raise OSError(f"could not publish gold to {final}")
-    _OPENED[opened] = read_gold(spark, final)
+        if not rename(spark, staging, final) and not path_exists(spark, f"{final}/_counts.json"):
+            raise OSError(f"could not publish layers to {final}")
+    _OPENED[opened] = Published(read_silver(spark, final), read_gold(spark, final))
     return _OPENED[opened]
+
+
+def published_gold(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> G.Gold:
+    return published(spark, source_dir, as_of, root).gold
+
+
+def published_silver(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                     root: str | None = None) -> Silver:
+    return published(spark, source_dir, as_of, root).silver

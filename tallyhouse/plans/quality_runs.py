@@ -42,8 +42,10 @@ def silver_checks(raw: dict, silver: Silver, as_of: str) -> dict:
         "check_sales_date_order": Q.check_sales_date_order(sales),
         "check_int_dates": Q.check_int_dates(sales),
         "check_sales_consistency": Q.check_sales_consistency(sales),
-        "check_sales_customer_orphans": Q.check_sales_customer_orphans(sales, silver.customers),
-        "check_demographic_orphans": Q.check_demographic_orphans(raw["erp_cust_az12"], silver.customers),
+        "check_sales_customer_orphans": Q.check_sales_customer_orphans(
+            sales, silver.customers, silver.rows.get("crm_cust_info")),
+        "check_demographic_orphans": Q.check_demographic_orphans(
+            raw["erp_cust_az12"], silver.customers, silver.rows.get("crm_cust_info")),
         "check_birthdates": Q.check_birthdates(raw["erp_cust_az12"], as_of),
         "check_duplicate_sales_lines": Q.check_duplicate_sales_lines(sales),
         "check_text_width": Q.check_text_width(raw, 50),

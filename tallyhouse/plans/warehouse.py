@@ -222,9 +222,10 @@ class Warehouse:
         def read():
             if source_format == "csv":
                 df = read_csv_extract(self.spark, f"{source_dir.rstrip('/')}/{name}.csv", SOURCE_SCHEMAS[name])
+                df = ensure_parallelism(df) if name in LARGE_SOURCES else df
             else:
                 df = read_source(self.spark, source_dir, name)
-            return ensure_parallelism(df) if name in LARGE_SOURCES else df
+            return df
 
         return read
 

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.schemas import CRM_SALES_EXTRACT, SOURCE_SCHEMAS
 
 
+# The fact-sized extracts, spread over all cores when their files are few.
+LARGE_SOURCES = ("crm_sales_details", "crm_sales_extract")
+
+
 def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
@@ -17,10 +21,12 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw extract stored as Parquet, read with its declared schema.
 
     Only the declared columns are read, so a wider file still loads and Parquet
-    column pruning and filter pushdown apply to every later step.
+    column pruning and filter pushdown apply to every later step.  The
+    fact-sized extract is spread over all cores when its files are few.
     """
     schema = SOURCE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(source_path(source_dir, name))
+    df = spark.read.schema(schema).parquet(source_path(source_dir, name))
+    return ensure_parallelism(df) if name in LARGE_SOURCES else df
 
 
 def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
@@ -37,7 +43,7 @@ def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
 
 def read_sales_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The physical lines of the daily sales-detail CSV extracts."""
-    return spark.read.schema(CRM_SALES_EXTRACT).parquet(source_path(source_dir, "crm_sales_extract"))
+    return ensure_parallelism(spark.read.schema(CRM_SALES_EXTRACT).parquet(source_path(source_dir, "crm_sales_extract")))
 
 
 @dataclass(frozen=True)
@@ -55,15 +61,8 @@ class Sources:
         return getattr(self, name)
 
 
-# The fact-sized extract, spread over all cores when its files are few.
-LARGE_SOURCES = ("crm_sales_details",)
-
-
 def read_sources(spark: SparkSession, source_dir: str) -> Sources:
-    frames = {name: read_source(spark, source_dir, name) for name in SOURCE_SCHEMAS}
-    for name in LARGE_SOURCES:
-        frames[name] = ensure_parallelism(frames[name])
-    return Sources(**frames)
+    return Sources(**{name: read_source(spark, source_dir, name) for name in SOURCE_SCHEMAS})
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
