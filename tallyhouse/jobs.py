@@ -222,6 +222,14 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return A.customer_cohort_retention(_gold(spark, source_dir))
 
 
+def revenue_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.revenue_by_product_line(_gold(spark, source_dir))
+
+
+def late_shipments_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.late_shipments_by_product(_gold(spark, source_dir))
+
+
 def key_match_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     gold = _gold(spark, source_dir)
     return A.key_match_rates(_silver(spark, source_dir), gold.dim_products, gold.rows.get("dim_products"))

@@ -14,7 +14,7 @@ from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.functions.aggregates import long_sum
 from tallyhouse.functions.cleanse import as_of_literal
 from tallyhouse.functions.keys import match_key
-from tallyhouse.operators.gold import Gold
+from tallyhouse.operators.gold import Gold, with_products
 from tallyhouse.operators.joins import lookup_join
 
 
@@ -323,3 +323,54 @@ SELECT link, total_rows, matched_rows, total_rows - matched_rows AS unmatched_ro
     FROM silver_products p
 ) t
 """
+
+
+def revenue_by_product_line(gold: Gold) -> DataFrame:
+    """Revenue, units and distinct orders per decoded product line (NULL for unmatched lines)."""
+    fact = gold.fact_sales.select("product_key", "order_number", "sales_amount", "quantity")
+    star = with_products(fact, gold.products(), ["product_line"])
+    return star.groupBy("product_line").agg(
+        long_sum("sales_amount").alias("total_revenue"),
+        long_sum("quantity").alias("total_quantity"),
+        F.count_distinct("order_number").alias("total_orders"),
+    )
+
+
+def late_shipments_by_product(gold: Gold) -> DataFrame:
+    """Per product sold: lines with both dates known, lines shipped after the due date, and their share."""
+    ship, due = F.col("shipping_date"), F.col("due_date")
+    per_product = (
+        gold.fact_sales.where(F.col("product_key").isNotNull())
+        .groupBy("product_key")
+        .agg(
+            F.count_if(ship.isNotNull() & due.isNotNull()).alias("dated_lines"),
+            F.count_if(ship > due).alias("late_lines"),
+        )
+    )
+    attrs = gold.dim_products.select(F.col("product_key").alias("_pk"), "product_number", "product_name")
+    joined = lookup_join(per_product, attrs, F.col("product_key") == F.col("_pk"), "left",
+                         gold.rows.get("dim_products"))
+    share = F.when(F.col("dated_lines") > 0, F.col("late_lines") / F.col("dated_lines"))
+    return joined.select(
+        "product_key", "product_number", "product_name", "dated_lines", "late_lines",
+        share.cast("double").alias("late_share"),
+    )
+
+
+REVENUE_BY_PRODUCT_LINE_SQL = """
+SELECT p.product_line, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity, count(DISTINCT f.order_number) AS total_orders
+FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+GROUP BY p.product_line
+"""
+LATE_SHIPMENTS_BY_PRODUCT_SQL = """
+SELECT f.product_key, p.product_number, p.product_name,
+       count(*) FILTER (WHERE f.shipping_date IS NOT NULL AND f.due_date IS NOT NULL) AS dated_lines,
+       count(*) FILTER (WHERE f.shipping_date > f.due_date) AS late_lines,
+       CASE WHEN count(*) FILTER (WHERE f.shipping_date IS NOT NULL AND f.due_date IS NOT NULL) > 0
+            THEN CAST(count(*) FILTER (WHERE f.shipping_date > f.due_date) AS DOUBLE)
+                 / count(*) FILTER (WHERE f.shipping_date IS NOT NULL AND f.due_date IS NOT NULL) END AS late_share
+FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+WHERE f.product_key IS NOT NULL
+GROUP BY f.product_key, p.product_number, p.product_name
+"""

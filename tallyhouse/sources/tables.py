@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.schemas import CRM_SALES_EXTRACT, SOURCE_SCHEMAS
 
@@ -30,15 +31,20 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Spreads a scan that yields fewer splits than the cluster has cores.
-
-    A large table stored as one Parquet row group reads as a single task;
-    one round-robin shuffle lets every later stage use all cores.  A scan
-    that already has enough splits, as any large input on a cluster does, is
-    returned unchanged.
+    """Spreads a file scan that yields fewer splits than the cluster has cores.
+
+    A large table stored as one Parquet row group reads as a single task.
+    Rows are dealt to `minimum` partitions by their position in the scan,
+    which a retried task reproduces exactly, so the shuffle needs neither a
+    sort nor a hash of the row (copies of one row are spread like any other).
+    A scan that already has enough splits, as any large input on a cluster
+    does, is returned unchanged.
     """
     want = minimum or df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    slot = F.monotonically_increasing_id() % want
+    return df.withColumn("_slot", slot).repartition(want, "_slot").drop("_slot")
 
 
 def read_sales_extract(spark: SparkSession, source_dir: str) -> DataFrame:

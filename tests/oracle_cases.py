@@ -55,6 +55,8 @@ CASES = {
     "order_totals": (jobs.order_totals, with_views(A.ORDER_TOTALS_SQL)),
     "shipping_lead_times": (jobs.shipping_lead_times, with_views(A.SHIPPING_LEAD_TIMES_SQL)),
     "customer_cohort_retention": (jobs.customer_cohort_retention, with_views(A.CUSTOMER_COHORT_RETENTION_SQL)),
+    "revenue_by_product_line": (jobs.revenue_by_product_line, with_views(A.REVENUE_BY_PRODUCT_LINE_SQL)),
+    "late_shipments_by_product": (jobs.late_shipments_by_product, with_views(A.LATE_SHIPMENTS_BY_PRODUCT_SQL)),
     "key_match_rates": (jobs.key_match_rates, with_views(A.KEY_MATCH_RATES_SQL)),
     "product_pairs": (jobs.product_pairs, with_views(B.PRODUCT_PAIRS_SQL)),
     "customer_history": (jobs.customer_history, with_views(H.CUSTOMER_HISTORY_SQL)),
