@@ -194,7 +194,8 @@ def key_match_rates(silver, products_dim: DataFrame, products_rows: int | None =
         rows = child.select(child_key.alias("_child"))
         if only_keyed:
             rows = rows.where(F.col("_child").isNotNull())
-        joined = lookup_join(rows, parents, F.col("_child") == F.col("_parent"), "left", parent_rows)
+        joined = lookup_join(rows, parents, F.col("_child") == F.col("_parent"), "left", parent_rows,
+                             keys=(F.col("_child"), F.col("_parent")))
         return joined.agg(
             F.lit(link).alias("link"),
             F.count(F.lit(1)).alias("total_rows"),

@@ -53,11 +53,11 @@ def customers_enriched(customers: DataFrame, demographics: DataFrame, locations:
     c = customers.alias("c")
     d = demographics.select(match_key("cid").alias("_d_key"), "bdate", F.col("gen").alias("_erp_gen"))
     loc = locations.select(match_key("cid").alias("_l_key"), F.col("cntry").alias("_cntry"))
-    joined = (
-        c.withColumn("_c_key", match_key("cst_key"))
-        .join(d, F.col("_c_key") == F.col("_d_key"), "left")
-        .join(loc, F.col("_c_key") == F.col("_l_key"), "left")
-    )
+    keyed = c.withColumn("_c_key", match_key("cst_key"))
+    joined = lookup_join(keyed, d, F.col("_c_key") == F.col("_d_key"), "left",
+                         keys=(F.col("_c_key"), F.col("_d_key")))
+    joined = lookup_join(joined, loc, F.col("_c_key") == F.col("_l_key"), "left",
+                         keys=(F.col("_c_key"), F.col("_l_key")))
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -86,7 +86,8 @@ def products_enriched(products: DataFrame, categories: DataFrame) -> DataFrame:
         "maintenance",
     )
     joined = lookup_join(current.withColumn("_p_cat_key", match_key("cat_id")), cats,
-                         F.col("_p_cat_key") == F.col("_cat_key"), "left")
+                         F.col("_p_cat_key") == F.col("_cat_key"), "left",
+                         keys=(F.col("_p_cat_key"), F.col("_cat_key")))
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -134,8 +135,9 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     prod_keys = products.select(match_key("product_number").alias("_pn"), "product_key")
     cust_keys = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
     joined = lookup_join(sales.withColumn("_spn", match_key("sls_prd_key")), prod_keys,
-                         F.col("_spn") == F.col("_pn"), "left", product_rows)
-    joined = lookup_join(joined, cust_keys, F.col("sls_cust_id") == F.col("_cid"), "left", customer_rows)
+                         F.col("_spn") == F.col("_pn"), "left", product_rows, keys=(F.col("_spn"), F.col("_pn")))
+    joined = lookup_join(joined, cust_keys, F.col("sls_cust_id") == F.col("_cid"), "left", customer_rows,
+                         keys=(F.col("sls_cust_id"), F.col("_cid")))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -188,13 +190,17 @@ def with_products(fact: DataFrame, products, columns) -> DataFrame:
     """
     products = _lookup(products)
     dim = products.df.select(F.col("product_key").alias("_pk"), *columns)
-    return lookup_join(fact, dim, F.col("product_key") == F.col("_pk"), "left", products.rows).drop("_pk")
+    on = F.col("product_key") == F.col("_pk")
+    keys = (F.col("product_key"), F.col("_pk"))
+    return lookup_join(fact, dim, on, "left", products.rows, keys).drop("_pk")
 
 
 def with_customers(fact: DataFrame, customers, columns) -> DataFrame:
     customers = _lookup(customers)
     dim = customers.df.select(F.col("customer_key").alias("_ck"), *columns)
-    return lookup_join(fact, dim, F.col("customer_key") == F.col("_ck"), "left", customers.rows).drop("_ck")
+    on = F.col("customer_key") == F.col("_ck")
+    keys = (F.col("customer_key"), F.col("_ck"))
+    return lookup_join(fact, dim, on, "left", customers.rows, keys).drop("_ck")
 
 
 def sales_star(gold: Gold) -> DataFrame:

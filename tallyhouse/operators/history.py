@@ -62,12 +62,13 @@ def sales_at_order_version(sales: DataFrame, products: DataFrame, product_rows:
         match_key("prd_key").alias("_pn"), "prd_id", "cat_id", "prd_cost", "prd_start_dt", "prd_end_dt"
     )
     od = F.col("sls_order_dt")
+    keyed = sales.withColumn("_spn", match_key("sls_prd_key"))
     cond = (
-        (match_key("sls_prd_key") == F.col("_pn"))
+        (F.col("_spn") == F.col("_pn"))
         & (F.col("prd_start_dt") <= od)
         & (F.col("prd_end_dt").isNull() | (od <= F.col("prd_end_dt")))
     )
-    joined = lookup_join(sales, versions, cond, "left", product_rows)
+    joined = lookup_join(keyed, versions, cond, "left", product_rows, keys=(F.col("_spn"), F.col("_pn")))
     return joined.select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales", "prd_id", "cat_id", "prd_cost"
     )

@@ -1,8 +1,10 @@
 """Joins to lookup tables, broadcast only behind a checked size.
 
 A dimension is broadcast when its row count times an estimated row width fits
-in the session's `spark.sql.autoBroadcastJoinThreshold`; otherwise the join is
-left to a shuffle join, where adaptive execution splits skewed partitions.
+in the session's `spark.sql.autoBroadcastJoinThreshold`.  Otherwise the join
+shuffles: adaptive execution splits partitions made hot by a frequent key,
+and rows whose key is NULL (which can never match, yet would all hash to one
+partition) are spread by a hash of their contents.
 """
 
 from __future__ import annotations
@@ -61,10 +63,37 @@ def fits_broadcast(df: DataFrame, rows: int | None = None) -> bool:
     return estimated_bytes(df, df.count() if rows is None else rows) <= limit
 
 
+NULL_KEY_SPREAD = 1 << 16
+
+
+def _spread_null_keys(left: DataFrame, on: Column, keys: tuple[Column, Column]) -> Column:
+    """`on` plus `coalesce(left_key, salt) = right_key`, which changes no match.
+
+    Where the left key is NULL, `on` is never true; the extra equality only
+    gives those rows a varied partitioning key.  The salt is a hash of the
+    row, so a retried task routes every row as before.
+    """
+    left_key, right_key = keys
+    dtype = left.select(left_key.alias("_k")).schema["_k"].dataType
+    salt = (F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]) % NULL_KEY_SPREAD).cast(dtype)
+    return on & (F.coalesce(left_key, salt) == right_key)
+
+
 def lookup_join(
-    left: DataFrame, right: DataFrame, on: Column | str | list, how: str = "left", right_rows: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Column | str | list,
+    how: str = "left",
+    right_rows: int | None = None,
+    keys: tuple[Column, Column] | None = None,
 ) -> DataFrame:
-    """`left` joined to a lookup `right`; `right` is broadcast only when its size is checked small."""
+    """`left` joined to a lookup `right`; `right` is broadcast only when its size is checked small.
+
+    `keys` names the (left, right) equality inside `on`; when given, a
+    shuffle join spreads the left rows whose key is NULL.
+    """
     if fits_broadcast(right, right_rows):
-        right = F.broadcast(right)
+        return left.join(F.broadcast(right), on, how)
+    if keys is not None and isinstance(on, Column) and how in ("left", "left_outer", "left_anti"):
+        on = _spread_null_keys(left, on, keys)
     return left.join(right, on, how)

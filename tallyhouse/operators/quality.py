@@ -281,8 +281,9 @@ def check_fact_integrity(gold: Gold) -> DataFrame:
     cust = gold.dim_customers.select(F.col("customer_key").alias("_ck"), *FACT_INTEGRITY_CUSTOMER_COLUMNS)
     prod = gold.dim_products.select(F.col("product_key").alias("_pk"), *FACT_INTEGRITY_PRODUCT_COLUMNS)
     joined = lookup_join(gold.fact_sales, cust, F.col("customer_key") == F.col("_ck"), "left",
-                         gold.rows.get("dim_customers"))
-    joined = lookup_join(joined, prod, F.col("product_key") == F.col("_pk"), "left", gold.rows.get("dim_products"))
+                         gold.rows.get("dim_customers"), keys=(F.col("customer_key"), F.col("_ck")))
+    joined = lookup_join(joined, prod, F.col("product_key") == F.col("_pk"), "left", gold.rows.get("dim_products"),
+                         keys=(F.col("product_key"), F.col("_pk")))
     return joined.filter(F.col("_ck").isNull() | F.col("_pk").isNull()).drop("_ck", "_pk")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.operators import gold as G
 from tallyhouse.operators.silver import SILVER_BUILDERS
-from tallyhouse.plans.build import GOLD_TABLES, Silver, input_fingerprint, write_gold
+from tallyhouse.plans.build import GOLD_TABLES, Silver, write_gold
 from tallyhouse.plans.storage import VersionedTable, file_signature, qualified
 from tallyhouse.sources.csv_files import read_csv_extract
 from tallyhouse.sources.schemas import SOURCE_NAMES, SOURCE_SCHEMAS
@@ -249,4 +249,4 @@ def warehouse_for(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_
     return Warehouse(spark, f"{base}/tallyhouse-warehouse/{tag}", as_of)
 
 
-__all__ = ["Warehouse", "LoadError", "warehouse_for", "input_fingerprint", "LAYERS"]
+__all__ = ["Warehouse", "LoadError", "warehouse_for", "LAYERS"]
