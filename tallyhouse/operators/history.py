@@ -3,14 +3,14 @@ product version valid on each sale's order date."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import cleanse as C
 from tallyhouse.functions.keys import match_key
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.silver import CUSTOMER_TIE_ORDER, PRODUCT_VERSION_ORDER
-from tallyhouse.operators.windows import latest_per_key
+from tallyhouse.operators.windows import latest_per_key, next_value, previous_value
 
 
 def customer_history(crm_cust_info: DataFrame) -> DataFrame:
@@ -21,13 +21,12 @@ def customer_history(crm_cust_info: DataFrame) -> DataFrame:
     """
     dated = crm_cust_info.where(F.col("cst_id").isNotNull() & F.col("cst_create_date").isNotNull())
     versions = latest_per_key(dated, ["cst_id", "cst_create_date"], "cst_create_date", CUSTOMER_TIE_ORDER)
-    w = Window.partitionBy("cst_id").orderBy("cst_create_date")
-    valid_to = F.lead("cst_create_date").over(w)
+    versions = next_value(versions, "cst_id", [F.col("cst_create_date").asc()], "cst_create_date", "valid_to")
     return versions.select(
         "cst_id",
         F.col("cst_create_date").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         "cst_key",
         C.trim_spaces("cst_firstname").alias("cst_firstname"),
         C.trim_spaces("cst_lastname").alias("cst_lastname"),
@@ -37,11 +36,17 @@ def customer_history(crm_cust_info: DataFrame) -> DataFrame:
 
 
 def product_cost_history(crm_prd_info: DataFrame) -> DataFrame:
-    """Each product version's cost beside the previous version's cost of the same raw key."""
-    w = Window.partitionBy("prd_key").orderBy(*[F.col(c).asc_nulls_first() for c in PRODUCT_VERSION_ORDER])
+    """Each product version's cost beside the previous version's cost of the same raw key.
+
+    The previous version is found by a range-bucketed lead over the reversed
+    order, so a key with very many versions is split across tasks.
+    """
     cost = C.default_missing("prd_cost", 0).cast("int")
-    previous = F.lag(cost).over(w)
-    return crm_prd_info.select(
+    costed = previous_value(crm_prd_info.withColumn("_cost", cost), "prd_key", PRODUCT_VERSION_ORDER, "_cost",
+                            "_previous")
+    previous = F.col("_previous")
+    cost = F.col("_cost")
+    return costed.select(
         "prd_id",
         C.category_id_of("prd_key").alias("cat_id"),
         C.product_number_of("prd_key").alias("prd_key"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.functions import cleanse as C
-from tallyhouse.operators.windows import latest_per_key, next_start_end_date
+from tallyhouse.operators.windows import latest_per_key, with_next_start_end_date
 
 CUSTOMER_TIE_ORDER = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 # Product versions of one raw key are ordered by start, then id; the remaining
@@ -48,11 +48,12 @@ def silver_products(crm_prd_info: DataFrame, as_of: str = DEFAULT_AS_OF) -> Data
     """Product versions with the key split into category id and product number.
 
     The source end date is discarded: a version ends the day before the next
-    version of the same full raw key starts.  The window runs on the raw key,
-    before the split, so a product number under two category codes keeps two
-    open versions.
+    version of the same full raw key starts.  Versions are ordered on the raw
+    key, before the split, so a product number under two category codes keeps
+    two open versions.
     """
-    return crm_prd_info.select(
+    ended = with_next_start_end_date(crm_prd_info, "prd_key", "prd_start_dt", PRODUCT_VERSION_ORDER, "_end")
+    return ended.select(
         "prd_id",
         C.category_id_of("prd_key").alias("cat_id"),
         C.product_number_of("prd_key").alias("prd_key"),
@@ -60,7 +61,7 @@ def silver_products(crm_prd_info: DataFrame, as_of: str = DEFAULT_AS_OF) -> Data
         C.default_missing("prd_cost", 0).cast("int").alias("prd_cost"),
         C.decode_product_line("prd_line").alias("prd_line"),
         C.to_day("prd_start_dt").alias("prd_start_dt"),
-        next_start_end_date(crm_prd_info, "prd_key", "prd_start_dt", PRODUCT_VERSION_ORDER).alias("prd_end_dt"),
+        F.col("_end").alias("prd_end_dt"),
         C.as_of_literal(as_of).alias("dwh_create_date"),
     )
 
@@ -223,8 +224,8 @@ def preview_validity(crm_prd_info: DataFrame, keys: list[str] | None = None) ->
     The window runs over all rows of a key before the key filter, so
     `prd_end_test` equals the silver end date of the same row.
     """
-    end_test = next_start_end_date(crm_prd_info, "prd_key", "prd_start_dt", PRODUCT_VERSION_ORDER)
-    out = crm_prd_info.select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt", end_test.alias("prd_end_test"))
+    ended = with_next_start_end_date(crm_prd_info, "prd_key", "prd_start_dt", PRODUCT_VERSION_ORDER, "prd_end_test")
+    out = ended.select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt", "prd_end_test")
     if keys is not None:
         out = out.where(F.col("prd_key").isin(list(keys)))
     return out

@@ -53,14 +53,85 @@ def _age(c: Column, dtype: str) -> Column:
     return F.negative(c)
 
 
-def next_start_end_date(df: DataFrame, key: str, start: str, order: Sequence[str]) -> Column:
-    """The day before the next row's start within `key`, rows ordered by `order`.
+def next_value(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    value: str,
+    name: str,
+    buckets: int | None = None,
+    write: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Adds `name`: `value` of the next row with the same `key` in `order` (NULL for the last).
+
+    Exact like `lead(value) over (partition by key order by ...)`, but no key
+    has to fit in one task:
+
+    1. Range-partition by (key, order) and sort each bucket, so a key holding
+       a third of the rows spans several balanced buckets; positions come
+       from `monotonically_increasing_id` and are fixed by one write.
+    2. Within a bucket, `lead` over (bucket, key) finds the next row.
+    3. A key's last row in a bucket continues into the first row of the next
+       non-empty bucket when that row has the same key; bucket heads are one
+       row per bucket, broadcast.
+
+    NULL keys form one group, as in a window partition.  `order` should be
+    total for the result to be repeatable.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    mask = (1 << _LOCAL_INDEX_BITS) - 1
+    sort = [F.col(key).asc_nulls_first(), *order]
+    ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort).withColumn(
+        "_rid", F.monotonically_increasing_id()
+    )
+    fixed = write(ranged).select(
+        "*",
+        F.shiftright(F.col("_rid"), _LOCAL_INDEX_BITS).alias("_bucket"),
+        F.col("_rid").bitwiseAND(F.lit(mask)).alias("_pos"),
+    )
+    within = Window.partitionBy("_bucket", key).orderBy("_pos")
+    staged = fixed.select(
+        "*",
+        F.lead(F.col(value)).over(within).alias("_next"),
+        F.lead(F.col("_pos")).over(within).isNotNull().alias("_has_next"),
+    )
+    heads = fixed.groupBy("_bucket").agg(
+        F.min_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v")), F.col("_pos")).alias("_head")
+    )
+    following = heads.select(
+        "_bucket", F.lead("_head").over(Window.orderBy("_bucket")).alias("_following")
+    )
+    joined = staged.join(F.broadcast(following), "_bucket", "left")
+    crosses = F.col("_following").isNotNull() & F.col(key).eqNullSafe(F.col("_following.k"))
+    result = F.when(F.col("_has_next"), F.col("_next")).when(crosses, F.col("_following.v"))
+    return joined.withColumn(name, result).drop("_rid", "_bucket", "_pos", "_next", "_has_next", "_following")
+
+
+def previous_value(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    name: str,
+    buckets: int | None = None,
+    write: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Adds `name`: `value` of the previous row with the same `key`, rows ascending by `order` (NULLs first)."""
+    reverse = [F.col(c).desc_nulls_last() for c in order]
+    return next_value(df, key, reverse, value, name, buckets, write)
+
+
+def with_next_start_end_date(
+    df: DataFrame, key: str, start: str, order: Sequence[str], name: str, buckets: int | None = None
+) -> DataFrame:
+    """Adds `name`, the day before the next row's start within `key`, rows ordered by `order`.
 
-    NULL for the last row of a key or when the next start is NULL.  NULL keys
-    form one group, as in a plain window partition.
+    NULL for the last row of a key or when the next start is NULL.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return F.date_sub(F.lead(F.col(start)).over(w).cast("date"), 1)
+    ordered = [F.col(c).asc_nulls_first() for c in order]
+    out = next_value(df, key, ordered, start, "_next_start", buckets)
+    return out.withColumn(name, F.date_sub(F.col("_next_start").cast("date"), 1)).drop("_next_start")
 
 
 def number_rows(

@@ -69,3 +69,21 @@ def test_validity_rebuilt_from_next_start(spark):
     assert out[1].prd_end_dt == dt.date(2024, 2, 29)
     assert out[2].prd_end_dt is None and out[3].prd_end_dt is None
     assert out[1].prd_key == "X1" and out[3].cat_id == "CC_DD"
+
+
+@pytest.mark.parametrize("buckets", [1, 4, 9])
+def test_next_value_equals_lead_with_a_hot_key(spark, buckets):
+    from tallyhouse.operators.windows import next_value, previous_value
+
+    # Key 0 holds a third of the rows and spans several buckets; NULL keys form one group.
+    rows = [(0 if i % 3 == 0 else (None if i % 17 == 0 else i % 11), i, None if i % 13 == 0 else i * 10)
+            for i in range(900)]
+    df = spark.createDataFrame(rows, "k int, o int, v int")
+    got = next_value(df, "k", [F.col("o").asc()], "v", "nxt", buckets=buckets)
+    want = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("k").orderBy("o")))
+    assert sorted(tuple(r) for r in got.select("o", "nxt").collect()) == sorted(
+        tuple(r) for r in want.select("o", "nxt").collect())
+    prev = previous_value(df, "k", ["o"], "v", "prv", buckets=buckets)
+    want_prev = df.withColumn("prv", F.lag("v").over(Window.partitionBy("k").orderBy("o")))
+    assert sorted(tuple(r) for r in prev.select("o", "prv").collect()) == sorted(
+        tuple(r) for r in want_prev.select("o", "prv").collect())
