@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.storage import materialize
+from tallyhouse.plans.storage import materialize, remove_created, source_folder
 
 FEATURES = (("recency_months", "recency_z"), ("total_orders", "frequency_z"), ("total_sales", "monetary_z"))
 Z = tuple(z for _, z in FEATURES)
@@ -58,6 +58,13 @@ def _nearest(centers: list, current: Column | None) -> Column:
     return F.when(own <= best_d, current).otherwise(best)
 
 
+def _discard(df: DataFrame) -> None:
+    """Removes an intermediate assignment this job wrote and no longer reads."""
+    folder = source_folder(df)
+    if folder is not None:
+        remove_created(df.sparkSession, folder)
+
+
 def customer_segments(summary: DataFrame, k: int = 4, max_steps: int = 100, seed: int = 7) -> DataFrame:
     points = materialize(standardized_rfm(summary))
     n = points.count()
@@ -68,6 +75,7 @@ def customer_segments(summary: DataFrame, k: int = 4, max_steps: int = 100, seed
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50, tol=0.0).fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = materialize(points.withColumn("segment", _nearest(centers, None).cast("int")))
+    _discard(points)
     for _ in range(max_steps):
         means = assigned.groupBy("segment").agg(*[F.avg(z).alias(z) for z in Z]).collect()
         by_segment = {r["segment"]: [r[z] for z in Z] for r in means}
@@ -83,6 +91,7 @@ def customer_segments(summary: DataFrame, k: int = 4, max_steps: int = 100, seed
         moved = assigned.withColumn("_next", _nearest(centers, F.col("segment")).cast("int"))
         moved = materialize(moved)
         changes = moved.where(F.col("_next") != F.col("segment")).count()
+        _discard(assigned)
         assigned = moved.drop("segment").withColumnRenamed("_next", "segment")
         if changes == 0 and len(means) == k:
             break

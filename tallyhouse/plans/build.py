@@ -25,7 +25,9 @@ from tallyhouse.plans.storage import (
     materialize,
     path_exists,
     qualified,
+    created_here,
     read_text,
+    remove_created,
     rename,
     shared_root,
     write_text_atomically,
@@ -87,7 +89,7 @@ def write_gold(silver: Silver, target: str, counts: dict | None = None) -> G.Gol
     its write.
     """
     spark = silver.customers.sparkSession
-    scratch = f"{target}/_scratch"
+    scratch = created_here(spark, f"{target}/_scratch")
 
     def write(df):
         return materialize(df, scratch)
@@ -106,6 +108,7 @@ def write_gold(silver: Silver, target: str, counts: dict | None = None) -> G.Gol
     fact = G.fact_sales(ensure_parallelism(silver.sales), products, customers,
                         known.get("dim_products"), known.get("dim_customers"))
     store(fact, "fact_sales")
+    remove_created(spark, scratch)
     return read_gold(spark, target)
 
 

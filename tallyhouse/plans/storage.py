@@ -89,6 +89,10 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
+# Folders this process created for intermediate results, the only ones it may remove.
+_CREATED: set[str] = set()
+
+
 def materialize(df: DataFrame, root: str | None = None) -> DataFrame:
     """Writes `df` to a new folder under the shared root and reads it back.
 
@@ -99,9 +103,33 @@ def materialize(df: DataFrame, root: str | None = None) -> DataFrame:
     base = root or f"{shared_root(spark)}/tallyhouse-scratch"
     path = f"{base}/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _CREATED.add(qualified(spark, path))
     return spark.read.parquet(path)
 
 
+def created_here(spark: SparkSession, path: str) -> str:
+    """Records `path` as a folder this process makes for intermediate results."""
+    _CREATED.add(qualified(spark, path.rstrip("/")))
+    return path
+
+
+def remove_created(spark: SparkSession, path: str) -> bool:
+    """Deletes `path` if, and only if, this process created it for intermediate results."""
+    key = qualified(spark, path.rstrip("/"))
+    if key not in _CREATED:
+        return False
+    _CREATED.discard(key)
+    fs, hpath = _fs(spark, key)
+    return bool(fs.delete(hpath, True))
+
+
+def source_folder(df: DataFrame) -> str | None:
+    """The one folder a DataFrame read straight from storage comes from, if any."""
+    files = df.inputFiles()
+    folders = {f.rsplit("/", 1)[0] for f in files}
+    return folders.pop() if len(folders) == 1 else None
+
+
 class VersionedTable:
     """A table kept as version folders `v<n>` under `path`, with a pointer file `_current`."""
 

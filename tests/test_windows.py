@@ -87,3 +87,17 @@ def test_next_value_equals_lead_with_a_hot_key(spark, buckets):
     want_prev = df.withColumn("prv", F.lag("v").over(Window.partitionBy("k").orderBy("o")))
     assert sorted(tuple(r) for r in prev.select("o", "prv").collect()) == sorted(
         tuple(r) for r in want_prev.select("o", "prv").collect())
+
+
+def test_only_own_intermediate_folders_are_removed(spark, scratch_dir):
+    from tallyhouse.plans.storage import materialize, path_exists, remove_created, source_folder
+
+    kept = f"{scratch_dir}/given"
+    spark.range(3).write.parquet(kept)
+    assert not remove_created(spark, kept)
+    assert path_exists(spark, kept)
+    df = materialize(spark.range(5), f"{scratch_dir}/tmp")
+    folder = source_folder(df)
+    assert df.count() == 5
+    assert remove_created(spark, folder)
+    assert not path_exists(spark, folder)
