@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.operators import gold as G
 from tallyhouse.operators.silver import SILVER_BUILDERS
+from tallyhouse.plans.concurrency import run_together
 from tallyhouse.plans.storage import (
     file_signature,
     materialize,
@@ -100,8 +101,11 @@ def write_gold(silver: Silver, target: str, counts: dict | None = None) -> G.Gol
         if counts is not None:
             counts[name] = int(obs.get["rows"])
 
-    store(G.dim_customers(silver.customers, silver.demographics, silver.locations, write=write), "dim_customers")
-    store(G.dim_products(silver.products, silver.categories, write=write), "dim_products")
+    run_together({
+        "dim_customers": lambda: store(
+            G.dim_customers(silver.customers, silver.demographics, silver.locations, write=write), "dim_customers"),
+        "dim_products": lambda: store(G.dim_products(silver.products, silver.categories, write=write), "dim_products"),
+    })
     customers = spark.read.parquet(f"{target}/dim_customers")
     products = spark.read.parquet(f"{target}/dim_products")
     known = counts if counts is not None else {}
@@ -129,10 +133,13 @@ def write_layers(silver: Silver, target: str) -> dict:
     """Writes the six silver tables, then the star schema built from them; returns row counts."""
     spark = silver.customers.sparkSession
     counts: dict = {}
-    for name, df in silver.by_source().items():
+
+    def store(name, df):
         obs = Observation(f"silver_{name}_{uuid.uuid4().hex}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{target}/silver/{name}")
         counts[f"silver_{name}"] = int(obs.get["rows"])
+
+    run_together({name: (lambda n=name, d=df: store(n, d)) for name, df in silver.by_source().items()})
     stored = Silver.from_tables(
         {n: spark.read.parquet(f"{target}/silver/{n}") for n in SOURCE_NAMES},
         {n: counts[f"silver_{n}"] for n in SOURCE_NAMES},

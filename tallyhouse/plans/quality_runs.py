@@ -7,27 +7,32 @@ comes from an observation on that same write, so no check runs twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import quality as Q
 from tallyhouse.operators.gold import Gold
 from tallyhouse.plans.build import Silver
+from tallyhouse.plans.concurrency import run_together
 from tallyhouse.plans.storage import VersionedTable
 
 REPORT_SCHEMA = "check_name string, flagged_rows bigint, passed boolean"
 
 
 def run_checks(spark: SparkSession, checks: dict, root: str) -> DataFrame:
-    rows = []
-    for name, df in checks.items():
-        obs = Observation(f"check_{name}")
+    """Writes each check's flagged rows and reports how many there were; the checks run together."""
+
+    def run(name: str, df: DataFrame) -> int:
+        obs = Observation(f"check_{name}_{uuid.uuid4().hex}")
         VersionedTable(spark, f"{root.rstrip('/')}/quality/{name}").replace(
             df.observe(obs, F.count(F.lit(1)).alias("n"))
         )
-        flagged = int(obs.get["n"])
-        rows.append((name, flagged, flagged == 0))
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+        return int(obs.get["n"])
+
+    flagged = run_together({name: (lambda n=name, d=df: run(n, d)) for name, df in checks.items()})
+    return spark.createDataFrame([(n, flagged[n], flagged[n] == 0) for n in checks], REPORT_SCHEMA)
 
 
 def silver_checks(raw: dict, silver: Silver, as_of: str) -> dict:

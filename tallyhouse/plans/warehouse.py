@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import threading
 import time
 import traceback
 from datetime import datetime
@@ -25,6 +26,7 @@ from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.operators import gold as G
 from tallyhouse.operators.silver import SILVER_BUILDERS
 from tallyhouse.plans.build import GOLD_TABLES, Silver, write_gold
+from tallyhouse.plans.concurrency import run_together
 from tallyhouse.plans.storage import VersionedTable, file_signature, qualified
 from tallyhouse.sources.csv_files import read_csv_extract
 from tallyhouse.sources.schemas import SOURCE_NAMES, SOURCE_SCHEMAS
@@ -60,6 +62,7 @@ class Warehouse:
         self.as_of = as_of
         self.run_id = datetime.now().strftime("%Y%m%dT%H%M%S%f")
         self._pending: list[tuple] = []
+        self._lock = threading.Lock()
 
     # Storage.
     def table(self, layer: str, name: str) -> VersionedTable:
@@ -82,16 +85,18 @@ class Warehouse:
 
     # Audit.
     def _audit(self, layer, table, rows_in, rows_out, seconds, status, error=None) -> None:
-        self._pending.append((self.run_id, layer, table, rows_in, rows_out, float(seconds), status, error,
-                              datetime.now().isoformat(timespec="seconds")))
+        with self._lock:
+                self._pending.append((self.run_id, layer, table, rows_in, rows_out, float(seconds), status, error,
+                                  datetime.now().isoformat(timespec="seconds")))
         if status != "ok":
             self.flush_audit()
 
     def flush_audit(self) -> None:
         """Appends the buffered audit rows in one small write."""
-        if not self._pending:
+        with self._lock:
+            rows, self._pending = self._pending, []
+        if not rows:
             return
-        rows, self._pending = self._pending, []
         self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_audit")
 
     def load_audit(self, layer: str | None = None) -> DataFrame:
@@ -126,34 +131,46 @@ class Warehouse:
 
     # Layers.
     def load_bronze(self, source_dir: str, source_format: str = "parquet") -> DataFrame:
-        """Copies the six extracts unchanged into bronze, each with its declared schema."""
-        rows = []
+        """Copies the six extracts unchanged into bronze, each with its declared schema.
+
+        The six copies are independent and run together.
+        """
+
+        def load(name: str) -> dict:
+            key = self._source_key(source_dir, name, source_format)
+            done = self._done("bronze", name, key)
+            if not done:
+                self._load_table("bronze", name, self._reader(source_dir, name, source_format), None, key)
+                done = self.table("bronze", name).meta()
+            return done
+
         try:
-            for name in SOURCE_NAMES:
-                key = self._source_key(source_dir, name, source_format)
-                done = self._done("bronze", name, key)
-                if not done:
-                    self._load_table("bronze", name, self._reader(source_dir, name, source_format), None, key)
-                    done = self.table("bronze", name).meta()
-                rows.append(("bronze", name, done["rows_in"], done["rows_out"]))
+            done = run_together({name: (lambda n=name: load(n)) for name in SOURCE_NAMES})
         finally:
             self.flush_audit()
+        rows = [("bronze", n, done[n]["rows_in"], done[n]["rows_out"]) for n in SOURCE_NAMES]
         return self.spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
     def load_silver(self) -> DataFrame:
-        """Cleanses each bronze table into silver, replacing the previous contents."""
-        rows = []
+        """Cleanses each bronze table into silver, replacing the previous contents.
+
+        Each silver table reads only its own bronze table, so the six run together.
+        """
+
+        def load(name: str) -> dict:
+            bronze = self.table("bronze", name)
+            key = f"{bronze.current_path()}|{self.as_of}"
+            done = self._done("silver", name, key)
+            if not done:
+                self._load_table("silver", name, self._cleanser(bronze, name), bronze.meta().get("rows_out"), key)
+                done = self.table("silver", name).meta()
+            return done
+
         try:
-            for name in SOURCE_NAMES:
-                bronze = self.table("bronze", name)
-                key = f"{bronze.current_path()}|{self.as_of}"
-                done = self._done("silver", name, key)
-                if not done:
-                    self._load_table("silver", name, self._cleanser(bronze, name), bronze.meta().get("rows_out"), key)
-                    done = self.table("silver", name).meta()
-                rows.append(("silver", name, done["rows_in"], done["rows_out"]))
+            done = run_together({name: (lambda n=name: load(n)) for name in SOURCE_NAMES})
         finally:
             self.flush_audit()
+        rows = [("silver", n, done[n]["rows_in"], done[n]["rows_out"]) for n in SOURCE_NAMES]
         return self.spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
     def publish_gold(self) -> DataFrame:
