@@ -107,6 +107,9 @@ def test_extract_dedup_keeps_first_occurrence(spark, scratch_dir):
         values = tuple(r[c] for c in SALES_COLUMNS)
         first.setdefault(values, tuple(r))
     assert sorted(got, key=_key) == sorted(first.values(), key=_key)
+    bad = spark.read.parquet(f"{root}/q").count()
+    assert bad == parse_extract_lines(spark.read.parquet(f"{source}/crm_sales_extract.parquet")).where(
+        "status = 'malformed'").count()
 
 
 def test_customer_upserts_in_any_order_equal_silver(spark, scratch_dir):
