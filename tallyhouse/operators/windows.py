@@ -20,6 +20,19 @@ from tallyhouse.plans.storage import materialize
 _LOCAL_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
+def latest_rank(df: DataFrame, keys: Sequence[str], newest: str, ties: Sequence[str]) -> Column:
+    """A struct whose minimum per key is the winning row: largest `newest` (NULL losing),
+    then the smallest `ties` in code-point order with NULLs first.  The row's other
+    columns ride along in the field `_row`."""
+    payload = [c for c in df.columns if c not in keys]
+    return F.struct(
+        F.col(newest).isNull().alias("_missing"),
+        _age(F.col(newest), dict(df.dtypes)[newest]).alias("_age"),
+        *[F.col(c).alias(f"_tie_{i}") for i, c in enumerate(ties)],
+        F.struct(*[F.col(c) for c in payload]).alias("_row"),
+    )
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -34,13 +47,7 @@ def latest_per_key(
     third of the rows costs no more than any other.
     """
     payload = [c for c in df.columns if c not in keys]
-    rank = F.struct(
-        F.col(newest).isNull().alias("_missing"),
-        _age(F.col(newest), dict(df.dtypes)[newest]).alias("_age"),
-        *[F.col(c).alias(f"_tie_{i}") for i, c in enumerate(ties)],
-        F.struct(*[F.col(c) for c in payload]).alias("_row"),
-    )
-    best = df.groupBy(*keys).agg(F.min(rank).alias("_best"))
+    best = df.groupBy(*keys).agg(F.min(latest_rank(df, keys, newest, ties)).alias("_best"))
     return best.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in payload]).select(*df.columns)
 
 

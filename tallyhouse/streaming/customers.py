@@ -1,12 +1,16 @@
 """Incremental merge of CRM customer records into the silver customer table.
 
-The merged table keeps, per customer id, the raw record that wins under the
-silver rule (latest create time, NULL losing, then the tie order).  That
-choice is associative, commutative and idempotent, so batches may arrive
-split in any way and in any order, and re-applying one changes nothing; the
-cleansed view of the table is exactly the batch silver table.  Each batch
-writes a new version derived from the previous one and then repoints the
-table, so a stop leaves the last merged version readable.
+Per customer id the table holds the raw record that wins under the silver
+rule (latest create time, NULL losing, then the tie order).  That choice is
+associative, commutative and idempotent, so batches may arrive split in any
+way and in any order, and re-applying one changes nothing.
+
+The merge is a streaming aggregate keyed by `cst_id` whose state is the
+current winner.  Each micro-batch emits only the ids it touched, with their
+winners, and appends them to a folder named after the batch, so the work per
+batch is proportional to the batch.  The table is read as the latest entry per
+id across batches, cleansed exactly like the batch silver table.  A replayed
+batch restores the state and overwrites its own folder.
 """
 
 from __future__ import annotations
@@ -16,38 +20,47 @@ from pyspark.sql import functions as F
 
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.operators.silver import CUSTOMER_TIE_ORDER, silver_customers
-from tallyhouse.operators.windows import latest_per_key
-from tallyhouse.plans.storage import VersionedTable, list_dirs
+from tallyhouse.operators.windows import latest_per_key, latest_rank
 
 RAW_COLUMNS = (
     "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date",
 )
+PAYLOAD = RAW_COLUMNS[1:]
 
 
 def merge_customers(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The winning raw record per id over the current table and one batch."""
+    """The winning raw record per id over a stored table and one batch (a batch merge)."""
     incoming = batch.where(F.col("cst_id").isNotNull()).select(*RAW_COLUMNS)
     both = incoming if current is None else current.select(*RAW_COLUMNS).unionByName(incoming)
     return latest_per_key(both, ["cst_id"], "cst_create_date", CUSTOMER_TIE_ORDER)
 
 
 def run_customer_upsert_stream(records: DataFrame, table_path: str, checkpoint: str, once: bool = True):
-    spark = records.sparkSession
-    table = VersionedTable(spark, table_path)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        versions = [int(d[1:]) for d in list_dirs(spark, table.path) if d.startswith("v") and d[1:].isdigit()]
-        earlier = [v for v in versions if v <= batch_id]
-        current = spark.read.parquet(f"{table.path}/v{max(earlier)}") if earlier else None
-        target = f"{table.path}/v{batch_id + 1}"
-        merge_customers(current, batch).write.mode("overwrite").parquet(target)
-        table.publish(target)
-
-    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    keyed = records.where(F.col("cst_id").isNotNull()).select(*RAW_COLUMNS)
+    winners = keyed.groupBy("cst_id").agg(
+        F.min(latest_rank(keyed, ["cst_id"], "cst_create_date", CUSTOMER_TIE_ORDER)).alias("_best")
+    )
+
+    def commit(touched: DataFrame, batch_id: int) -> None:
+        rows = touched.select("cst_id", *[F.col(f"_best._row.{c}").alias(c) for c in PAYLOAD])
+        rows.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+    writer = (
+        winners.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(commit)
+    )
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
 
 
+def merged_records(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current raw winner per id: its entry from the latest batch that touched it."""
+    log = spark.read.parquet(table_path)
+    latest = log.groupBy("cst_id").agg(F.max_by(F.struct(*PAYLOAD), F.col("batch")).alias("_row"))
+    return latest.select("cst_id", *[F.col(f"_row.{c}").alias(c) for c in PAYLOAD])
+
+
 def merged_customers(spark: SparkSession, table_path: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The merged table, cleansed exactly like the silver customer table."""
-    return silver_customers(VersionedTable(spark, table_path).read(), as_of)
+    return silver_customers(merged_records(spark, table_path), as_of)
