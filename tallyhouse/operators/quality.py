@@ -70,6 +70,27 @@ def _value_counts(tables: dict, columns, keep) -> DataFrame:
     return out
 
 
+def check_whitespace(df: DataFrame, cols, leading_only: bool = False) -> DataFrame:
+    """Rows where any listed text column differs from its trimmed form.
+
+    With `leading_only`, only leading spaces count, as when trailing spaces
+    are ignored by comparisons.
+    """
+    def padded(c):
+        v = F.col(c)
+        return (F.rtrim(v) != F.trim(v)) if leading_only else (v != F.trim(v))
+
+    cond = None
+    for c in cols:
+        cond = padded(c) if cond is None else cond | padded(c)
+    return df.filter(cond)
+
+
+def profile_domain(df: DataFrame, col: str) -> DataFrame:
+    """Distinct values of one column (NULL included) with their row counts."""
+    return df.groupBy(col).agg(_count().alias("row_count"))
+
+
 def untrimmed_values(tables: dict) -> DataFrame:
     """Distinct raw values with leading or trailing U+0020, per checked column."""
     return _value_counts(tables, UNTRIMMED_COLUMNS, lambda v: v.isNotNull() & (v != F.trim(v)))
@@ -89,18 +110,29 @@ def check_validity_order(products: DataFrame) -> DataFrame:
     return products.filter(F.col("prd_end_dt") < F.col("prd_start_dt"))
 
 
+def check_event_order(df: DataFrame, first: str, later) -> DataFrame:
+    """Rows whose `first` value is greater than any of the `later` columns; NULL never flags."""
+    cond = None
+    for c in later:
+        gt = F.col(first) > F.col(c)
+        cond = gt if cond is None else cond | gt
+    return df.filter(cond)
+
+
 def check_sales_date_order(sales: DataFrame) -> DataFrame:
     """Lines ordered after their ship or due date, comparing raw yyyymmdd integers."""
-    o = F.col("sls_order_dt")
-    return sales.filter((o > F.col("sls_ship_dt")) | (o > F.col("sls_due_dt")))
+    return check_event_order(sales, "sls_order_dt", ["sls_ship_dt", "sls_due_dt"])
+
 
+def check_int_dates(sales: DataFrame, lo: int = 19000000, hi: int = 20500101, cols=SALES_DATE_COLUMNS) -> DataFrame:
+    """Raw dates that cannot be yyyymmdd: not positive, not 8 digits, or outside lo..hi.
 
-def check_int_dates(sales: DataFrame, lo: int = 19000000, hi: int = 20500101) -> DataFrame:
-    """Raw dates that cannot be yyyymmdd: not positive, not 8 digits, or outside lo..hi."""
+    One row per (column_name, bad_value) with its row count.
+    """
     parts = []
     v = F.col("bad_value")
     bad = v.isNotNull() & ((v <= 0) | (F.length(v.cast("string")) != 8) | (v < lo) | (v > hi))
-    for column in SALES_DATE_COLUMNS:
+    for column in cols:
         parts.append(
             sales.select(F.col(column).alias("bad_value"))
             .filter(bad)

@@ -71,13 +71,16 @@ class Warehouse:
     def gold_version(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/gold/star")
 
-    def read(self, layer: str, name: str) -> DataFrame:
+    def read(self, layer: str, name: str, cols=None) -> DataFrame:
+        """The current version of a layer table, whole or only the chosen columns."""
         if layer == "gold":
             path = self.gold_version().current_path()
             if path is None:
                 raise FileNotFoundError("no gold published")
-            return self.spark.read.parquet(f"{path}/{name}")
-        return self.table(layer, name).read()
+            df = self.spark.read.parquet(f"{path}/{name}")
+        else:
+            df = self.table(layer, name).read()
+        return df if cols is None else df.select(*cols)
 
     def gold(self) -> G.Gold:
         counts = self.gold_version().meta().get("rows", {})

@@ -82,3 +82,17 @@ def test_gender_resolution(spark):
 
 def test_match_key_ignores_case_and_trailing_spaces(spark):
     assert _one_col(spark, ["ab-1  ", " Ab-1", "AB-1"], "string", match_key) == ["AB-1", " AB-1", "AB-1"]
+
+
+def test_generic_checks(spark):
+    from tallyhouse.operators import quality as Q
+
+    df = spark.createDataFrame([(" a", 1, 2), ("b ", 3, 2), ("c", None, 5), (None, 9, None)], "t string, x int, y int")
+    assert [r.t for r in Q.check_whitespace(df, ["t"]).collect()] == [" a", "b "]
+    assert [r.t for r in Q.check_whitespace(df, ["t"], leading_only=True).collect()] == [" a"]
+    assert sorted(r.x for r in Q.check_event_order(df, "x", ["y"]).collect()) == [3]
+    dom = {r.t: r.row_count for r in Q.profile_domain(df, "t").collect()}
+    assert dom == {" a": 1, "b ": 1, "c": 1, None: 1}
+    ints = spark.createDataFrame([(0,), (4711,), (20240231,), (None,), (20991231,), (-1,)], "d int")
+    bad = {r.bad_value: r.row_count for r in Q.check_int_dates(ints, cols=["d"]).collect()}
+    assert bad == {0: 1, 4711: 1, 20991231: 1, -1: 1}
