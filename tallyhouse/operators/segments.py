@@ -81,9 +81,8 @@ def customer_segments(summary: DataFrame, k: int = 4, max_steps: int = 100, seed
         by_segment = {r["segment"]: [r[z] for z in Z] for r in means}
         if len(by_segment) < k:
             # An emptied segment restarts at the point farthest from its centre.
-            far = assigned.orderBy(
-                reduce(lambda a, b: a + b, [F.col(z) ** 2 for z in Z]).desc(), "customer_key"
-            ).first()
+            spread = reduce(lambda a, b: a + b, [F.col(z) ** 2 for z in Z])
+            far = assigned.agg(F.max_by(F.struct(*Z), spread).alias("p")).first()["p"]
             for s in range(k):
                 if s not in by_segment:
                     by_segment[s] = [far[z] for z in Z]
