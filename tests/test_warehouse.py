@@ -114,3 +114,21 @@ def test_report_totals_agree(spark):
     assert jobs.customers_by_country(spark, source).agg(F.sum("total_customers")).first()[0] == customers
     kpi = {r.measure_name: r.measure_value for r in jobs.kpi_report(spark, source).collect()}
     assert kpi["Total Sales"] == total and kpi["Total Nr. Customers"] == customers
+
+
+def test_ingesting_extracts_twice_adds_nothing(spark):
+    from tallyhouse import jobs
+    from tallyhouse.plans.warehouse import warehouse_for
+    from tallyhouse.sources.extract import parse_extract_lines
+    from tallyhouse.sources.tables import read_sales_extract
+
+    source = data_dir("odd")
+    parsed = parse_extract_lines(read_sales_extract(spark, source))
+    good = parsed.where("status = 'ok'").count()
+    bad = parsed.where("status = 'malformed'").count()
+    first = jobs.ingest_sales_extract(spark, source).count()
+    jobs.ingest_sales_extract(spark, source)
+    root = warehouse_for(spark, source).root
+    assert first == good
+    assert spark.read.parquet(f"{root}/bronze/crm_sales_extract_rows").count() == good
+    assert spark.read.parquet(f"{root}/bronze/crm_sales_extract_quarantine").count() == bad
