@@ -10,6 +10,7 @@ place.  This is not atomic across several tables.
 from __future__ import annotations
 
 import json
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,15 @@ class WarehouseNotConfigured(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    On a local master with no folder set, a new temporary folder is set as the
+    checkpoint folder, since the local disk is all that local mode shares; on a
+    cluster the setting is required.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise WarehouseNotConfigured(
