@@ -476,7 +476,10 @@ def _stream_root(spark: SparkSession, source_dir: str, name: str, job: str) -> s
     from tallyhouse.sources.tables import source_path
 
     path = source_path(source_dir, name)
-    tag = hashlib.sha256(json.dumps([qualified(spark, path), file_signature(spark, path)]).encode()).hexdigest()[:16]
+    from tallyhouse.version import CODE_FINGERPRINT
+
+    signature = [qualified(spark, path), file_signature(spark, path), CODE_FINGERPRINT]
+    tag = hashlib.sha256(json.dumps(signature).encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/tallyhouse-streams/{tag}/{job}"
 
 

@@ -34,6 +34,7 @@ from tallyhouse.plans.storage import (
     write_text_atomically,
 )
 from tallyhouse.sources.schemas import SOURCE_NAMES
+from tallyhouse.version import CODE_FINGERPRINT
 from tallyhouse.sources.tables import Sources, ensure_parallelism, read_sources, source_path
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
@@ -149,7 +150,7 @@ def write_layers(silver: Silver, target: str) -> dict:
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str, as_of: str) -> str:
-    parts = {"as_of": as_of, "sources": {}}
+    parts = {"as_of": as_of, "code": CODE_FINGERPRINT, "sources": {}}
     for name in SOURCE_NAMES:
         path = source_path(source_dir, name)
         parts["sources"][name] = [qualified(spark, path), file_signature(spark, path)]

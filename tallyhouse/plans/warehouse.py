@@ -31,6 +31,7 @@ from tallyhouse.plans.storage import VersionedTable, file_signature, qualified
 from tallyhouse.sources.csv_files import read_csv_extract
 from tallyhouse.sources.schemas import SOURCE_NAMES, SOURCE_SCHEMAS
 from tallyhouse.sources.tables import LARGE_SOURCES, ensure_parallelism, read_source
+from tallyhouse.version import CODE_FINGERPRINT
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -162,7 +163,7 @@ class Warehouse:
 
         def load(name: str) -> dict:
             bronze = self.table("bronze", name)
-            key = f"{bronze.current_path()}|{self.as_of}"
+            key = f"{bronze.current_path()}|{self.as_of}|{CODE_FINGERPRINT}"
             done = self._done("silver", name, key)
             if not done:
                 self._load_table("silver", name, self._cleanser(bronze, name), bronze.meta().get("rows_out"), key)
@@ -179,7 +180,7 @@ class Warehouse:
     def publish_gold(self) -> DataFrame:
         """Builds the star schema from silver as one version and registers it by name."""
         silver_paths = [self.table("silver", n).current_path() for n in SOURCE_NAMES]
-        key = "|".join(str(p) for p in silver_paths)
+        key = "|".join([*(str(p) for p in silver_paths), CODE_FINGERPRINT])
         star = self.gold_version()
         if star.meta().get("input") != key:
             start = time.time()
@@ -251,7 +252,7 @@ class Warehouse:
 
     def _source_key(self, source_dir: str, name: str, source_format: str) -> str:
         path = f"{source_dir.rstrip('/')}/{name}.{'csv' if source_format == 'csv' else 'parquet'}"
-        sig = json.dumps([qualified(self.spark, path), file_signature(self.spark, path)])
+        sig = json.dumps([qualified(self.spark, path), file_signature(self.spark, path), CODE_FINGERPRINT])
         return hashlib.sha256(sig.encode()).hexdigest()
 
 
