@@ -40,7 +40,12 @@ def monthly_category_revenue(star: DataFrame) -> DataFrame:
 
 
 def revenue_forecast(star: DataFrame, horizon: int = 3) -> DataFrame:
-    """category, forecast_month, forecast_revenue, trend_revenue, seasonal_effect, history_months."""
+    """Revenue per category for the `horizon` months after its last month with sales.
+
+    Columns: category, forecast_month, forecast_revenue (trend plus month-of-year
+    effect, never below 0), trend_revenue, seasonal_effect (0 with less than 24
+    months of history) and history_months.
+    """
     series = monthly_category_revenue(star).withColumn(
         "t", (F.year("month") * 12 + F.month("month")).cast("double")
     )

@@ -115,3 +115,21 @@ def test_forecast_extends_a_linear_series(spark):
     assert sorted(got) == [dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)]
     for i, month in enumerate(sorted(got)):
         assert got[month] == pytest.approx(220 + 10 * i)
+
+
+def test_forecast_holds_out_three_months(spark):
+    import datetime as dt
+
+    # Made-up monthly revenue over four years: a trend plus a fixed yearly pattern.
+    pattern = [30, -10, 0, 20, -20, 10, 40, -30, 0, -10, -20, -10]
+    rows = []
+    for i in range(48):
+        y, m = 2021 + i // 12, i % 12 + 1
+        rows.append((dt.date(y, m, 10), "Tents", 1000 + 8 * i + pattern[m - 1]))
+    star = spark.createDataFrame(rows, "order_date date, category string, sales_amount int")
+    history = star.where("order_date < DATE '2024-10-01'")
+    got = {r.forecast_month: r.forecast_revenue for r in forecast.revenue_forecast(history, 3).collect()}
+    actual = {r[0].replace(day=1): r[2] for r in rows if r[0] >= dt.date(2024, 10, 1)}
+    assert sorted(got) == sorted(actual)
+    for month, value in actual.items():
+        assert abs(got[month] - value) <= 0.02 * value, (month, got[month], value)
