@@ -77,3 +77,11 @@ def run_daily_revenue_stream(lines: DataFrame, table_path: str, checkpoint: str,
 
 def read_daily_totals(spark: SparkSession, table_path: str) -> DataFrame:
     return VersionedTable(spark, table_path).read().select("order_date", "line_count", "total_sales", "total_quantity")
+
+
+# Reference SQL of the final totals over the silver sales view, in DuckDB's dialect.
+DAILY_REVENUE_SQL = """
+SELECT sls_order_dt AS order_date, count(*) AS line_count, CAST(sum(sls_sales) AS BIGINT) AS total_sales,
+       CAST(sum(sls_quantity) AS BIGINT) AS total_quantity
+FROM silver_sales WHERE sls_order_dt IS NOT NULL GROUP BY sls_order_dt
+"""

@@ -8,7 +8,9 @@ from tallyhouse.operators import history as H
 from tallyhouse.operators import quality as Q
 from tallyhouse.operators import reports as R
 from tallyhouse.operators import silver as S
+from tallyhouse.sources import extract as X
 from tallyhouse.sql_views import with_views
+from tallyhouse.streaming import sales as SS
 
 CASES = {
     "silver_customers": (jobs.silver_customers, with_views("SELECT * FROM silver_customers")),
@@ -87,5 +89,10 @@ CASES = {
     "check_customer_fanout": (jobs.check_customer_fanout, with_views(Q.CHECK_CUSTOMER_FANOUT_SQL)),
     "check_product_fanout": (jobs.check_product_fanout, with_views(Q.CHECK_PRODUCT_FANOUT_SQL)),
     "check_fact_integrity": (jobs.check_fact_integrity, with_views(Q.CHECK_FACT_INTEGRITY_SQL)),
+    "ingest_sales_extract": (jobs.ingest_sales_extract, with_views(X.WELL_FORMED_EXTRACT_LINES_SQL)),
+    "stream_extract_dedup": (jobs.stream_extract_dedup, with_views(X.FIRST_OCCURRENCE_EXTRACT_LINES_SQL)),
+    "stream_silver_sales": (jobs.stream_silver_sales, with_views("SELECT * FROM silver_sales")),
+    "stream_daily_revenue": (jobs.stream_daily_revenue, with_views(SS.DAILY_REVENUE_SQL)),
+    "upsert_customers_incremental": (jobs.upsert_customers_incremental, with_views("SELECT * FROM silver_customers")),
     "distinct_customer_rows": (jobs.distinct_customer_rows, with_views(Q.DISTINCT_CUSTOMER_ROWS_SQL)),
 }
