@@ -10,7 +10,7 @@ from tallyhouse.operators.silver import silver_customers, silver_sales
 from tallyhouse.sources.extract import parse_extract_lines, well_formed
 from tallyhouse.sources.schemas import CRM_CUST_INFO, CRM_SALES_DETAILS, CRM_SALES_EXTRACT, SALES_COLUMNS
 from tallyhouse.sources.tables import read_source, stream_source
-from tallyhouse.streaming.customers import merged_customers, run_customer_upsert_stream
+from tallyhouse.streaming.customers import compact_customers, merged_customers, run_customer_upsert_stream
 from tallyhouse.streaming.extracts import DEDUP_SCHEMA, read_batches, run_extract_dedup_stream
 from tallyhouse.streaming.sales import read_daily_totals, run_daily_revenue_stream, run_silver_sales_stream
 from tests.conftest import data_dir
@@ -123,6 +123,7 @@ def test_customer_upserts_in_any_order_equal_silver(spark, scratch_dir):
     table, ck = f"{scratch_dir}/customers", f"{scratch_dir}/ck"
     records = stream_source(spark, f"{scratch_dir}/landing", CRM_CUST_INFO, max_files_per_trigger=1)
     run_customer_upsert_stream(records, table, ck).awaitTermination()
+    compact_customers(spark, table)
     _land(files[3:])
     run_customer_upsert_stream(records, table, ck).awaitTermination()
     want = silver_customers(read_source(spark, source, "crm_cust_info"))
