@@ -14,6 +14,7 @@ from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.functions.aggregates import long_sum
 from tallyhouse.functions.cleanse import as_of_literal
 from tallyhouse.functions.keys import match_key
+from tallyhouse.operators.aggregation import aggregate_with_distinct_counts
 from tallyhouse.operators.gold import Gold, with_products
 from tallyhouse.operators.joins import lookup_join
 
@@ -74,17 +75,16 @@ def category_sales_by_year(star: DataFrame) -> DataFrame:
 
 def customer_summary(gold: Gold, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One profile row per buying customer."""
-    per_customer = (
-        gold.fact_sales.where(F.col("customer_key").isNotNull())
-        .groupBy("customer_key")
-        .agg(
+    per_customer = aggregate_with_distinct_counts(
+        gold.fact_sales.where(F.col("customer_key").isNotNull()),
+        ["customer_key"],
+        [
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
-            F.count_distinct("order_number").alias("total_orders"),
             long_sum("sales_amount").alias("total_sales"),
             long_sum("quantity").alias("total_quantity"),
-            F.count_distinct("product_key").alias("total_products"),
-        )
+        ],
+        {"total_orders": "order_number", "total_products": "product_key"},
     )
     numbers = gold.dim_customers.select(F.col("customer_key").alias("_ck"), "customer_number")
     joined = lookup_join(per_customer, numbers, F.col("customer_key") == F.col("_ck"), "left",
@@ -105,17 +105,16 @@ def customer_summary(gold: Gold, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 def product_summary(gold: Gold) -> DataFrame:
     """One performance row per product sold."""
-    per_product = (
-        gold.fact_sales.where(F.col("product_key").isNotNull())
-        .groupBy("product_key")
-        .agg(
+    per_product = aggregate_with_distinct_counts(
+        gold.fact_sales.where(F.col("product_key").isNotNull()),
+        ["product_key"],
+        [
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
-            F.count_distinct("order_number").alias("total_orders"),
-            F.count_distinct("customer_key").alias("total_customers"),
             long_sum("sales_amount").alias("total_sales"),
             long_sum("quantity").alias("total_quantity"),
-        )
+        ],
+        {"total_orders": "order_number", "total_customers": "customer_key"},
     )
     attrs = gold.dim_products.select(F.col("product_key").alias("_pk"), "product_number", "product_name", "category")
     joined = lookup_join(per_product, attrs, F.col("product_key") == F.col("_pk"), "left",
@@ -128,13 +127,19 @@ def product_summary(gold: Gold) -> DataFrame:
 
 def order_totals(gold: Gold) -> DataFrame:
     """One row per order number (exact text; NULL one group)."""
-    return gold.fact_sales.groupBy("order_number").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("product_key").alias("product_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
-        long_sum("sales_amount").alias("total_amount"),
-        long_sum("quantity").alias("total_quantity"),
-        F.min("order_date").alias("order_date"),
+    totals = aggregate_with_distinct_counts(
+        gold.fact_sales,
+        ["order_number"],
+        [
+            F.count(F.lit(1)).alias("line_count"),
+            long_sum("sales_amount").alias("total_amount"),
+            long_sum("quantity").alias("total_quantity"),
+            F.min("order_date").alias("order_date"),
+        ],
+        {"product_count": "product_key", "customer_count": "customer_key"},
+    )
+    return totals.select(
+        "order_number", "line_count", "product_count", "customer_count", "total_amount", "total_quantity", "order_date"
     )
 
 
