@@ -1,9 +1,10 @@
 """Runnable jobs: each takes a Spark session and the folder of source extracts.
 
 Every job reads the six raw extracts (or the daily extract files) from
-`source_dir` and returns its result as a DataFrame.  Reports read the star
-schema, which is built once per distinct input and stored under the shared
-root (`spark.checkpoint.dir`); checks read the raw and silver layers.
+`source_dir` and returns its result as a DataFrame.  Reports and checks read
+the stored silver and gold tables of the warehouse kept for `source_dir`
+under the shared root (`spark.checkpoint.dir`); it is refreshed first, which
+rebuilds only tables whose input or code changed.
 """
 
 from __future__ import annotations
@@ -21,17 +22,17 @@ from tallyhouse.operators import reports as R
 from tallyhouse.operators import segments as SEG
 from tallyhouse.operators import silver as S
 from tallyhouse.operators import sketches as SK
-from tallyhouse.plans.build import published_gold, published_silver
+from tallyhouse.plans.warehouse import current_layers
 from tallyhouse.sources.schemas import SOURCE_NAMES
 from tallyhouse.sources.tables import read_source
 
 
 def _gold(spark: SparkSession, source_dir: str) -> G.Gold:
-    return published_gold(spark, source_dir, DEFAULT_AS_OF)
+    return current_layers(spark, source_dir, DEFAULT_AS_OF).gold
 
 
 def _silver(spark: SparkSession, source_dir: str):
-    return published_silver(spark, source_dir, DEFAULT_AS_OF)
+    return current_layers(spark, source_dir, DEFAULT_AS_OF).silver
 
 
 def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -1,16 +1,13 @@
 """Builds the silver and gold layers of one set of source extracts.
 
-`published` stores the six silver tables and the star schema once per
-distinct input (source files and load time) under the shared root, so every
-report and check reads stored tables instead of redoing the cleansing, joins
-and key numbering.  Row counts are observed on the writes and kept with the
-tables; they bound the size of any lookup drawn from a table.  The three gold
-relations are written together from one build, so their surrogate keys agree.
+`write_gold` writes the three gold relations together from one build, so
+their surrogate keys agree; `write_layers` writes silver and then gold.  Row
+counts are observed on the writes and kept with the tables; they bound the
+size of any lookup drawn from a table.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 
@@ -21,21 +18,9 @@ from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.operators import gold as G
 from tallyhouse.operators.silver import SILVER_BUILDERS
 from tallyhouse.plans.concurrency import run_together
-from tallyhouse.plans.storage import (
-    file_signature,
-    materialize,
-    path_exists,
-    qualified,
-    created_here,
-    read_text,
-    remove_created,
-    rename,
-    shared_root,
-    write_text_atomically,
-)
+from tallyhouse.plans.storage import created_here, materialize, read_text, remove_created
 from tallyhouse.sources.schemas import SOURCE_NAMES
-from tallyhouse.version import CODE_FINGERPRINT
-from tallyhouse.sources.tables import Sources, ensure_parallelism, read_sources, source_path
+from tallyhouse.sources.tables import Sources, ensure_parallelism, read_sources
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
@@ -147,54 +132,3 @@ def write_layers(silver: Silver, target: str) -> dict:
     )
     write_gold(stored, target, counts)
     return counts
-
-
-def input_fingerprint(spark: SparkSession, source_dir: str, as_of: str) -> str:
-    parts = {"as_of": as_of, "code": CODE_FINGERPRINT, "sources": {}}
-    for name in SOURCE_NAMES:
-        path = source_path(source_dir, name)
-        parts["sources"][name] = [qualified(spark, path), file_signature(spark, path)]
-    return hashlib.sha256(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:24]
-
-
-class Published:
-    """Stored silver and gold layers of one input."""
-
-    def __init__(self, silver: Silver, gold: G.Gold):
-        self.silver = silver
-        self.gold = gold
-
-
-# Layers already opened in this process, by application and folder.
-_OPENED: dict[tuple[str, str], Published] = {}
-
-
-def published(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> Published:
-    """The silver and gold layers of `source_dir`, built on first use and stored under the shared root.
-
-    A build goes to a fresh folder and is renamed into place when complete,
-    so a reader never sees a partial build and a concurrent builder's result
-    is simply reused.
-    """
-    base = f"{(root or shared_root(spark)).rstrip('/')}/tallyhouse-layers"
-    final = f"{base}/{input_fingerprint(spark, source_dir, as_of)}"
-    opened = (spark.sparkContext.applicationId, final)
-    if opened in _OPENED:
-        return _OPENED[opened]
-    if not path_exists(spark, f"{final}/_counts.json"):
-        staging = f"{final}.{uuid.uuid4().hex}.building"
-        counts = write_layers(silver_of(spark, source_dir, as_of), staging)
-        write_text_atomically(spark, f"{staging}/_counts.json", json.dumps(counts))
-        if not rename(spark, staging, final) and not path_exists(spark, f"{final}/_counts.json"):
-            raise OSError(f"could not publish layers to {final}")
-    _OPENED[opened] = Published(read_silver(spark, final), read_gold(spark, final))
-    return _OPENED[opened]
-
-
-def published_gold(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> G.Gold:
-    return published(spark, source_dir, as_of, root).gold
-
-
-def published_silver(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
-                     root: str | None = None) -> Silver:
-    return published(spark, source_dir, as_of, root).silver

@@ -134,8 +134,8 @@ class Warehouse:
         return meta if meta.get("input") == key else None
 
     # Layers.
-    def load_bronze(self, source_dir: str, source_format: str = "parquet") -> DataFrame:
-        """Copies the six extracts unchanged into bronze, each with its declared schema.
+    def _ensure_bronze(self, source_dir: str, source_format: str = "parquet") -> dict:
+        """Loads each bronze table not yet built from this input; returns every table's notes.
 
         The six copies are independent and run together.
         """
@@ -149,14 +149,12 @@ class Warehouse:
             return done
 
         try:
-            done = run_together({name: (lambda n=name: load(n)) for name in SOURCE_NAMES})
+            return run_together({name: (lambda n=name: load(n)) for name in SOURCE_NAMES})
         finally:
             self.flush_audit()
-        rows = [("bronze", n, done[n]["rows_in"], done[n]["rows_out"]) for n in SOURCE_NAMES]
-        return self.spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
-    def load_silver(self) -> DataFrame:
-        """Cleanses each bronze table into silver, replacing the previous contents.
+    def _ensure_silver(self) -> dict:
+        """Cleanses each bronze table whose silver table is not built from its current version.
 
         Each silver table reads only its own bronze table, so the six run together.
         """
@@ -171,14 +169,24 @@ class Warehouse:
             return done
 
         try:
-            done = run_together({name: (lambda n=name: load(n)) for name in SOURCE_NAMES})
+            return run_together({name: (lambda n=name: load(n)) for name in SOURCE_NAMES})
         finally:
             self.flush_audit()
+
+    def load_bronze(self, source_dir: str, source_format: str = "parquet") -> DataFrame:
+        """Copies the six extracts unchanged into bronze, each with its declared schema."""
+        done = self._ensure_bronze(source_dir, source_format)
+        rows = [("bronze", n, done[n]["rows_in"], done[n]["rows_out"]) for n in SOURCE_NAMES]
+        return self.spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
+
+    def load_silver(self) -> DataFrame:
+        """Cleanses each bronze table into silver, replacing the previous contents."""
+        done = self._ensure_silver()
         rows = [("silver", n, done[n]["rows_in"], done[n]["rows_out"]) for n in SOURCE_NAMES]
         return self.spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
-    def publish_gold(self) -> DataFrame:
-        """Builds the star schema from silver as one version and registers it by name."""
+    def _ensure_gold(self) -> dict:
+        """Builds the star schema from silver as one version unless it is built from the current silver."""
         silver_paths = [self.table("silver", n).current_path() for n in SOURCE_NAMES]
         key = "|".join([*(str(p) for p in silver_paths), CODE_FINGERPRINT])
         star = self.gold_version()
@@ -196,10 +204,25 @@ class Warehouse:
             for t in GOLD_TABLES:
                 self._audit("gold", t, None, counts[t], time.time() - start, "ok")
             self.flush_audit()
-        counts = star.meta()["rows"]
+        return star.meta()["rows"]
+
+    def publish_gold(self) -> DataFrame:
+        """Builds the star schema from silver as one version and registers it by name."""
+        counts = self._ensure_gold()
         self.register_views()
         return self.spark.createDataFrame([("gold", t, counts[t]) for t in GOLD_TABLES], COUNT_REPORT_SCHEMA)
 
+    def ensure(self, source_dir: str, source_format: str = "parquet") -> None:
+        """Brings all three layers up to date with the source, building only what changed."""
+        self._ensure_bronze(source_dir, source_format)
+        self._ensure_silver()
+        self._ensure_gold()
+
+    def silver(self) -> Silver:
+        """The current silver tables, with the row counts recorded when they were written."""
+        rows = {n: self.table("silver", n).meta().get("rows_out") for n in SOURCE_NAMES}
+        return Silver.from_tables({n: self.read("silver", n) for n in SOURCE_NAMES}, rows)
+
     def refresh(self, source_dir: str, source_format: str = "parquet") -> DataFrame:
         """Bronze, silver and gold in order, stopping at the first failure; the rows of all 15 tables."""
         bronze = self.load_bronze(source_dir, source_format)
@@ -270,4 +293,37 @@ def warehouse_for(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_
     return Warehouse(spark, f"{base}/tallyhouse-warehouse/{tag}", as_of)
 
 
-__all__ = ["Warehouse", "LoadError", "warehouse_for", "LAYERS"]
+class Layers:
+    """The current silver and gold of one warehouse."""
+
+    def __init__(self, silver: Silver, gold: G.Gold):
+        self.silver = silver
+        self.gold = gold
+
+
+# Layers opened in this process, by application and warehouse, with the source signature they were checked against.
+_OPENED: dict[tuple, tuple[str, Layers]] = {}
+
+
+def current_layers(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> Layers:
+    """Silver and gold of `source_dir`, brought up to date first.
+
+    Reports read these stored tables: the warehouse of the source folder is
+    refreshed (tables already built from the same input and code are
+    skipped), and the current versions are opened once per process.  While
+    the source files keep their sizes and modification times, later calls in
+    the same process reuse the opened versions without re-checking each table.
+    """
+    wh = warehouse_for(spark, source_dir, as_of, root)
+    signature = "|".join(wh._source_key(source_dir, n, "parquet") for n in SOURCE_NAMES)
+    key = (spark.sparkContext.applicationId, wh.root)
+    opened = _OPENED.get(key)
+    if opened is not None and opened[0] == signature:
+        return opened[1]
+    wh.ensure(source_dir)
+    layers = Layers(wh.silver(), wh.gold())
+    _OPENED[key] = (signature, layers)
+    return layers
+
+
+__all__ = ["Warehouse", "LoadError", "warehouse_for", "current_layers", "LAYERS"]
