@@ -14,11 +14,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks_of_groups import units
 from tallyhouse.llm.texts import WordHashes, mixed, only, raw_texts, salt, window_hashes
-from tallyhouse.plans.storage import materialize
 
 BLOCK = 10
 _LOT_WORDS = 1_500_000
@@ -46,12 +44,25 @@ def later_copies(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tu
     return order, (d != d[first]) | (p != p[first])
 
 
-def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    order = np.lexsort((places, docs))
-    docs, places = docs[order], places[order].astype("<u4")
-    cuts = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1))
-    rows = [places[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(docs)])]
-    return pa.RecordBatch.from_arrays([pa.array(docs[cuts]), pa.array(rows, pa.binary())], ["doc_id", "places"])
+def _binned(docs: np.ndarray, places: np.ndarray, bins: int) -> pa.RecordBatch:
+    """Removed windows, a row per bin of documents rather than per document."""
+    home = (mixed(docs.view(np.uint64)) % np.uint64(bins)).astype(np.int32)
+    order = np.lexsort((places, docs, home))
+    docs, places, home = docs[order], places[order], home[order]
+    cuts = np.flatnonzero(np.diff(home, prepend=-1))
+    rows = [(squeezed(docs[a:b]), squeezed(places[a:b])) for a, b in zip(cuts, [*cuts[1:], len(docs)])]
+    columns = pa.array(home[cuts]), *(pa.array(c, pa.binary()) for c in zip(*rows))
+    return pa.RecordBatch.from_arrays(list(columns), ["bin", "docs", "places"])
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for unit in units(batches):
+        docs, places = (np.concatenate([restored(v) for v in unit.column(c).to_pylist()]) for c in (1, 2))
+        order = np.lexsort((places, docs))
+        docs, places = docs[order], places[order].astype("<u4")
+        cuts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
+        rows = [places[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(docs)])]
+        yield pa.RecordBatch.from_arrays([pa.array(docs[cuts]), pa.array(rows, pa.binary())], ["doc_id", "places"])
 
 
 def _packed(buckets: int):
@@ -94,29 +105,32 @@ def _packed(buckets: int):
     return run
 
 
-def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    docs, places, held = [], [], 0
-    for unit in units(batches):
-        own: tuple[list, list, list] = ([], [], [])
-        for _, h, d, p in zip(*(c.to_pylist() for c in unit.columns)):
-            if h is None:
-                docs.append(restored(d))
-                places.append(restored(p))
+def _removed(bins: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, places, held = [], [], 0
+        for unit in units(batches):
+            own: tuple[list, list, list] = ([], [], [])
+            for _, h, d, p in zip(*(c.to_pylist() for c in unit.columns)):
+                if h is None:
+                    docs.append(restored(d))
+                    places.append(restored(p))
+                    held += len(docs[-1])
+                else:
+                    for to, value in zip(own, (np.frombuffer(h, np.uint64), restored(d), restored(p))):
+                        to.append(value)
+            if own[0]:
+                h, d, p = map(np.concatenate, own)
+                order, later = later_copies(h, d, p)
+                docs.append(d[order[later]])
+                places.append(p[order[later]])
                 held += len(docs[-1])
-            else:
-                for to, value in zip(own, (np.frombuffer(h, np.uint64), restored(d), restored(p))):
-                    to.append(value)
-        if own[0]:
-            h, d, p = map(np.concatenate, own)
-            order, later = later_copies(h, d, p)
-            docs.append(d[order[later]])
-            places.append(p[order[later]])
-            held += len(docs[-1])
-        if held > 4_000_000:
-            yield _by_document(np.concatenate(docs), np.concatenate(places))
-            docs, places, held = [], [], 0
-    if held:
-        yield _by_document(np.concatenate(docs), np.concatenate(places))
+            if held > 4_000_000:
+                yield _binned(np.concatenate(docs), np.concatenate(places), bins)
+                docs, places, held = [], [], 0
+        if held:
+            yield _binned(np.concatenate(docs), np.concatenate(places), bins)
+
+    return run
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,9 +139,9 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, parts in zip(raw_texts(batch.column(1)), batch.column(2).to_pylist()):
             words = text.split()
             kept = words
-            if parts:
+            if parts:  # where windows to remove start
                 gone = np.zeros(len(words) + 1, np.int64)
-                starts = np.frombuffer(b"".join(parts), "<u4")
+                starts = np.frombuffer(parts, "<u4")
                 np.add.at(gone, starts, 1)
                 np.add.at(gone, starts + 2 * BLOCK, -1)
                 kept = [w for w, g in zip(words, np.cumsum(gone).tolist()) if not g]
@@ -154,7 +168,7 @@ def remove_repeated_windows(docs: DataFrame) -> DataFrame:
     texts = only(docs, "doc_id", "text").where("doc_id is not null")
     buckets = 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = texts.mapInArrow(_packed(buckets), _PACKED)
-    removed = materialize(packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_removed, "doc_id long, places binary"))
-    per_document = removed.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+    removed = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_removed(buckets), "bin int, docs binary, places binary")
+    per_document = removed.repartition("bin").sortWithinPartitions("bin").mapInArrow(_by_document, "doc_id long, places binary")
     joined = texts.join(per_document, "doc_id", "left").select("doc_id", "text", "places")
     return joined.mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept string")
