@@ -112,11 +112,14 @@ def parse_int_date(c) -> Column:
 
 
 def repaired_sales(sales, qty, price) -> Column:
-    """Quantity times |price| when the raw amount is missing, not positive or inconsistent."""
+    """Quantity times |price| when the raw amount is missing, not positive or inconsistent.
+
+    NULL where that product is too large for the column.
+    """
     s, q, p = col_of(sales), col_of(qty), col_of(price)
-    recomputed = q * F.abs(p)
+    recomputed = q.cast("long") * F.abs(p.cast("long"))
     bad = s.isNull() | (s <= 0) | (q.isNotNull() & p.isNotNull() & (s != recomputed))
-    return F.when(bad, recomputed).otherwise(s)
+    return F.when(bad, recomputed.try_cast("int")).otherwise(s)
 
 
 def repaired_price(sales, qty, price) -> Column:

@@ -262,7 +262,7 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FC.revenue_forecast(G.sales_star(_gold(spark, source_dir)), horizon=3)
+    return FC.revenue_forecast(G.sales_star(_gold(spark, source_dir)), horizon=3, as_of=DEFAULT_AS_OF)
 
 
 # History.

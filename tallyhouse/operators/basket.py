@@ -34,8 +34,8 @@ def product_pairs(fact: DataFrame, min_orders: int = 2) -> DataFrame:
         .where(F.col("_orders") >= min_orders)
         .select("product_key")
     )
-    # One exchange by order feeds both sides of the self-join, so Spark computes it once and reuses it.
-    kept = items.join(frequent, "product_key", "left_semi").repartition("order_number")
+    # The join deals both sides by order itself, so adaptive execution can split an order with very many products.
+    kept = items.join(frequent, "product_key", "left_semi")
     a = kept.select("order_number", F.col("product_key").alias("product_a"))
     b = kept.select(F.col("order_number").alias("_order"), F.col("product_key").alias("product_b"))
     pairs = a.join(b, (F.col("order_number") == F.col("_order")) & (F.col("product_a") < F.col("product_b")))

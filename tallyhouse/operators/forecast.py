@@ -22,7 +22,7 @@ def monthly_category_revenue(star: DataFrame) -> DataFrame:
         .groupBy("category", F.trunc("order_date", "month").alias("month"))
         .agg(long_sum("sales_amount").alias("revenue"))
     )
-    span = monthly.groupBy("category").agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
+    span = monthly.groupBy("category").agg(F.min("month").alias("_first"), F.lit(monthly.agg(F.max("month")).first()[0]).alias("_last"))
     calendar = span.select(
         F.col("category").alias("_cat"),
         F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("_month"),
@@ -39,14 +39,20 @@ def monthly_category_revenue(star: DataFrame) -> DataFrame:
     )
 
 
-def revenue_forecast(star: DataFrame, horizon: int = 3) -> DataFrame:
-    """Revenue per category for the `horizon` months after its last month with sales.
+def revenue_forecast(
+    star: DataFrame, horizon: int = 3, as_of: str | None = None, seasonal_months: int = 24
+) -> DataFrame:
+    """Revenue per category for the `horizon` months after the last month with sales of any category.
+
+    Months without sales count as 0 up to that month.  Orders dated after
+    `as_of` are ignored.  Categories with less than `seasonal_months` months of
+    history, too few to tell a season from chance, get no seasonal effect.
 
     Columns: category, forecast_month, forecast_revenue (trend plus month-of-year
-    effect, never below 0), trend_revenue, seasonal_effect (0 with less than 24
-    months of history) and history_months.
+    effect, never below 0), trend_revenue, seasonal_effect (0 where there is none) and history_months.
     """
-    series = monthly_category_revenue(star).withColumn(
+    known = star if as_of is None else star.where(F.col("order_date") <= F.lit(as_of).cast("timestamp"))
+    series = monthly_category_revenue(known).withColumn(
         "t", (F.year("month") * 12 + F.month("month")).cast("double")
     )
     fit = series.groupBy("category").agg(
@@ -62,7 +68,7 @@ def revenue_forecast(star: DataFrame, horizon: int = 3) -> DataFrame:
     residuals = series.join(fit_k, F.col("category").eqNullSafe(F.col("_c"))).select(
         "category", F.month("month").alias("moy"), (F.col("revenue") - trend).alias("_resid"), "history_months"
     )
-    seasonal = residuals.where(F.col("history_months") >= 24).groupBy("category", "moy").agg(
+    seasonal = residuals.where(F.col("history_months") >= seasonal_months).groupBy("category", "moy").agg(
         F.avg("_resid").alias("seasonal_effect")
     )
     ahead = fit_k.select(

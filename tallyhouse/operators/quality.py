@@ -152,7 +152,7 @@ def preview_zero_dates(sales: DataFrame) -> DataFrame:
 
 
 def _inconsistent(s: Column, q: Column, p: Column) -> Column:
-    return s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0) | (s != q * p)
+    return s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0) | (s != q.cast("long") * p.cast("long"))
 
 
 def check_sales_consistency(sales: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def _sq_distance(center) -> Column:
 
 
 def _nearest(centers: list, current: Column | None) -> Column:
-    """Index of the nearest centre; the current segment wins ties, so Lloyd steps terminate."""
+    """Index of the nearest centre; a point moves only for a gain over 1e-9, so Lloyd steps terminate."""
     dists = [_sq_distance(c) for c in centers]
     best = F.lit(0)
     best_d = dists[0]
@@ -55,7 +55,7 @@ def _nearest(centers: list, current: Column | None) -> Column:
     if current is None:
         return best
     own = F.element_at(F.array(*dists), current + 1)
-    return F.when(own <= best_d, current).otherwise(best)
+    return F.when(own <= best_d + 1e-9, current).otherwise(best)
 
 
 def _discard(df: DataFrame) -> None:
@@ -65,7 +65,7 @@ def _discard(df: DataFrame) -> None:
         remove_created(df.sparkSession, folder)
 
 
-def customer_segments(summary: DataFrame, k: int = 4, max_steps: int = 100, seed: int = 7) -> DataFrame:
+def customer_segments(summary: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     points = materialize(standardized_rfm(summary))
     n = points.count()
     if n == 0:
@@ -76,22 +76,27 @@ def customer_segments(summary: DataFrame, k: int = 4, max_steps: int = 100, seed
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = materialize(points.withColumn("segment", _nearest(centers, None).cast("int")))
     _discard(points)
-    for _ in range(max_steps):
-        means = assigned.groupBy("segment").agg(*[F.avg(z).alias(z) for z in Z]).collect()
+    while True:
+        means = assigned.groupBy("segment").agg(*[F.avg(z).alias(z) for z in Z], F.count("*").alias("size")).collect()
         by_segment = {r["segment"]: [r[z] for z in Z] for r in means}
-        if len(by_segment) < k:
-            # An emptied segment restarts at the point farthest from its centre.
-            spread = reduce(lambda a, b: a + b, [F.col(z) ** 2 for z in Z])
-            far = assigned.agg(F.max_by(F.struct(*Z), spread).alias("p")).first()["p"]
-            for s in range(k):
-                if s not in by_segment:
-                    by_segment[s] = [far[z] for z in Z]
+        empty = [s for s in range(k) if s not in by_segment]
+        if empty:
+            # The customer farthest from the centre of a segment it shares founds the empty one.
+            shared = [r["segment"] for r in means if r["size"] > 1]
+            own = reduce(lambda c, r: c.when(F.col("segment") == r["segment"], _sq_distance(by_segment[r["segment"]])), means, F.when(F.lit(False), 0.0))
+            far = assigned.where(F.col("segment").isin(shared)).agg(F.max_by("customer_key", F.struct(own, "customer_key")).alias("key")).first()["key"]
+            founded = materialize(
+                assigned.withColumn("segment", F.when(F.col("customer_key") == far, F.lit(empty[0])).otherwise(F.col("segment")))
+            )
+            _discard(assigned)
+            assigned = founded
+            continue
         centers = [by_segment[s] for s in range(k)]
         moved = assigned.withColumn("_next", _nearest(centers, F.col("segment")).cast("int"))
         moved = materialize(moved)
         changes = moved.where(F.col("_next") != F.col("segment")).count()
         _discard(assigned)
         assigned = moved.drop("segment").withColumnRenamed("_next", "segment")
-        if changes == 0 and len(means) == k:
+        if changes == 0:
             break
     return assigned.select("customer_key", *Z, "segment")

@@ -2,9 +2,9 @@
 
 All writes go under a shared folder: the warehouse root the caller names, or
 the cluster's `spark.checkpoint.dir`.  A table is a series of immutable
-version folders plus a small pointer file naming the current one; a reader
-always sees a complete version, and a failed write leaves the old one in
-place.  This is not atomic across several tables.
+version folders plus a small pointer file per published version, the highest
+being current; nothing old is removed, so a reader always sees a complete
+version, and a failed write or publish leaves the old one in place.  This is not atomic across several tables.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small file next to `path`, then renames it over `path`."""
+    """Writes a small file next to `path`, which must be new, then renames it to `path`."""
     fs, hpath = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
@@ -90,8 +90,6 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
     if not fs.rename(tmp, hpath):
         raise OSError(f"could not publish {path}")
 
@@ -138,19 +136,18 @@ def source_folder(df: DataFrame) -> str | None:
 
 
 class VersionedTable:
-    """A table kept as version folders `v<n>` under `path`, with a pointer file `_current`."""
+    """A table kept as version folders `v<n>` under `path`, with a pointer file `_current-<n>` for each published one."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    @property
-    def pointer(self) -> str:
-        return f"{self.path}/_current"
-
     def current_version(self) -> int | None:
-        text = read_text(self.spark, self.pointer)
-        return int(text.strip()) if text else None
+        """The highest published version."""
+        fs, pattern = _fs(self.spark, f"{self.path}/_current-*")
+        names = [str(st.getPath().getName()) for st in fs.globStatus(pattern) or []]
+        versions = [int(n.removeprefix("_current-")) for n in names if n.removeprefix("_current-").isdigit()]
+        return max(versions, default=None)
 
     def current_path(self) -> str | None:
         v = self.current_version()
@@ -181,7 +178,8 @@ class VersionedTable:
         """Makes an already written version folder current."""
         if meta is not None:
             write_text_atomically(self.spark, f"{target}/_tallyhouse.json", json.dumps(meta, sort_keys=True))
-        write_text_atomically(self.spark, self.pointer, target.rsplit("/v", 1)[1])
+        version = target.rsplit("/v", 1)[1]
+        write_text_atomically(self.spark, f"{self.path}/_current-{version}", version)
 
     def replace(self, df: DataFrame, meta: dict | None = None) -> str:
         """Writes a new version and repoints the table to it only after success."""
@@ -207,12 +205,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(hpath))
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, hsrc = _fs(spark, src)
-    _, hdst = _fs(spark, dst)
-    return bool(fs.rename(hsrc, hdst))
-
-
 def conform(df: DataFrame, schema, max_text_width: int | None = None) -> DataFrame:
     """Selects the target columns by name, converted to the target types.
 

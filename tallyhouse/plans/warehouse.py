@@ -124,7 +124,7 @@ class Warehouse:
             n_in = rows_out if rows_in is None else int(rows_in)
             target.publish(path, {"input": key, "rows_in": n_in, "rows_out": rows_out})
         except Exception as exc:
-            self._audit(layer, name, None, None, time.time() - start, "failed", _short(exc))
+            self._audit(layer, name, None, None, time.time() - start, "failed", str(exc) or repr(exc))
             raise LoadError(f"{layer}.{name} failed to load: {_short(exc)}") from exc
         self._audit(layer, name, n_in, rows_out, time.time() - start, "ok")
         return n_in, rows_out
@@ -199,7 +199,7 @@ class Warehouse:
                 write_gold(silver, target, counts)
                 star.publish(target, {"input": key, "rows": counts})
             except Exception as exc:
-                self._audit("gold", "star", None, None, time.time() - start, "failed", _short(exc))
+                self._audit("gold", "star", None, None, time.time() - start, "failed", str(exc) or repr(exc))
                 raise LoadError(f"gold failed to publish: {_short(exc)}") from exc
             for t in GOLD_TABLES:
                 self._audit("gold", t, None, counts[t], time.time() - start, "ok")
@@ -248,11 +248,11 @@ class Warehouse:
             for name in SOURCE_NAMES:
                 t = self.table(layer, name)
                 if t.exists():
-                    rows.append((layer, name, int(t.meta().get("rows_out", t.read().count()))))
+                    rows.append((layer, name, _stored(t.meta().get("rows_out"), t.read)))
         if self.gold_version().exists():
             counts = self.gold_version().meta().get("rows", {})
             for t in GOLD_TABLES:
-                rows.append(("gold", t, int(counts.get(t, self.read("gold", t).count()))))
+                rows.append(("gold", t, _stored(counts.get(t), lambda t=t: self.read("gold", t))))
         return self.spark.createDataFrame(rows, COUNT_REPORT_SCHEMA)
 
     # Helpers.
@@ -279,6 +279,11 @@ class Warehouse:
         return hashlib.sha256(sig.encode()).hexdigest()
 
 
+def _stored(rows: int | None, read) -> int:
+    """A row count kept with the table, or else counted."""
+    return int(read().count() if rows is None else rows)
+
+
 def _short(exc: Exception) -> str:
     text = str(exc).strip().splitlines()
     return (text[0] if text else type(exc).__name__)[:500] or "".join(traceback.format_exception_only(exc))[:500]

@@ -14,6 +14,10 @@ from tallyhouse.sources.schemas import CRM_SALES_EXTRACT, SOURCE_SCHEMAS
 LARGE_SOURCES = ("crm_sales_details", "crm_sales_extract")
 
 
+class MissingColumns(ValueError):
+    """A stored extract lacks declared columns, which would otherwise read as NULLs."""
+
+
 def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
@@ -26,7 +30,12 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     fact-sized extract is spread over all cores when its files are few.
     """
     schema = SOURCE_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(source_path(source_dir, name))
+    path = source_path(source_dir, name)
+    stored = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [c for c in schema.fieldNames() if c.lower() not in stored]
+    if missing:
+        raise MissingColumns(f"{name} lacks the column {', '.join(missing)}")
+    df = spark.read.schema(schema).parquet(path)
     return ensure_parallelism(df) if name in LARGE_SOURCES else df
 
 
