@@ -123,7 +123,12 @@ def _neighbours(known: int, looked_at: int = 8):
                 elif recent[-1]["words"] != row["words"]:
                     recent = []
                 else:
-                    best = max((matched(row, r, known) for r in reversed(recent)), key=lambda m: m[2])
+                    best = None
+                    for r in reversed(recent):
+                        match = matched(row, r, known)
+                        best = match if best is None or match[2] > best[2] else best
+                        if (r["before"], r["after"]) == (row["before"], row["after"]):
+                            break  # no match can be longer
                     out.append((*best, *[None] * 6))
                 recent = [*recent[1 - looked_at :], row]
             if out:
