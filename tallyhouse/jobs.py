@@ -200,7 +200,7 @@ def monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.category_sales_by_year(G.sales_star(_gold(spark, source_dir)))
+    return A.category_sales_by_year(_gold(spark, source_dir))
 
 
 def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -245,11 +245,11 @@ def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SK.approx_distinct_customers_by_country(G.sales_star(_gold(spark, source_dir)))
+    return SK.approx_distinct_customers_by_country(_gold(spark, source_dir))
 
 
 def approx_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SK.approx_sales_quantiles(G.sales_star(_gold(spark, source_dir)))
+    return SK.approx_sales_quantiles(_gold(spark, source_dir))
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -262,7 +262,7 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FC.revenue_forecast(G.sales_star(_gold(spark, source_dir)), horizon=3, as_of=DEFAULT_AS_OF)
+    return FC.revenue_forecast(FC.daily_category_sales(_gold(spark, source_dir)), horizon=3, as_of=DEFAULT_AS_OF)
 
 
 # History.

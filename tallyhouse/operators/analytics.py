@@ -45,30 +45,27 @@ def monthly_sales_trend(gold: Gold) -> DataFrame:
     )
 
 
-def category_sales_by_year(star: DataFrame) -> DataFrame:
+def category_sales_by_year(gold: Gold) -> DataFrame:
     """Yearly revenue per category, the prior year's revenue and the category's share of the year."""
-    yearly = (
-        star.where(F.col("order_date").isNotNull())
-        .groupBy(F.year("order_date").alias("order_year"), "category")
+    per_product = (
+        gold.fact_sales.where(F.col("order_date").isNotNull())
+        .groupBy(F.year("order_date").cast("int").alias("order_year"), "product_key")
         .agg(long_sum("sales_amount").alias("total_revenue"))
     )
-    prior = yearly.select(
-        (F.col("order_year") + 1).alias("_year"),
-        F.col("category").alias("_category"),
-        F.col("total_revenue").alias("previous_year_revenue"),
-    )
-    joined = yearly.join(
-        prior,
-        (F.col("order_year") == F.col("_year")) & F.col("category").eqNullSafe(F.col("_category")),
-        "left",
+    yearly = (
+        with_products(per_product, gold.products(), ["category"])
+        .groupBy("order_year", "category")
+        .agg(long_sum("total_revenue").alias("total_revenue"))
     )
+    # A range of exactly one year back: a category that sold nothing last year has no earlier revenue.
+    last_year = Window.partitionBy("category").orderBy("order_year").rangeBetween(-1, -1)
     year_total = F.sum("total_revenue").over(Window.partitionBy("order_year"))
     share = F.when(year_total != 0, F.col("total_revenue") / year_total)
-    return joined.select(
-        F.col("order_year").cast("int").alias("order_year"),
+    return yearly.select(
+        "order_year",
         "category",
         "total_revenue",
-        "previous_year_revenue",
+        F.sum("total_revenue").over(last_year).cast("long").alias("previous_year_revenue"),
         share.cast("double").alias("revenue_share"),
     )
 
@@ -127,18 +124,19 @@ def product_summary(gold: Gold) -> DataFrame:
 
 def order_totals(gold: Gold) -> DataFrame:
     """One row per order number (exact text; NULL one group)."""
-    totals = aggregate_with_distinct_counts(
-        gold.fact_sales,
-        ["order_number"],
-        [
-            F.count(F.lit(1)).alias("line_count"),
-            long_sum("sales_amount").alias("total_amount"),
-            long_sum("quantity").alias("total_quantity"),
-            F.min("order_date").alias("order_date"),
-        ],
-        {"product_count": "product_key", "customer_count": "customer_key"},
+    aggs = [
+        F.count(F.lit(1)).alias("line_count"),
+        long_sum("sales_amount").alias("total_amount"),
+        long_sum("quantity").alias("total_quantity"),
+        F.min("order_date").alias("order_date"),
+    ]
+    distinct = {"product_count": "product_key", "customer_count": "customer_key"}
+    numbered = F.col("order_number").isNotNull()
+    totals = aggregate_with_distinct_counts(gold.fact_sales.where(numbered), ["order_number"], aggs, distinct)
+    unnumbered = gold.fact_sales.where(~numbered).groupBy("order_number").agg(
+        *aggs, *[F.count_distinct(c).alias(name) for name, c in distinct.items()]
     )
-    return totals.select(
+    return totals.unionByName(unnumbered).select(
         "order_number", "line_count", "product_count", "customer_count", "total_amount", "total_quantity", "order_date"
     )
 
@@ -333,8 +331,10 @@ SELECT link, total_rows, matched_rows, total_rows - matched_rows AS unmatched_ro
 
 def revenue_by_product_line(gold: Gold) -> DataFrame:
     """Revenue, units and distinct orders per decoded product line (NULL for unmatched lines)."""
-    fact = gold.fact_sales.select("product_key", "order_number", "sales_amount", "quantity")
-    star = with_products(fact, gold.products(), ["product_line"])
+    per_order = gold.fact_sales.groupBy("product_key", "order_number").agg(
+        long_sum("sales_amount").alias("sales_amount"), long_sum("quantity").alias("quantity")
+    )
+    star = with_products(per_order, gold.products(), ["product_line"])
     return star.groupBy("product_line").agg(
         long_sum("sales_amount").alias("total_revenue"),
         long_sum("quantity").alias("total_quantity"),

@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import long_sum
+from tallyhouse.operators.gold import Gold, with_products
+
+
+def daily_category_sales(gold: Gold) -> DataFrame:
+    """Sales amounts by order date with their category, summed per product and day before the category is looked up."""
+    daily = gold.fact_sales.groupBy("product_key", "order_date").agg(long_sum("sales_amount").alias("sales_amount"))
+    return with_products(daily, gold.products(), ["category"])
 
 
 def monthly_category_revenue(star: DataFrame) -> DataFrame:

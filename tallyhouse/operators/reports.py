@@ -101,23 +101,34 @@ def avg_cost_by_category(gold: Gold) -> DataFrame:
     return measure_by(gold.dim_products, ["category"], int_avg("cost"), "avg_costs")
 
 
+def _summed(gold: Gold, key: str, measure: str) -> DataFrame:
+    """`measure` summed per surrogate key, so that only one row per key meets the dimension."""
+    return gold.fact_sales.groupBy(key).agg(long_sum(measure).alias(measure))
+
+
 def revenue_by_category(gold: Gold) -> DataFrame:
     """Total revenue per product category; unmatched lines form the NULL category."""
-    fact = gold.fact_sales.select("product_key", "sales_amount")
-    return measure_by(with_products(fact, gold.products(), ["category"]), ["category"],
-                      long_sum("sales_amount"), "total_revenue")
+    sold = with_products(_summed(gold, "product_key", "sales_amount"), gold.products(), ["category"])
+    return measure_by(sold, ["category"], long_sum("sales_amount"), "total_revenue")
+
+
+def _name_customers(per_customer: DataFrame, gold: Gold, measure: str) -> DataFrame:
+    named = with_customers(per_customer, gold.customers(), ["first_name", "last_name"])
+    return named.select("customer_key", "first_name", "last_name", measure)
+
+
+def _revenue_per_customer(gold: Gold) -> DataFrame:
+    return _summed(gold, "customer_key", "sales_amount").withColumnRenamed("sales_amount", "total_revenue")
 
 
 def revenue_by_customer(gold: Gold) -> DataFrame:
-    fact = gold.fact_sales.select("customer_key", "sales_amount")
-    star = with_customers(fact, gold.customers(), ["first_name", "last_name"])
-    return measure_by(star, ["customer_key", "first_name", "last_name"], long_sum("sales_amount"), "total_revenue")
+    named = _name_customers(_revenue_per_customer(gold), gold, "total_revenue")
+    return named.orderBy(F.col("total_revenue").desc_nulls_last())
 
 
 def quantity_by_country(gold: Gold) -> DataFrame:
-    fact = gold.fact_sales.select("customer_key", "quantity")
-    star = with_customers(fact, gold.customers(), ["country"])
-    return measure_by(star, ["country"], long_sum("quantity"), "total_quantity_sold")
+    bought = with_customers(_summed(gold, "customer_key", "quantity"), gold.customers(), ["country"])
+    return measure_by(bought, ["country"], long_sum("quantity"), "total_quantity_sold")
 
 
 def revenue_by_country_category(star: DataFrame) -> DataFrame:
@@ -130,9 +141,8 @@ def revenue_by_country_category(star: DataFrame) -> DataFrame:
 
 
 def _revenue_by_product_name(gold: Gold) -> DataFrame:
-    fact = gold.fact_sales.select("product_key", "sales_amount")
-    star = with_products(fact, gold.products(), ["product_name"])
-    return star.groupBy("product_name").agg(long_sum("sales_amount").alias("total_revenue"))
+    sold = with_products(_summed(gold, "product_key", "sales_amount"), gold.products(), ["product_name"])
+    return sold.groupBy("product_name").agg(long_sum("sales_amount").alias("total_revenue"))
 
 
 def _best_first() -> list[Column]:
@@ -157,17 +167,17 @@ def bottom_products(gold: Gold, n: int = 5) -> DataFrame:
 
 
 def top_customers(gold: Gold, n: int = 10) -> DataFrame:
+    """The n customers with the most revenue; names are looked up for those n only."""
     order = [F.col("total_revenue").desc_nulls_last(), F.col("customer_key").asc_nulls_first()]
-    return revenue_by_customer(gold).orderBy(*order).limit(n)
+    top = _revenue_per_customer(gold).orderBy(*order).limit(n)
+    return _name_customers(top, gold, "total_revenue").orderBy(*order)
 
 
 def fewest_order_customers(gold: Gold, n: int = 10) -> DataFrame:
-    fact = gold.fact_sales.select("customer_key", "order_number")
-    star = with_customers(fact, gold.customers(), ["first_name", "last_name"])
-    grouped = star.groupBy("customer_key", "first_name", "last_name").agg(
-        F.count_distinct("order_number").alias("total_order")
-    )
-    return grouped.orderBy(F.col("total_order").asc(), F.col("customer_key").asc_nulls_first()).limit(n)
+    """The n buying customers with the fewest distinct orders."""
+    order = [F.col("total_order").asc(), F.col("customer_key").asc_nulls_first()]
+    orders = gold.fact_sales.groupBy("customer_key").agg(F.count_distinct("order_number").alias("total_order"))
+    return _name_customers(orders.orderBy(*order).limit(n), gold, "total_order").orderBy(*order)
 
 
 def kpi_report(gold: Gold) -> DataFrame:

@@ -5,24 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.gold import Gold, with_customers, with_products
 
-def approx_distinct_customers_by_country(star: DataFrame, rsd: float = 0.01) -> DataFrame:
+
+def approx_distinct_customers_by_country(gold: Gold, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buying customers per country (relative error about `rsd`)."""
-    return star.groupBy("country").agg(
+    buyers = gold.fact_sales.select("customer_key").distinct()
+    return with_customers(buyers, gold.customers(), ["country"]).groupBy("country").agg(
         F.approx_count_distinct("customer_key", rsd).cast("long").alias("approx_customers")
     )
 
 
-def approx_sales_quantiles(star: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_sales_quantiles(gold: Gold, accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile line amount per category from a mergeable quantile sketch.
 
     The rank error is about n / accuracy.
     """
-    q = F.percentile_approx("sales_amount", [0.5, 0.9, 0.99], accuracy)
+    amounts = gold.fact_sales.where(F.col("sales_amount").isNotNull()).select("product_key", "sales_amount")
     return (
-        star.where(F.col("sales_amount").isNotNull())
+        with_products(amounts, gold.products(), ["category"])
         .groupBy("category")
-        .agg(q.alias("_q"))
+        .agg(F.percentile_approx("sales_amount", [0.5, 0.9, 0.99], accuracy).alias("_q"))
         .select(
             "category",
             F.col("_q")[0].cast("int").alias("p50"),

@@ -20,7 +20,7 @@ def folder(request):
 def test_approx_distinct_within_five_percent(spark, folder):
     star = jobs.sales_star(spark, folder)
     exact = {r[0]: r[1] for r in star.groupBy("country").agg(F.count_distinct("customer_key")).collect()}
-    got = {r[0]: r[1] for r in sketches.approx_distinct_customers_by_country(star).collect()}
+    got = {r[0]: r[1] for r in jobs.approx_distinct_customers_by_country(spark, folder).collect()}
     assert set(got) == set(exact)
     for country, n in exact.items():
         assert abs(got[country] - n) <= 0.05 * n, (country, got[country], n)
@@ -31,7 +31,7 @@ def test_approx_quantiles_within_one_percent_of_rank(spark, folder):
     amounts = {}
     for cat, amt in star.where("sales_amount IS NOT NULL").select("category", "sales_amount").collect():
         amounts.setdefault(cat, []).append(amt)
-    got = {r.category: r for r in sketches.approx_sales_quantiles(star).collect()}
+    got = {r.category: r for r in jobs.approx_sales_quantiles(spark, folder).collect()}
     assert set(got) == set(amounts)
     for cat, values in amounts.items():
         values.sort()

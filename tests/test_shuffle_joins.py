@@ -1,8 +1,12 @@
 """With broadcasts disabled every lookup shuffles; results must not change."""
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import analytics as A
 from tallyhouse.operators import reports as R
 from tallyhouse.operators.gold import FACT_SALES_SQL, SALES_STAR_SQL, sales_star
 from tallyhouse.operators.joins import lookup_join
@@ -12,6 +16,14 @@ from tests.compare import assert_same
 from tests.conftest import data_dir
 
 
+def plan_of(df) -> str:
+    """The physical plan, top operator first."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 @pytest.fixture()
 def no_broadcast(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -29,6 +41,12 @@ def test_star_schema_built_with_shuffle_joins(no_broadcast, scratch_dir):
     assert_same(sales_star(gold), source, with_views(SALES_STAR_SQL))
     assert_same(R.revenue_by_category(gold), source, with_views(R.REVENUE_BY_CATEGORY_SQL))
     assert_same(R.fewest_order_customers(gold), source, with_views(R.FEWEST_ORDER_CUSTOMERS_SQL))
+    assert_same(A.order_totals(gold), source, with_views(A.ORDER_TOTALS_SQL))
+    assert_same(A.category_sales_by_year(gold), source, with_views(A.CATEGORY_SALES_BY_YEAR_SQL))
+    for report in (R.revenue_by_category, R.quantity_by_country, R.top_products, R.top_customers):
+        below_join = plan_of(report(gold)).split("Join", 1)[1]
+        assert "partial_sum" in below_join, report.__name__
+    assert plan_of(A.customer_summary(gold)).count("Exchange hashpartitioning") <= 6
 
 
 def test_null_keys_are_spread_and_never_match(no_broadcast):
