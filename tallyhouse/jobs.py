@@ -453,17 +453,14 @@ def gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_sales_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parses the extract files into typed bronze rows and quarantines malformed lines.
 
-    Both outputs are partitioned by file name and overwritten per file, so
-    ingesting the same files again adds nothing twice.
+    Each file's lines, good and malformed, are stored together and replaced
+    together, so ingesting a file again adds nothing twice.
     """
-    from tallyhouse.sources.extract import parse_extract_lines, quarantined, well_formed
+    from tallyhouse.sources.extract import parse_extract_lines, replace_files, well_formed
     from tallyhouse.sources.tables import read_sales_extract
 
-    root = _warehouse(spark, source_dir).root
     parsed = parse_extract_lines(read_sales_extract(spark, source_dir))
-    for df, name in ((well_formed(parsed), "crm_sales_extract_rows"), (quarantined(parsed), "crm_sales_extract_quarantine")):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name").parquet(f"{root}/bronze/{name}"))
+    replace_files(parsed, f"{_warehouse(spark, source_dir).root}/bronze/crm_sales_extract_lines")
     return well_formed(parsed)
 
 
@@ -509,12 +506,12 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_extract_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     from tallyhouse.sources.schemas import CRM_SALES_EXTRACT
     from tallyhouse.sources.tables import source_path, stream_source
-    from tallyhouse.streaming.extracts import DEDUP_SCHEMA, read_batches, run_extract_dedup_stream
+    from tallyhouse.streaming.extracts import read_distinct_lines, run_extract_dedup_stream
 
     root = _stream_root(spark, source_dir, "crm_sales_extract", "extract_dedup")
     lines = stream_source(spark, source_path(source_dir, "crm_sales_extract"), CRM_SALES_EXTRACT)
     run_extract_dedup_stream(lines, f"{root}/table", f"{root}/quarantine", f"{root}/_checkpoint").awaitTermination()
-    return read_batches(spark, f"{root}/table", DEDUP_SCHEMA)
+    return read_distinct_lines(spark, f"{root}/table")
 
 
 def upsert_customers_incremental(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def read_sources(spark: SparkSession, source_dir: str) -> Sources:
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table read as a stream of files: a landing folder, or a single file.
 
-    New files in a folder arrive as new micro-batches, in file-name order.
+    New files in a folder arrive as new micro-batches, ordered by modification time.
     """
     from tallyhouse.plans.storage import is_directory
 

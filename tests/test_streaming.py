@@ -4,6 +4,7 @@ import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.silver import silver_customers, silver_sales
@@ -11,7 +12,7 @@ from tallyhouse.sources.extract import parse_extract_lines, well_formed
 from tallyhouse.sources.schemas import CRM_CUST_INFO, CRM_SALES_DETAILS, CRM_SALES_EXTRACT, SALES_COLUMNS
 from tallyhouse.sources.tables import read_source, stream_source
 from tallyhouse.streaming.customers import compact_customers, merged_customers, run_customer_upsert_stream
-from tallyhouse.streaming.extracts import DEDUP_SCHEMA, read_batches, run_extract_dedup_stream
+from tallyhouse.streaming.extracts import read_distinct_lines, run_extract_dedup_stream
 from tallyhouse.streaming.sales import read_daily_totals, run_daily_revenue_stream, run_silver_sales_stream
 from tests.conftest import data_dir
 
@@ -78,19 +79,22 @@ def test_daily_revenue_counts_late_lines_once(spark, scratch_dir):
     assert _rows(read_daily_totals(spark, table)) == _rows(want)
 
 
-def test_extract_dedup_keeps_first_occurrence(spark, scratch_dir):
+@pytest.mark.parametrize("older_files_last", [False, True])
+def test_extract_dedup_keeps_first_occurrence(spark, scratch_dir, older_files_last):
     source = data_dir("odd")
     table = pq.read_table(f"{source}/crm_sales_extract.parquet").sort_by([("file_name", "ascending"),
                                                                           ("line_no", "ascending")])
     landing = f"{scratch_dir}/landing"
     os.makedirs(landing)
     names = sorted(set(table.column("file_name").to_pylist()))
-    # One landing file per extract file, in file-name order.
+    # One landing file per extract file.
     pdf = table.to_pandas()
     out = []
     for i, name in enumerate(names):
         out.append((f"{landing}/f-{i:04d}.parquet", pdf[pdf.file_name == name]))
     half = len(out) // 2
+    if older_files_last:
+        out.reverse()
     for path, frame in out[:half]:
         frame.to_parquet(path, index=False)
     root = f"{scratch_dir}/dedup"
@@ -99,7 +103,7 @@ def test_extract_dedup_keeps_first_occurrence(spark, scratch_dir):
     for path, frame in out[half:]:
         frame.to_parquet(path, index=False)
     run_extract_dedup_stream(lines, f"{root}/t", f"{root}/q", f"{root}/ck").awaitTermination()
-    got = _rows(read_batches(spark, f"{root}/t", DEDUP_SCHEMA))
+    got = _rows(read_distinct_lines(spark, f"{root}/t"))
 
     parsed = well_formed(parse_extract_lines(spark.read.parquet(f"{source}/crm_sales_extract.parquet")))
     first = {}

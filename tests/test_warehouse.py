@@ -130,5 +130,19 @@ def test_ingesting_extracts_twice_adds_nothing(spark):
     jobs.ingest_sales_extract(spark, source)
     root = warehouse_for(spark, source).root
     assert first == good
-    assert spark.read.parquet(f"{root}/bronze/crm_sales_extract_rows").count() == good
-    assert spark.read.parquet(f"{root}/bronze/crm_sales_extract_quarantine").count() == bad
+    stored = spark.read.parquet(f"{root}/bronze/crm_sales_extract_lines")
+    assert stored.where("status = 'ok'").count() == good
+    assert stored.where("status = 'malformed'").count() == bad
+
+
+def test_a_corrected_extract_file_clears_its_quarantine(spark, scratch_dir):
+    from tallyhouse.sources.extract import parse_extract_lines, replace_files
+
+    # Made-up extract lines; the second one of a.csv is broken at first.
+    good, broken = "SO1,P-1,11,20200101,20200102,20200103,10,1,10", "SO2,P-1"
+    for second in (broken, good.replace("SO1", "SO2")):
+        lines = [("a.csv", 1, good), ("a.csv", 2, second)]
+        df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+        replace_files(parse_extract_lines(df), f"{scratch_dir}/lines")
+    stored = spark.read.parquet(f"{scratch_dir}/lines").select("line_no", "status").collect()
+    assert sorted(map(tuple, stored)) == [(1, "ok"), (2, "ok")]
