@@ -70,20 +70,22 @@ def fit(
     n_pos, n = len(positive), len(texts)
     if not n_pos or not unlabelled:
         return Model(float(np.log(prior / (1 - prior))), {})
-    row = np.repeat(np.arange(n), [len(t) for t in texts])
-    column = np.concatenate(texts).astype(np.int64)
     # Features that tell the two samples apart best, by the difference of their shares in standard errors.
-    pairs = np.unique(row * BUCKETS + column)
-    in_pos = np.bincount((pairs % BUCKETS)[pairs < n_pos * BUCKETS], minlength=BUCKETS)
-    in_all = np.bincount(pairs % BUCKETS, minlength=BUCKETS)
+    in_pos, in_all = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    for i, text in enumerate(texts):
+        seen = np.unique(text)
+        in_all[seen] += 1
+        if i < n_pos:
+            in_pos[seen] += 1
     share = (in_all + 1) / (n + 2)
     error = np.sqrt(share * (1 - share) * (1 / n_pos + 1 / (n - n_pos)))
     apart = np.where(in_all >= 4, np.abs(in_pos / n_pos - (in_all - in_pos) / (n - n_pos)) / error, 0)
     chosen = np.argsort(-apart, kind="stable")[: min(n_features, int((apart >= least_errors).sum()))]
     place = np.full(BUCKETS, -1)
     place[chosen] = np.arange(len(chosen))
-    keep = place[column] >= 0
-    row, column = row[keep], place[column[keep]]
+    # Text by text, so that only the chosen features are ever held together.
+    used = [places[places >= 0] for places in map(place.__getitem__, texts)]
+    row, column = np.repeat(np.arange(n), [len(t) for t in used]), np.concatenate(used)
 
     sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -40, 40)))
     softplus = lambda x: np.logaddexp(0, x)
