@@ -309,14 +309,23 @@ FACT_INTEGRITY_PRODUCT_COLUMNS = (
 
 
 def check_fact_integrity(gold: Gold) -> DataFrame:
-    """Fact rows missing a customer or a product, with the attributes that did match."""
-    cust = gold.dim_customers.select(F.col("customer_key").alias("_ck"), *FACT_INTEGRITY_CUSTOMER_COLUMNS)
-    prod = gold.dim_products.select(F.col("product_key").alias("_pk"), *FACT_INTEGRITY_PRODUCT_COLUMNS)
-    joined = lookup_join(gold.fact_sales, cust, F.col("customer_key") == F.col("_ck"), "left",
-                         gold.rows.get("dim_customers"), keys=(F.col("customer_key"), F.col("_ck")))
-    joined = lookup_join(joined, prod, F.col("product_key") == F.col("_pk"), "left", gold.rows.get("dim_products"),
-                         keys=(F.col("product_key"), F.col("_pk")))
-    return joined.filter(F.col("_ck").isNull() | F.col("_pk").isNull()).drop("_ck", "_pk")
+    """Fact rows missing a customer or a product, with the attributes that did match.
+
+    The rows are found by the dimensions' keys alone; only those rows then meet the attributes.
+    """
+
+    def matched(fact: DataFrame, customer_columns: tuple, product_columns: tuple) -> DataFrame:
+        cust = gold.dim_customers.select(F.col("customer_key").alias("_ck"), *customer_columns)
+        prod = gold.dim_products.select(F.col("product_key").alias("_pk"), *product_columns)
+        joined = lookup_join(fact, cust, F.col("customer_key") == F.col("_ck"), "left",
+                             gold.rows.get("dim_customers"), keys=(F.col("customer_key"), F.col("_ck")))
+        return lookup_join(joined, prod, F.col("product_key") == F.col("_pk"), "left",
+                           gold.rows.get("dim_products"), keys=(F.col("product_key"), F.col("_pk")))
+
+    unmatched = matched(gold.fact_sales, (), ()).where(F.col("_ck").isNull() | F.col("_pk").isNull())
+    return matched(
+        unmatched.drop("_ck", "_pk"), FACT_INTEGRITY_CUSTOMER_COLUMNS, FACT_INTEGRITY_PRODUCT_COLUMNS
+    ).drop("_ck", "_pk")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
