@@ -20,18 +20,37 @@ from tallyhouse.llm.texts import WordHashes, mixed, only, raw_texts, salt, windo
 
 BLOCK = 10
 _LOT_WORDS = 1_500_000
-_PACKED = "bucket int, hashes binary, docs binary, places binary"
+_PACKED = "bucket int, hashes binary, windows binary"
 
 
 def squeezed(values: np.ndarray) -> bytes:
-    """Integers, best in ascending order, as differences with their bytes sorted by weight: mostly zeros, which compress well."""
-    steps = np.diff(values.astype(np.int64), prepend=0)
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit integers, compressed after sorting their bytes by weight; `restored` undoes it."""
+    return len(values).to_bytes(8, "little") + pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
 def restored(data: bytes) -> np.ndarray:
-    """What `squeezed` was given."""
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
+    size = 8 * int.from_bytes(data[:8], "little")
+    values = np.frombuffer(pa.decompress(data[8:], size, "zstd"), np.uint8)
+    return np.ascontiguousarray(values.reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _first_of_doc(steps: np.ndarray) -> np.ndarray:
+    new = steps != 0
+    new[:1] = True
+    return new
+
+
+def window_list(docs: np.ndarray, places: np.ndarray) -> bytes:
+    """Windows, best in ascending order: steps from document to document, and from place to place within one."""
+    steps = np.diff(docs, prepend=0)
+    return squeezed(np.concatenate([steps, np.where(_first_of_doc(steps), places, np.diff(places, prepend=0))]))
+
+
+def listed_windows(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The documents and places that `window_list` was given."""
+    steps, places = np.split(restored(data).view(np.int64), 2)
+    total, new = np.cumsum(places), _first_of_doc(steps)
+    return np.cumsum(steps), total - (total - places)[new][np.cumsum(new) - 1]
 
 
 def later_copies(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,14 +69,13 @@ def _binned(docs: np.ndarray, places: np.ndarray, bins: int) -> pa.RecordBatch:
     order = np.lexsort((places, docs, home))
     docs, places, home = docs[order], places[order], home[order]
     cuts = np.flatnonzero(np.diff(home, prepend=-1))
-    rows = [(squeezed(docs[a:b]), squeezed(places[a:b])) for a, b in zip(cuts, [*cuts[1:], len(docs)])]
-    columns = pa.array(home[cuts]), *(pa.array(c, pa.binary()) for c in zip(*rows))
-    return pa.RecordBatch.from_arrays(list(columns), ["bin", "docs", "places"])
+    rows = [window_list(docs[a:b], places[a:b]) for a, b in zip(cuts, [*cuts[1:], len(docs)])]
+    return pa.RecordBatch.from_arrays([pa.array(home[cuts]), pa.array(rows, pa.binary())], ["bin", "windows"])
 
 
 def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for unit in units(batches):
-        docs, places = (np.concatenate([restored(v) for v in unit.column(c).to_pylist()]) for c in (1, 2))
+        docs, places = map(np.concatenate, zip(*map(listed_windows, unit.column(1).to_pylist())))
         order = np.lexsort((places, docs))
         docs, places = docs[order], places[order].astype("<u4")
         cuts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
@@ -75,15 +93,17 @@ def _packed(buckets: int):
         place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         order, later = later_copies(hashes, doc, place)
         # Copies within the lot are settled here, so a very common window leaves it once.
-        known, sent = order[later], np.sort(order[~later])
+        known, sent = np.sort(order[later]), np.sort(order[~later])
         bucket = (hashes[sent] % np.uint64(buckets)).astype(np.int32)
         sent = sent[np.argsort(bucket, kind="stable")]
         ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-        rows = [(b, hashes[s].tobytes(), squeezed(doc[s]), squeezed(place[s])) for b, s in enumerate(np.split(sent, ends[:-1])) if len(s)]
+        # The bucket is the hash's remainder, so the quotient tells the rest.
+        rest = hashes // np.uint64(buckets)
+        rows = [(b, squeezed(rest[s]), window_list(doc[s], place[s])) for b, s in enumerate(np.split(sent, ends[:-1])) if len(s)]
         if len(known):
-            rows.append((int(hashes[0] % np.uint64(buckets)), None, squeezed(doc[known]), squeezed(place[known])))
-        kinds = pa.int32(), pa.binary(), pa.binary(), pa.binary()
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["bucket", "hashes", "docs", "places"])
+            rows.append((int(hashes[0] % np.uint64(buckets)), None, window_list(doc[known], place[known])))
+        kinds = pa.int32(), pa.binary(), pa.binary()
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["bucket", "hashes", "windows"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -110,13 +130,14 @@ def _removed(bins: int):
         docs, places, held = [], [], 0
         for unit in units(batches):
             own: tuple[list, list, list] = ([], [], [])
-            for _, h, d, p in zip(*(c.to_pylist() for c in unit.columns)):
+            for h, windows in zip(unit.column(1).to_pylist(), unit.column(2).to_pylist()):
+                d, p = listed_windows(windows)
                 if h is None:
-                    docs.append(restored(d))
-                    places.append(restored(p))
-                    held += len(docs[-1])
+                    docs.append(d)
+                    places.append(p)
+                    held += len(d)
                 else:
-                    for to, value in zip(own, (np.frombuffer(h, np.uint64), restored(d), restored(p))):
+                    for to, value in zip(own, (restored(h), d, p)):
                         to.append(value)
             if own[0]:
                 h, d, p = map(np.concatenate, own)
@@ -166,9 +187,10 @@ def remove_repeated_windows(docs: DataFrame) -> DataFrame:
     and are all returned; a null doc_id is dropped.
     """
     texts = only(docs, "doc_id", "text").where("doc_id is not null")
-    buckets = 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets, bins = 16 * partitions, 2 * partitions  # every task may return a row per bin, so there are fewer of them
     packed = texts.mapInArrow(_packed(buckets), _PACKED)
-    removed = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_removed(buckets), "bin int, docs binary, places binary")
+    removed = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_removed(bins), "bin int, windows binary")
     per_document = removed.repartition("bin").sortWithinPartitions("bin").mapInArrow(_by_document, "doc_id long, places binary")
     joined = texts.join(per_document, "doc_id", "left").select("doc_id", "text", "places")
     return joined.mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept string")

@@ -230,3 +230,10 @@ def test_no_rows_give_no_rows(spark, operator):
 def test_digest_columns(docs):
     row = trie_bpe.digests(docs, BYTE_BPE).where("doc_id = 6").first()
     assert row.ids == row.decoded == hashlib.sha256(b"").hexdigest()
+
+
+def test_window_lists_round_trip():
+    docs, places = np.array([-4, -4, 0, 0, 7, 7, 1 << 40]), np.array([9, 3, 5, 5, 0, 1 << 33, 2])
+    for n in range(len(docs) + 1):
+        got = repeated_windows.listed_windows(repeated_windows.window_list(docs[:n], places[:n]))
+        assert [a.tolist() for a in got] == [docs[:n].tolist(), places[:n].tolist()]
