@@ -202,7 +202,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     open_bands = materialize(part.join(split, "band"))
     across = block_pairs(open_bands, "band", "doc_id", _BLOCK).join(texts, "doc_id").select("unit", "part", "text")
     across = across.repartition("unit").sortWithinPartitions("unit").mapInArrow(_joined(least), "a long, b long")
-    found = connected_components(links.union(across))
+    found = connected_components(across.union(found))
     component = F.coalesce("component_id", "doc_id")
     return (
         texts.select("doc_id").distinct()
