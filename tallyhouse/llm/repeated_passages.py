@@ -3,18 +3,20 @@
 A suffix is kept only where a window's smallest eight-word hash starts (a
 minimiser), so two copies of a passage keep the same suffixes whatever stands
 around them.  Suffixes whose first eight words occur once are dropped.  The rest
-is sorted over the whole cluster; neighbours that begin alike are copies of one
-passage, and the match is extended to both sides.
+is sorted over the whole cluster, which brings suffixes that begin alike
+together.  Among these every window of a passage's least length is looked up by
+its hash, so a copy is found however many other suffixes lie between.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,60 +83,80 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["words", "before", "after", "doc_id", "place"])
 
 
-def _agree(a: list[bytes], b: list[bytes]) -> int:
-    n = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        n += 1
-    return n
-
-
-def matched(row: dict, earlier: dict, known: int) -> tuple[int, int, int, int, int] | None:
-    """The match of two suffixes that begin alike, extended to both sides: document, start, length, and the earlier copy's place."""
-    if row["words"] != earlier["words"]:
-        return None
-    left = _agree(row["before"].split()[::-1], earlier["before"].split()[::-1])
-    right = _agree(row["after"].split(), earlier["after"].split())
-    return row["doc_id"], row["place"] - left, left + known + right, earlier["doc_id"], earlier["place"] - left
+def _windows(row: tuple, size: int) -> Iterator[tuple[bytes, int]]:
+    """Hash and place of each run of `size` words around a suffix's start; the hash also tells where in the run that start is."""
+    words, before, after, _, place = row
+    left = before.split()
+    around = left + words.split() + after.split()
+    text, at = b" ".join(around), [0, *accumulate(len(w) + 1 for w in around)]
+    for i in range(len(around) - size + 1):
+        yield xxhash.xxh3_128_digest(text[at[i] : at[i + size] - 1], seed=len(left) - i), place - len(left) + i
 
 
 _MATCH = "doc_id long, start long, length long, earlier_doc_id long, earlier_start long"
-_EDGE = "part int, last boolean, words binary, before binary, after binary, place int"
 
 
-def _neighbours(known: int, looked_at: int = 8):
-    """Matches of each suffix with those just before it; the first and last suffixes of the task are returned too."""
-    names = [c.split()[0] for c in f"{_MATCH}, {_EDGE}".split(", ")]
-    kinds = [*[pa.int64()] * 5, pa.int32(), pa.bool_(), *[pa.binary()] * 3, pa.int32()]
+def _matches(min_words: int, held: int = 200_000):
+    """What of each sorted suffix's surroundings stands earlier among those that begin alike.
 
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+    Suffixes that begin alike can go on in the next task, and no more than about
+    `held` windows are kept in memory.  So where they may be cut apart, the
+    first copy of each window in a part is returned too, with its hash in
+    `window`, to be compared with the other parts.
+    """
+    names = [*(c.split()[0] for c in _MATCH.split(", ")), "window"]
+    kinds = [*[pa.int64()] * 5, pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        edge = lambda r, last: (r["doc_id"], None, None, None, None, part, last, r["words"], r["before"], r["after"], r["place"])
-        recent: list[dict] = []
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                if not recent:
-                    out.append(edge(row, False))
-                elif recent[-1]["words"] != row["words"]:
-                    recent = []
+        out: list[tuple] = []
+        seen: dict[bytes, tuple[int, int]] = {}
+
+        def look_up(row: tuple) -> None:
+            doc, found = row[3], []
+            for window, start in _windows(row, min_words):
+                if window in seen:
+                    found.append((start, seen[window]))
                 else:
-                    best = None
-                    for r in reversed(recent):
-                        match = matched(row, r, known)
-                        best = match if best is None or match[2] > best[2] else best
-                        if (r["before"], r["after"]) == (row["before"], row["after"]):
-                            break  # no match can be longer
-                    out.append((*best, *[None] * 6))
-                recent = [*recent[1 - looked_at :], row]
+                    seen[window] = doc, start
+            if found:  # all windows of a suffix overlap, so they are one match
+                out.append((doc, found[0][0], found[-1][0] - found[0][0] + min_words, *found[0][1], None))
+
+        def end_part() -> None:
+            out.extend((doc, start, None, None, None, window) for window, (doc, start) in seen.items())
+            seen.clear()
+
+        def returned() -> Iterator[pa.RecordBatch]:
             if out:
-                yield batch_of(out)
-        if recent:
-            yield batch_of([edge(recent[-1], True)])
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
+                out.clear()
+
+        last = None  # not looked up yet, as most suffixes have only exact copies or none
+        cut = True  # the first suffixes may go on from the task before
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if last and row[:3] == last[:3]:
+                    left, length = len(row[1].split()), sum(len(part.split()) for part in row[:3])
+                    if length >= min_words:
+                        out.append((row[3], row[4] - left, length, last[3], last[4] - left, None))
+                    continue
+                if last and row[0] == last[0]:
+                    look_up(last)
+                    if len(seen) > held:
+                        end_part()
+                        cut = True
+                elif last:
+                    if seen or cut:
+                        look_up(last)
+                    if cut:
+                        end_part()
+                    seen.clear()
+                    cut = False
+                last = row
+            yield from returned()
+        if last:
+            look_up(last)
+            end_part()
+            yield from returned()
 
     return run
 
@@ -158,17 +180,19 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     again = anchors.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
     wanted = anchors.join(again, "seed").groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
     suffixes = texts.join(wanted, "doc_id").select("doc_id", "text", "places").mapInArrow(
-        _suffixes(known, span), "words binary, before binary, after binary, doc_id long, place int"
+        _suffixes(known, min_words - known), "words binary, before binary, after binary, doc_id long, place int"
     )
     order = "words", "doc_id", "place"
     compared = materialize(
-        suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(known), f"{_MATCH}, {_EDGE}")
+        suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_matches(min_words), f"{_MATCH}, window binary")
+    )
+    # Suffixes that were cut apart: a row per window and part.
+    copies = "over (partition by window order by doc_id, start)"
+    across = compared.where("window is not null").selectExpr(
+        "doc_id", "start", f"{min_words}L as length", f"first(doc_id) {copies} as earlier_doc_id", f"first(start) {copies} as earlier_start",
+        f"row_number() {copies} as copy",
     )
-    # Neighbours in different tasks: two suffixes per task.
-    edges = sorted((r.asDict() for r in compared.where("part is not null").collect()), key=lambda r: (r["part"], r["last"]))
-    across = [matched(b, a, known) for a, b in zip(edges, edges[1:]) if a["last"] and not b["last"]]
-    names = [c.split()[0] for c in _MATCH.split(", ")]
-    matches = compared.where("part is null").select(*names).union(docs.sparkSession.createDataFrame([m for m in across if m], _MATCH))
+    matches = compared.where("window is null").drop("window").union(across.where("copy > 1").drop("copy"))
 
     # Joins what overlaps: a passage begins where no earlier match reaches.
     in_order = "partition by doc_id order by start, length desc, earlier_doc_id, earlier_start"
@@ -183,7 +207,6 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             F.min(F.struct("start", "earlier_doc_id", "earlier_start")).alias("first"),
         )
         .select("doc_id", "start", (F.col("end") - F.col("start")).alias("length"), "first.earlier_doc_id", "first.earlier_start")
-        .where(F.col("length") >= min_words)
     )
 
 

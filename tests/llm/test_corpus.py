@@ -80,6 +80,38 @@ def test_repeated_passages_cover_what_brute_force_finds(docs):
     assert covered == repeated(50)
 
 
+@pytest.mark.parametrize("coalesced", ["true", "false"])
+def test_repeated_passages_behind_many_that_begin_alike(spark, coalesced):
+    # 20 documents share 45 words; the first and the last also share the 7 after them. Twelve such groups.
+    texts = {}
+    for group in range(12):
+        for i in range(20):
+            after = prose(f"{group} after", 7) if i in (0, 19) else []
+            texts[100 * group + i] = " ".join(prose(f"{group} {i}", 30) + prose(group, 45) + after + prose(f"{group} {i} end", 30))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesced)  # else documents of a group meet in one task
+    try:
+        rows = repeated_passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.doc_id, r.start, r.length, r.earlier_doc_id, r.earlier_start) for r in rows) == [
+        (100 * group + 19, 30, 52, 100 * group, 30) for group in range(12)
+    ]
+
+
+def test_repeated_passages_of_suffixes_cut_apart():
+    # Whatever is held in memory, matches and the first copies of each part together give every repeat once.
+    text = prose("common", 30)
+    rows = [(" ".join(text[:26]).encode(), b"", " ".join(text[26:] + prose(i % 7, 20)).encode(), i, 0) for i in range(40)]
+    batch = repeated_passages._rows(rows)
+    for held in (0, 3, 1000):
+        out = [r for b in repeated_passages._matches(50, held)(iter([batch[:15], batch[15:]])) for r in b.to_pylist()]
+        first, again = {}, {r["doc_id"] for r in out if r["window"] is None}
+        for r in out:
+            if r["window"] is not None and first.setdefault(r["window"], r["doc_id"]) != r["doc_id"]:
+                again.add(r["doc_id"])
+        assert again == set(range(7, 40))
+
+
 def test_cut_repeats_keeps_columns_and_first_copies(docs):
     cut = repeated_passages.cut_repeats(docs)
     assert cut.columns == docs.columns
