@@ -75,25 +75,27 @@ def judge(
     """Per page `page_id`, `host`, `path`, the `rule` that fits (or null) and the `verdict`, allow or block.
 
     `rules` maps rules like `example.com/de/` to a verdict.  Where none fits,
-    the trees decide; they learn from at most `max_labelled` URLs that rules
-    decide, those that hash lowest.  If these are all of one verdict, or none,
+    the trees decide; they learn from at most `max_labelled` different URLs that
+    rules decide, those that hash lowest.  If these are all of one verdict, or none,
     every other page gets that verdict, or allow.
 
     Needs `page_id` and `url`; other columns are ignored.  A null URL has an
     empty host and path.  Each row gives one row.
     """
     host, path = host_and_path(F.col("url"))
-    split = only(pages, "page_id", "url").select("*", host.alias("host"), path.alias("path"))
-    ruled = split.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+    rule = matching_rule(F.col("host"), F.col("path"), rules)
+    with_rule = lambda df: df.select("*", host.alias("host"), path.alias("path")).withColumn("rule", rule)
+    ruled = with_rule(only(pages, "page_id", "url"))
     verdict = reduce(lambda c, r: c.when(F.col("rule") == r, rules[r]), rules, F.when(F.lit(False), F.lit("")))
 
-    featured = _features(ruled.withColumn("ruled", verdict))
+    # Copies of a URL hash alike, so one URL could fill the sample.
+    urls = ruled.where(verdict.isNotNull()).select("url").distinct()
     labelled = (
-        featured.where("ruled is not null")
+        _features(with_rule(urls).withColumn("ruled", verdict))
+        .withColumn("blocked", (F.col("ruled") == "block").cast("double"))
+        .drop("host", "path")
         .orderBy(F.xxhash64("url"), "url")
         .limit(max_labelled)
-        .withColumn("blocked", (F.col("ruled") == "block").cast("double"))
-        .drop("page_id", "host", "path")
         .persist()
     )
     kinds = [r.ruled for r in labelled.select("ruled").distinct().collect()]
@@ -108,6 +110,7 @@ def judge(
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     learner = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=depth, seed=1)
     model = learner.fit(vectors.transform(shared(labelled)).select("features", "blocked"))
+    featured = _features(ruled.withColumn("ruled", verdict))
     learnt = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")
     return model.transform(vectors.transform(shared(featured))).select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", learnt).alias("verdict")

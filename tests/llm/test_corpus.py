@@ -247,6 +247,15 @@ def test_url_rules_and_trees(spark):
         assert tuple(got[i])[1:4] == (host, path, rule) and verdict in (None, got[i].verdict)
 
 
+def test_copies_of_a_url_do_not_fill_the_sample(spark):
+    urls = [f"http://s{i}.net/{i}" for i in range(10)] + [f"http://www{i}.org/fr/page-{i}" for i in range(10)]
+    lowest = spark.createDataFrame([(u,) for u in urls], "url string").orderBy(F.xxhash64("url")).first().url
+    rows = enumerate(["http://s3.com/3", "http://www3.com/fr/page-3", *urls, *[lowest] * 30])
+    pages = spark.createDataFrame(list(rows), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge(pages, {"net/": "block", "org/fr/": "allow"}, max_labelled=20, trees=2).collect()}
+    assert len(got) == 52 and (got[0], got[1]) == ("block", "allow")
+
+
 @pytest.mark.parametrize("operator", [
     quality_rules.judged, quality_rules.keep_good, near_duplicates.near_duplicates, near_duplicates.keep_one_of_each,
     repeated_passages.repeated_passages, repeated_passages.cut_repeats, repeated_windows.remove_repeated_windows,
