@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
+    centroid_clusters,
     near_duplicates,
     near_vectors,
     packing,
@@ -93,3 +94,8 @@ def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     return packing.pack(_table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json")).withColumn(
         "ids_crc32", F.crc32("ids")
     ).drop("ids")
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeddings in 40 clusters, with how tight each is."""
+    return centroid_clusters.cluster_vectors(_table(spark, source_dir, "embeddings"))
