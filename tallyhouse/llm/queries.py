@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
     centroid_clusters,
+    class_ngrams,
     near_duplicates,
     near_vectors,
     packing,
@@ -99,3 +100,8 @@ def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Embeddings in 40 clusters, with how tight each is."""
     return centroid_clusters.cluster_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is, by word classes learnt from six sevenths of them."""
+    return class_ngrams.held_out_scores(_table(spark, source_dir, "documents"))
