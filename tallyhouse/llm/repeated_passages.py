@@ -114,7 +114,7 @@ def _matches(min_words: int, held: int = 200_000):
         def look_up(row: tuple) -> None:
             doc, found = row[3], []
             for window, start in _windows(row, min_words):
-                if window in seen:
+                if seen.get(window, (doc, start)) != (doc, start):
                     found.append((start, seen[window]))
                 else:
                     seen[window] = doc, start
@@ -136,7 +136,7 @@ def _matches(min_words: int, held: int = 200_000):
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 if last and row[:3] == last[:3]:
                     left, length = len(row[1].split()), sum(len(part.split()) for part in row[:3])
-                    if length >= min_words:
+                    if length >= min_words and row[3:] != last[3:]:  # a repeated row is no copy of itself
                         out.append((row[3], row[4] - left, length, last[3], last[4] - left, None))
                     continue
                 if last and row[0] == last[0]:
@@ -170,8 +170,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Needs `doc_id` and `text`; other columns are ignored.  Words are split at
     white space and compared as they are.  Null, empty and shorter texts have no
-    passages.  A null doc_id is dropped; rows that share a doc_id are one
-    document with several texts, and only the first of equal texts counts.
+    passages.  A null doc_id is dropped.  Rows that repeat a doc_id and its text
+    are one document; equal places of different texts under one doc_id count once.
     """
     span = min_words // 2  # a passage has an anchor in its first half, so the suffix from there is at least `known` words
     known = min_words - span + 1
@@ -189,10 +189,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     # Suffixes that were cut apart: a row per window and part.
     copies = "over (partition by window order by doc_id, start)"
     across = compared.where("window is not null").selectExpr(
-        "doc_id", "start", f"{min_words}L as length", f"first(doc_id) {copies} as earlier_doc_id", f"first(start) {copies} as earlier_start",
-        f"row_number() {copies} as copy",
+        "doc_id", "start", f"{min_words}L as length", f"first(doc_id) {copies} as earlier_doc_id", f"first(start) {copies} as earlier_start"
     )
-    matches = compared.where("window is null").drop("window").union(across.where("copy > 1").drop("copy"))
+    across = across.where("doc_id <> earlier_doc_id or start <> earlier_start")
+    matches = compared.where("window is null").drop("window").union(across)
 
     # Joins what overlaps: a passage begins where no earlier match reaches.
     in_order = "partition by doc_id order by start, length desc, earlier_doc_id, earlier_start"
@@ -220,17 +220,31 @@ def without_words(text: bytes, passages: list[tuple[int, int]]) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, cuts = batch.column("text").cast(pa.binary()).to_pylist(), batch.column("passages_to_cut").to_pylist()
-        new = [without_words(t, [(c["start"], c["length"]) for c in p]) if p and t else t for t, p in zip(texts, cuts)]
-        at = batch.schema.get_field_index("text")
-        columns = [pa.array(new, pa.binary()).cast(pa.string()) if i == at else c for i, c in enumerate(batch.columns[:-1])]
-        yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+def _cut(names: list[str]):
+    """Cuts the texts in the column before the last by the passages in the last, and gives the other columns back as they are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = names.index("text")
+        for batch in batches:
+            texts, cuts = batch.column(at).cast(pa.binary()).to_pylist(), batch.column(len(names)).to_pylist()
+            new = [without_words(t, [(c["start"], c["length"]) for c in p]) if p and t else t for t, p in zip(texts, cuts)]
+            columns = [pa.array(new, pa.binary()).cast(pa.string()) if i == at else batch.column(i) for i in range(len(names))]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return run
 
 
 def cut_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """The documents with every repeated passage cut but for its first copy; all columns and rows stay."""
-    passages = repeated_passages(docs, min_words).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("passages_to_cut"))
-    joined = docs.join(passages, "doc_id", "left").select(*docs.columns, "passages_to_cut")
-    return joined.mapInArrow(_cut, docs.schema)
+    """The documents with every repeated passage cut but for its first copy; all columns and rows stay.
+
+    Rows that repeat a doc_id and its text are cut alike, and their own copies are
+    no reason to cut them.  Different texts under one doc_id stay as they are, and
+    so do those without a doc_id.
+    """
+    text = F.xxhash64("text")
+    several = only(docs, "doc_id", "text").groupBy("doc_id").agg(F.min(text).alias("a"), F.max(text).alias("b")).where("a <> b")
+    passages = repeated_passages(docs, min_words).join(several, "doc_id", "left_anti")
+    name = "_".join(["cuts", *docs.columns])  # longer than any of theirs
+    cuts = passages.groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_list(F.struct("start", "length")).alias(name))
+    joined = docs.join(cuts, docs["doc_id"] == cuts["cut_id"], "left").select(*[docs[c] for c in docs.columns], name)
+    return joined.mapInArrow(_cut(docs.columns), docs.schema)

@@ -120,6 +120,17 @@ def test_cut_repeats_keeps_columns_and_first_copies(docs):
     assert got[2].split() == prose(3, 30) + prose(4, 90)
 
 
+def test_rows_that_repeat_keep_their_text(spark):
+    one, other, shared = " ".join(prose("row", 100)), " ".join(prose("other", 90)), " ".join(prose("shared", 60))
+    rows = [(1, one, "a"), (1, one, "b"), (2, shared, "c"), (3, f"{other} {shared}", "d"), (3, f"{other} {shared}", "e")]
+    rows += [(4, shared, "f"), (4, other, "g"), (None, shared, "h")]  # two texts under one id, and a text without one
+    docs = spark.createDataFrame(rows, "doc_id long, text string, cuts string").repartition(4)
+    passages = repeated_passages.repeated_passages(docs.where("doc_id < 4")).collect()
+    assert [tuple(r) for r in passages] == [(3, 90, 60, 2, 0)]
+    got = {r.cuts: r.text.strip() for r in repeated_passages.cut_repeats(docs).collect()}
+    assert got == {r[2]: r[1] for r in rows} | {"d": other, "e": other}
+
+
 def test_near_duplicates(docs):
     got = {r.doc_id: (r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()}
     groups = {3: 1, 4: 1, 8: 7}
