@@ -96,6 +96,12 @@ def to_day(c) -> Column:
     return col_of(c).cast("date")
 
 
+def is_impossible_date(c) -> Column:
+    """An integer other than 0 whose decimal text has 8 characters and is no yyyymmdd day; a strict conversion would stop at it."""
+    c = col_of(c)
+    return F.coalesce((F.length(c.cast("string")) == 8) & (c != 0) & parse_int_date(c).isNull(), F.lit(False))
+
+
 def parse_int_date(c) -> Column:
     """A yyyymmdd integer as a date; NULL for 0, another length or an impossible day.
 
@@ -116,16 +122,29 @@ def repaired_sales(sales, qty, price) -> Column:
 
     NULL where that product is too large for the column.
     """
+    return exact_sales(sales, qty, price).try_cast("int")
+
+
+def exact_sales(sales, qty, price) -> Column:
+    """The repaired amount before it has to fit its column."""
     s, q, p = col_of(sales), col_of(qty), col_of(price)
     recomputed = q.cast("long") * F.abs(p.cast("long"))
     bad = s.isNull() | (s <= 0) | (q.isNotNull() & p.isNotNull() & (s != recomputed))
-    return F.when(bad, recomputed.try_cast("int")).otherwise(s)
+    return F.when(bad, recomputed).otherwise(s.cast("long"))
 
 
 def repaired_price(sales, qty, price) -> Column:
-    """Raw sales over quantity, truncated toward zero, when the raw price is missing or not positive."""
+    """Raw sales over quantity, truncated toward zero, when the raw price is missing or not positive.
+
+    NULL where that quotient is too large for the column.
+    """
+    return exact_price(sales, qty, price).try_cast("int")
+
+
+def exact_price(sales, qty, price) -> Column:
+    """The repaired price before it has to fit its column."""
     s, q, p = col_of(sales), col_of(qty), col_of(price)
-    return F.when(p.isNull() | (p <= 0), _truncated_quotient(s, q)).otherwise(p).cast("int")
+    return F.when(p.isNull() | (p <= 0), _truncated_quotient(s.cast("long"), q)).otherwise(p.cast("long"))
 
 
 def _truncated_quotient(numerator: Column, denominator: Column) -> Column:

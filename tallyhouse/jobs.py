@@ -413,6 +413,15 @@ def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.load_silver()
 
 
+def load_silver_strict(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads silver with its declared limits enforced, into a warehouse of its own beside the one that reports read."""
+    from tallyhouse.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, f"{_warehouse(spark, source_dir).root}-strict", DEFAULT_AS_OF)
+    wh.load_bronze(source_dir)
+    return wh.load_silver_strict()
+
+
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
     wh.load_bronze(source_dir)
@@ -514,6 +523,23 @@ def stream_extract_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_distinct_lines(spark, f"{root}/table")
 
 
+def extend_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published fact with the new lines of the daily extract files, which are stored beside it."""
+    from tallyhouse.sources.schemas import CRM_SALES_DETAILS, CRM_SALES_EXTRACT
+    from tallyhouse.sources.tables import source_path, stream_source
+    from tallyhouse.streaming.fact import extended_fact, run_fact_extension
+
+    gold = _gold(spark, source_dir)
+    wh = _warehouse(spark, source_dir)
+    # Additions carry the surrogate keys of one version of the dimensions, so each version has its own.
+    version = wh.gold_version().current_path().rsplit("/", 1)[1]
+    root = f"{_stream_root(spark, source_dir, 'crm_sales_extract', 'fact')}/{version}"
+    known = stream_source(spark, wh.table("bronze", "crm_sales_details").current_path(), CRM_SALES_DETAILS)
+    lines = stream_source(spark, source_path(source_dir, "crm_sales_extract"), CRM_SALES_EXTRACT)
+    run_fact_extension(known, lines, gold, f"{root}/additions", f"{root}/quarantine", f"{root}/_checkpoint").awaitTermination()
+    return extended_fact(spark, gold.fact_sales, f"{root}/additions")
+
+
 def upsert_customers_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     from tallyhouse.sources.schemas import CRM_CUST_INFO
     from tallyhouse.sources.tables import source_path, stream_source

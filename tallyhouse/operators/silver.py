@@ -7,7 +7,9 @@ product key; the other four are single projections with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import DEFAULT_AS_OF
@@ -66,8 +68,11 @@ def silver_products(crm_prd_info: DataFrame, as_of: str = DEFAULT_AS_OF) -> Data
     )
 
 
-def silver_sales(crm_sales_details: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Sales lines with dates parsed and amount and price repaired from raw values."""
+def silver_sales(crm_sales_details: DataFrame, as_of: str = DEFAULT_AS_OF, extra: Sequence[Column] = ()) -> DataFrame:
+    """Sales lines with dates parsed and amount and price repaired from raw values.
+
+    `extra` columns are computed from the raw values too, and come last.
+    """
     s, q, p = "sls_sales", "sls_quantity", "sls_price"
     return crm_sales_details.select(
         "sls_ord_num",
@@ -80,6 +85,7 @@ def silver_sales(crm_sales_details: DataFrame, as_of: str = DEFAULT_AS_OF) -> Da
         "sls_quantity",
         C.repaired_price(s, q, p).alias("sls_price"),
         C.as_of_literal(as_of).alias("dwh_create_date"),
+        *extra,
     )
 
 

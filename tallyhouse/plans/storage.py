@@ -136,7 +136,10 @@ def source_folder(df: DataFrame) -> str | None:
 
 
 class VersionedTable:
-    """A table kept as version folders `v<n>` under `path`, with a pointer file `_current-<n>` for each published one."""
+    """A table kept as version folders `v<n>` under `path`, with a pointer file `_current-<n>` for each published one.
+
+    A version that holds more than the table names its rows' `folder`, and its `columns`, in the notes.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -160,7 +163,9 @@ class VersionedTable:
         p = self.current_path()
         if p is None:
             raise FileNotFoundError(f"no published version under {self.path}")
-        return self.spark.read.parquet(p)
+        notes = self.meta()
+        df = self.spark.read.parquet(f"{p}/{notes['folder']}" if "folder" in notes else p)
+        return df.select(*notes["columns"]) if "columns" in notes else df
 
     def meta(self) -> dict:
         """Notes stored with the current version (empty when none)."""

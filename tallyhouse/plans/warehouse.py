@@ -24,9 +24,18 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.operators import gold as G
+from tallyhouse.operators.limits import FAULTS, checked_silver, failing_on_fault
 from tallyhouse.operators.silver import SILVER_BUILDERS
 from tallyhouse.plans.build import GOLD_TABLES, Silver, write_gold
 from tallyhouse.plans.concurrency import run_together
+from tallyhouse.plans.limits import (
+    ACCEPTED,
+    QUARANTINE_SCHEMA,
+    REFUSED,
+    quarantined_faults,
+    split_writes,
+    write_checked,
+)
 from tallyhouse.plans.storage import VersionedTable, file_signature, qualified
 from tallyhouse.sources.csv_files import read_csv_extract
 from tallyhouse.sources.schemas import SOURCE_NAMES, SOURCE_SCHEMAS
@@ -49,6 +58,10 @@ AUDIT_SCHEMA = StructType(
     ]
 )
 LOAD_REPORT_SCHEMA = "layer string, table_name string, rows_read bigint, rows_written bigint"
+STRICT_REPORT_SCHEMA = (
+    "table_name string, rows_read bigint, rows_written bigint, rows_refused bigint, "
+    "wide_text_rows bigint, bad_date_rows bigint, overflow_rows bigint"
+)
 COUNT_REPORT_SCHEMA = "layer string, table_name string, row_count bigint"
 
 
@@ -185,6 +198,68 @@ class Warehouse:
         rows = [("silver", n, done[n]["rows_in"], done[n]["rows_out"]) for n in SOURCE_NAMES]
         return self.spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
+    def load_silver_strict(self, width: int = 50, on_fault: str = "quarantine") -> DataFrame:
+        """Cleanses each bronze table into silver, refusing rows that break the tables' declared limits.
+
+        Rows are marked and split in one pass; a version holds the accepted rows
+        and, beside them, the refused ones, which `refused` and `quarantine`
+        return.  With `on_fault="fail"` the first refused row fails its table's load
+        instead, naming table and column, and the table keeps its contents.
+        Returns per table the rows read, written and refused, and those with each fault.
+        """
+        if on_fault not in ("quarantine", "fail"):
+            raise ValueError(f"on_fault is 'quarantine' or 'fail', not {on_fault!r}")
+
+        def load(name: str) -> dict:
+            bronze, target = self.table("bronze", name), self.table("silver", name)
+            key = f"{bronze.current_path()}|{self.as_of}|{CODE_FINGERPRINT}|{width} characters|{on_fault}"
+            done = self._done("silver", name, key)
+            if done:
+                return done
+            start = time.time()
+            try:
+                rows = checked_silver(name, bronze.read(), self.as_of, width)
+                if on_fault == "fail":
+                    rows = failing_on_fault(rows, name)
+                path = target.next_path()
+                counts = write_checked(rows, path)
+                n_in = _stored(bronze.meta().get("rows_out"), bronze.read)
+                columns = [c for c in rows.columns if c != "faults"]
+                notes = {"input": key, "rows_in": n_in, "rows_out": counts["accepted"], "faults": counts,
+                         "folder": ACCEPTED, "columns": columns}
+                target.publish(path, notes)
+            except Exception as exc:
+                self._audit("silver", name, None, None, time.time() - start, "failed", str(exc) or repr(exc))
+                raise LoadError(f"silver.{name} failed to load: {_short(exc)}") from exc
+            self._audit("silver", name, n_in, counts["accepted"], time.time() - start, "ok")
+            return notes
+
+        try:
+            with split_writes(self.spark):
+                done = run_together({name: (lambda n=name: load(n)) for name in SOURCE_NAMES})
+        finally:
+            self.flush_audit()
+        rows = [
+            (n, done[n]["rows_in"], done[n]["rows_out"], *(done[n]["faults"][c] for c in ("refused", *FAULTS)))
+            for n in SOURCE_NAMES
+        ]
+        return self.spark.createDataFrame(rows, STRICT_REPORT_SCHEMA)
+
+    def refused(self, name: str) -> DataFrame:
+        """The silver rows of a table that its last strict load refused, with their `faults`."""
+        table = self.table("silver", name)
+        if not table.meta().get("faults", {}).get("refused"):
+            return checked_silver(name, self.table("bronze", name).read(), self.as_of, 0).limit(0)
+        return self.spark.read.parquet(f"{table.current_path()}/{REFUSED}")
+
+    def quarantine(self) -> DataFrame:
+        """A row per fault of every refused row: `table_name`, `column_name`, `reason` and the `row` as JSON."""
+        parts = [quarantined_faults(self.refused(n), n) for n in SOURCE_NAMES if self.table("silver", n).meta().get("faults")]
+        out = self.spark.createDataFrame([], QUARANTINE_SCHEMA)
+        for part in parts:
+            out = out.unionByName(part)
+        return out
+
     def _ensure_gold(self) -> dict:
         """Builds the star schema from silver as one version unless it is built from the current silver."""
         silver_paths = [self.table("silver", n).current_path() for n in SOURCE_NAMES]
