@@ -26,7 +26,7 @@ from tallyhouse.llm import (
     trie_bpe,
     url_filter,
 )
-from tallyhouse.plans.storage import shared_root
+from tallyhouse.plans.storage import materialize, shared_root
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -105,3 +105,9 @@ def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely every document is, by word classes learnt from six sevenths of them."""
     return class_ngrams.held_out_scores(_table(spark, source_dir, "documents"))
+
+
+def rule_ablation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each quality rule rejects, and what it alone does, from a stored ledger that a policy can be tuned on."""
+    ledger = materialize(quality_rules.ledger(_table(spark, source_dir, "documents")))
+    return quality_rules.ablation(ledger, quality_rules.STANDARD)
