@@ -14,11 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.operators import analytics as A
 from tallyhouse.operators import basket as B
+from tallyhouse.operators import buyers as BY
+from tallyhouse.operators import candidate_keys as CK
 from tallyhouse.operators import forecast as FC
 from tallyhouse.operators import gold as G
 from tallyhouse.operators import history as H
+from tallyhouse.operators import key_repairs as KR
+from tallyhouse.operators import margins as M
+from tallyhouse.operators import prices as PR
 from tallyhouse.operators import quality as Q
+from tallyhouse.operators import reconciliation as RC
 from tallyhouse.operators import reports as R
+from tallyhouse.operators import repurchase as RP
 from tallyhouse.operators import segments as SEG
 from tallyhouse.operators import silver as S
 from tallyhouse.operators import sketches as SK
@@ -265,11 +272,38 @@ def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return FC.revenue_forecast(FC.daily_category_sales(_gold(spark, source_dir)), horizon=3, as_of=DEFAULT_AS_OF)
 
 
+def product_margins(spark: SparkSession, source_dir: str) -> DataFrame:
+    silver = _silver(spark, source_dir)
+    return M.product_margins(silver.sales, silver.products)
+
+
+def repurchase_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RP.repurchase_scores(_gold(spark, source_dir).fact_sales)
+
+
+def active_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers per country in each trailing year, from the daily summaries kept with the published fact."""
+    gold, wh = _gold(spark, source_dir), _warehouse(spark, source_dir)
+    daily, version = wh.table("gold", "daily_buyers"), wh.gold_version().current_path()
+    if daily.meta().get("input") != version:
+        daily.replace(BY.daily_buyers(gold), {"input": version})
+    return BY.active_buyers(daily.read())
+
+
+def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RC.reconcile_revenue(_raw(spark, source_dir, "crm_sales_details"), _gold(spark, source_dir).fact_sales)
+
+
 # History.
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.customer_history(_raw(spark, source_dir, "crm_cust_info"))
 
 
+def customer_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    silver = _silver(spark, source_dir)
+    return H.customer_dimension_history(customer_history(spark, source_dir), silver.demographics, silver.locations)
+
+
 def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.product_cost_history(_raw(spark, source_dir, "crm_prd_info"))
 
@@ -394,6 +428,19 @@ def distinct_customer_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.distinct_rows(_gold(spark, source_dir).dim_customers)
 
 
+def unusual_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return PR.unusual_prices(_silver(spark, source_dir).sales)
+
+
+def suggest_key_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    gold = _gold(spark, source_dir)
+    return KR.suggest_key_repairs(_silver(spark, source_dir), gold.dim_products, gold.rows.get("dim_products"))
+
+
+def candidate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CK.candidate_key_report(_raw_tables(spark, source_dir))
+
+
 # Warehouse loads.  Tables live under a warehouse root kept per source folder
 # in the shared root; reruns replace tables and skip ones already built from
 # the same input.

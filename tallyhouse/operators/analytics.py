@@ -7,6 +7,9 @@ their partitions are bounded by the calendar, not by the sales volume.
 
 from __future__ import annotations
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -182,44 +185,53 @@ def customer_cohort_retention(gold: Gold) -> DataFrame:
     )
 
 
+class KeyLink(NamedTuple):
+    """Rows of one source that name a key of another."""
+
+    name: str
+    child: DataFrame
+    child_key: Column
+    parent: DataFrame
+    parent_key: Column
+    parent_rows: int | None
+
+
+def key_links(silver, products_dim: DataFrame, products_rows: int | None = None) -> list[KeyLink]:
+    """The five links between the sources, with their keys cleansed as the joins compare them."""
+    rows_of = getattr(silver, "rows", {}) or {}
+    customers = rows_of.get("crm_cust_info")
+    sales = silver.sales
+    return [
+        KeyLink("sales_customer", sales.where("sls_cust_id is not null"), F.col("sls_cust_id"), silver.customers, F.col("cst_id"), customers),
+        KeyLink("sales_product", sales.where("sls_prd_key is not null"), match_key("sls_prd_key"), products_dim,
+                match_key("product_number"), products_rows),
+        KeyLink("demographics_customer", silver.demographics, match_key("cid"), silver.customers, match_key("cst_key"), customers),
+        KeyLink("location_customer", silver.locations, match_key("cid"), silver.customers, match_key("cst_key"), customers),
+        KeyLink("product_category", silver.products, match_key("cat_id"), silver.categories, match_key("id"),
+                rows_of.get("erp_px_cat_g1v2")),
+    ]
+
+
 def key_match_rates(silver, products_dim: DataFrame, products_rows: int | None = None) -> DataFrame:
     """How many rows of each cross-source link find their parent key after cleansing.
 
     Parent keys are de-duplicated before each join; a parent table's known
     row count bounds its distinct keys for the broadcast check.
     """
-    rows_of = getattr(silver, "rows", {}) or {}
 
-    def rate(link: str, child: DataFrame, child_key: Column, parent_key: Column, parent: DataFrame,
-             only_keyed: bool, parent_rows: int | None = None) -> DataFrame:
-        parents = parent.select(parent_key.alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
+    def rate(link: KeyLink) -> DataFrame:
+        parents = link.parent.select(link.parent_key.alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
         parents = parents.withColumn("_hit", F.lit(True))
-        rows = child.select(child_key.alias("_child"))
-        if only_keyed:
-            rows = rows.where(F.col("_child").isNotNull())
-        joined = lookup_join(rows, parents, F.col("_child") == F.col("_parent"), "left", parent_rows,
+        rows = link.child.select(link.child_key.alias("_child"))
+        joined = lookup_join(rows, parents, F.col("_child") == F.col("_parent"), "left", link.parent_rows,
                              keys=(F.col("_child"), F.col("_parent")))
         return joined.agg(
-            F.lit(link).alias("link"),
+            F.lit(link.name).alias("link"),
             F.count(F.lit(1)).alias("total_rows"),
             F.count("_hit").alias("matched_rows"),
         )
 
-    customers = rows_of.get("crm_cust_info")
-    parts = [
-        rate("sales_customer", silver.sales, F.col("sls_cust_id"), F.col("cst_id"), silver.customers, True, customers),
-        rate("sales_product", silver.sales, match_key("sls_prd_key"), match_key("product_number"), products_dim, True,
-             products_rows),
-        rate("demographics_customer", silver.demographics, match_key("cid"), match_key("cst_key"), silver.customers,
-             False, customers),
-        rate("location_customer", silver.locations, match_key("cid"), match_key("cst_key"), silver.customers, False,
-             customers),
-        rate("product_category", silver.products, match_key("cat_id"), match_key("id"), silver.categories, False,
-             rows_of.get("erp_px_cat_g1v2")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = reduce(DataFrame.unionByName, map(rate, key_links(silver, products_dim, products_rows)))
     return out.select(
         "link", "total_rows", "matched_rows", (F.col("total_rows") - F.col("matched_rows")).alias("unmatched_rows")
     )

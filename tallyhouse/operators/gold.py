@@ -44,8 +44,8 @@ PRODUCT_KEY_ORDER = (
 )
 
 
-def customers_enriched(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """CRM customers with ERP birth date, gender and country, before numbering.
+def with_erp_attributes(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """CRM customers with the ERP birth date `bdate`, gender `_erp_gen` and country `_cntry`.
 
     Customer numbers are compared ignoring case and trailing spaces; a
     repeated ERP number multiplies the customer's rows.
@@ -56,9 +56,13 @@ def customers_enriched(customers: DataFrame, demographics: DataFrame, locations:
     keyed = c.withColumn("_c_key", match_key("cst_key"))
     joined = lookup_join(keyed, d, F.col("_c_key") == F.col("_d_key"), "left",
                          keys=(F.col("_c_key"), F.col("_d_key")))
-    joined = lookup_join(joined, loc, F.col("_c_key") == F.col("_l_key"), "left",
-                         keys=(F.col("_c_key"), F.col("_l_key")))
-    return joined.select(
+    return lookup_join(joined, loc, F.col("_c_key") == F.col("_l_key"), "left",
+                       keys=(F.col("_c_key"), F.col("_l_key")))
+
+
+def customers_enriched(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """CRM customers with ERP birth date, gender and country, before numbering."""
+    return with_erp_attributes(customers, demographics, locations).select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import cleanse as C
 from tallyhouse.functions.keys import match_key
+from tallyhouse.operators.gold import with_erp_attributes
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.silver import CUSTOMER_TIE_ORDER, PRODUCT_VERSION_ORDER
-from tallyhouse.operators.windows import latest_per_key, next_value, previous_value
+from tallyhouse.operators.windows import latest_per_key, next_value, number_rows, previous_value
 
 
 def customer_history(crm_cust_info: DataFrame) -> DataFrame:
@@ -35,6 +36,31 @@ def customer_history(crm_cust_info: DataFrame) -> DataFrame:
     )
 
 
+def customer_dimension_history(history: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension with a row per version, so that a sale can meet the attributes its customer had then.
+
+    ERP attributes carry no dates and hold for all versions; repeated ERP numbers
+    multiply rows, as in the plain dimension.  A version holds from `valid_from`
+    until just before `valid_to`.  `customer_version_key` numbers all rows without
+    gaps by customer, start and attributes.
+    """
+    rows = with_erp_attributes(history, demographics, locations).select(
+        F.col("cst_id").alias("customer_id"),
+        F.col("cst_key").alias("customer_number"),
+        F.col("cst_firstname").alias("first_name"),
+        F.col("cst_lastname").alias("last_name"),
+        F.col("_cntry").alias("country"),
+        F.col("cst_marital_status").alias("marital_status"),
+        C.resolve_gender("cst_gndr", "_erp_gen").alias("gender"),
+        F.col("bdate").alias("birthdate"),
+        "valid_from",
+        "valid_to",
+        "is_current",
+    )
+    order = [F.col(c).asc_nulls_first() for c in ("customer_id", "valid_from", "country", "gender", "birthdate")]
+    return number_rows(rows, order, "customer_version_key").select("customer_version_key", *rows.columns)
+
+
 def product_cost_history(crm_prd_info: DataFrame) -> DataFrame:
     """Each product version's cost beside the previous version's cost of the same raw key.
 
@@ -96,6 +122,19 @@ FROM (
     FROM crm_cust_info WHERE cst_id IS NOT NULL AND cst_create_date IS NOT NULL
 ) t WHERE rn = 1
 """
+CUSTOMER_DIMENSION_HISTORY_SQL = f"""
+SELECT row_number() OVER (ORDER BY customer_id NULLS FIRST, valid_from NULLS FIRST, country NULLS FIRST, gender NULLS FIRST,
+                                   birthdate NULLS FIRST) AS customer_version_key, *
+FROM (
+    SELECT h.cst_id AS customer_id, h.cst_key AS customer_number, h.cst_firstname AS first_name, h.cst_lastname AS last_name,
+           l.cntry AS country, h.cst_marital_status AS marital_status,
+           CASE WHEN h.cst_gndr <> 'n/a' THEN h.cst_gndr ELSE coalesce(d.gen, 'n/a') END AS gender,
+           d.bdate AS birthdate, h.valid_from, h.valid_to, h.is_current
+    FROM ({CUSTOMER_HISTORY_SQL}) h
+    LEFT JOIN silver_demographics d ON upper(rtrim(d.cid, ' ')) = upper(rtrim(h.cst_key, ' '))
+    LEFT JOIN silver_locations l ON upper(rtrim(l.cid, ' ')) = upper(rtrim(h.cst_key, ' '))
+) v
+"""
 PRODUCT_COST_HISTORY_SQL = """
 SELECT prd_id, replace(substr(prd_key, 1, 5), '-', '_') AS cat_id, substr(prd_key, 7) AS prd_key,
        CAST(prd_start_dt AS DATE) AS prd_start_dt, CAST(coalesce(prd_cost, 0) AS INTEGER) AS prd_cost,

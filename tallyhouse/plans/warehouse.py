@@ -38,7 +38,7 @@ from tallyhouse.plans.limits import (
 )
 from tallyhouse.plans.storage import VersionedTable, file_signature, qualified
 from tallyhouse.sources.csv_files import read_csv_extract
-from tallyhouse.sources.schemas import SOURCE_NAMES, SOURCE_SCHEMAS
+from tallyhouse.sources.schemas import SOURCE_FILES, SOURCE_NAMES, SOURCE_SCHEMAS
 from tallyhouse.sources.tables import LARGE_SOURCES, ensure_parallelism, read_source
 from tallyhouse.version import CODE_FINGERPRINT
 
@@ -62,6 +62,7 @@ STRICT_REPORT_SCHEMA = (
     "table_name string, rows_read bigint, rows_written bigint, rows_refused bigint, "
     "wide_text_rows bigint, bad_date_rows bigint, overflow_rows bigint"
 )
+FILE_REPORT_SCHEMA = "table_name string, file_name string, position int, column_name string, row_count bigint, null_count bigint"
 COUNT_REPORT_SCHEMA = "layer string, table_name string, row_count bigint"
 
 
@@ -192,6 +193,42 @@ class Warehouse:
         rows = [("bronze", n, done[n]["rows_in"], done[n]["rows_out"]) for n in SOURCE_NAMES]
         return self.spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
+    def load_source_files(self, folder: str, files: dict[str, str] = SOURCE_FILES) -> DataFrame:
+        """Loads the source CSV files, each under its own name, into bronze, binding columns by position.
+
+        Returns per table and column the rows loaded and the missing values among
+        them.  A line that doesn't fit the declared types fails its table's load,
+        naming the file, and the table keeps its contents.
+        """
+
+        def load(name: str) -> dict:
+            target, start, path = self.table("bronze", name), time.time(), f"{folder.rstrip('/')}/{files[name]}"
+            schema = SOURCE_SCHEMAS[name]
+            nulls = [F.count_if(F.col(f.name).isNull()).alias(f"null_{i}") for i, f in enumerate(schema.fields)]
+            try:
+                seen = Observation(f"bronze_{name}_{time.time_ns()}")
+                rows = read_csv_extract(self.spark, path, schema, quote='"')
+                version = target.next_path()
+                rows.observe(seen, F.count("*").alias("rows"), *nulls).write.parquet(version)
+                n = int(seen.get["rows"])
+                missing = [int(seen.get[f"null_{i}"]) for i in range(len(nulls))]
+                target.publish(version, {"input": path, "rows_in": n, "rows_out": n})
+            except Exception as exc:
+                self._audit("bronze", name, None, None, time.time() - start, "failed", str(exc) or repr(exc))
+                raise LoadError(f"bronze.{name} failed to load {files[name]}: {_short(exc)}") from exc
+            self._audit("bronze", name, n, n, time.time() - start, "ok")
+            return {"rows": n, "nulls": missing}
+
+        try:
+            done = run_together({name: (lambda n=name: load(n)) for name in SOURCE_NAMES})
+        finally:
+            self.flush_audit()
+        report = [
+            (name, files[name], i + 1, column, done[name]["rows"], done[name]["nulls"][i])
+            for name in SOURCE_NAMES for i, column in enumerate(SOURCE_SCHEMAS[name].names)
+        ]
+        return self.spark.createDataFrame(report, FILE_REPORT_SCHEMA)
+
     def load_silver(self) -> DataFrame:
         """Cleanses each bronze table into silver, replacing the previous contents."""
         done = self._ensure_silver()

@@ -88,3 +88,13 @@ SOURCE_SCHEMAS = {
 SOURCE_NAMES = tuple(SOURCE_SCHEMAS)
 
 SALES_COLUMNS = tuple(f.name for f in CRM_SALES_DETAILS.fields)
+
+# The CSV file each source delivers.
+SOURCE_FILES = {
+    "crm_cust_info": "cust_info.csv",
+    "crm_prd_info": "prd_info.csv",
+    "crm_sales_details": "sales_details.csv",
+    "erp_cust_az12": "cust_az12.csv",
+    "erp_loc_a101": "loc_a101.csv",
+    "erp_px_cat_g1v2": "px_cat_g1v2.csv",
+}

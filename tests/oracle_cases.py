@@ -5,7 +5,10 @@ from tallyhouse.operators import analytics as A
 from tallyhouse.operators import basket as B
 from tallyhouse.operators import gold as G
 from tallyhouse.operators import history as H
+from tallyhouse.operators import margins as M
+from tallyhouse.operators import prices as PR
 from tallyhouse.operators import quality as Q
+from tallyhouse.operators import reconciliation as RC
 from tallyhouse.operators import reports as R
 from tallyhouse.operators import silver as S
 from tallyhouse.sources import extract as X
@@ -94,5 +97,9 @@ CASES = {
     "stream_silver_sales": (jobs.stream_silver_sales, with_views("SELECT * FROM silver_sales")),
     "stream_daily_revenue": (jobs.stream_daily_revenue, with_views(SS.DAILY_REVENUE_SQL)),
     "upsert_customers_incremental": (jobs.upsert_customers_incremental, with_views("SELECT * FROM silver_customers")),
+    "product_margins": (jobs.product_margins, with_views(M.PRODUCT_MARGINS_SQL)),
+    "unusual_prices": (jobs.unusual_prices, with_views(PR.UNUSUAL_PRICES_SQL)),
+    "customer_dimension_history": (jobs.customer_dimension_history, with_views(H.CUSTOMER_DIMENSION_HISTORY_SQL)),
+    "reconcile_revenue": (jobs.reconcile_revenue, with_views(RC.RECONCILE_REVENUE_SQL)),
     "distinct_customer_rows": (jobs.distinct_customer_rows, with_views(Q.DISTINCT_CUSTOMER_ROWS_SQL)),
 }
