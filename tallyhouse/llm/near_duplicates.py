@@ -28,6 +28,7 @@ from tallyhouse.plans.storage import materialize
 
 SHINGLE, BANDS, ROWS = 5, 25, 5
 _BLOCK = 200
+_SLOTS = 1 << 27
 _SIZE = BANDS * ROWS
 
 
@@ -91,9 +92,10 @@ def _signed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 for i, v in zip(long, value.view(np.int64)):
                     bands[i] = v
             same = [xxhash.xxh3_128_digest(b" ".join(w)) if w else None for w in words]
+            weights = pa.array([max(0, len(w) - SHINGLE + 1) for w in words], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [ids[at : at + 500], pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "same", "bands"],
+                [ids[at : at + 500], pa.array(same, pa.binary()), weights, pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "same", "weight", "bands"],
             )
 
 
@@ -157,6 +159,27 @@ def _joined(least: float):
     return run
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose `doc_id` is among `ids`, and some more.
+
+    Ids are marked in a bitmap of fixed size, so this moves no text.  The more ids
+    there are, the more other texts pass; the joins that follow drop them.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(_SLOTS))
+    maps = ids.groupBy(F.shiftright(slot, 15).alias("at")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits"))
+    marked = np.zeros((_SLOTS >> 15, 1 << 12), np.uint8)
+    for at, bits in maps.collect():  # at most _SLOTS / 8 bytes
+        marked[at] = np.frombuffer(bits, np.uint8)
+    marked = marked.ravel()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column(2).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array(marked[slots >> 3] >> (slots & 7).astype(np.uint8) & 1, pa.uint8()).cast(pa.bool_()))
+
+    return texts.select("doc_id", "text", slot.alias("slot")).mapInArrow(run, "doc_id long, text string")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Those of the pairs (a, b) whose texts are similar enough."""
     b = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
@@ -180,19 +203,24 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     that share a doc_id count as one document; a null doc_id is dropped.
     """
     texts = only(docs, "doc_id", "text").where("doc_id is not null")
-    signed_texts = materialize(texts.mapInArrow(_signed_texts, "doc_id long, same binary, bands array<long>"))
-    first = signed_texts.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"))
+    signed_texts = materialize(texts.mapInArrow(_signed_texts, "doc_id long, same binary, weight long, bands array<long>"))
+    # Aggregates are stored before they are joined, as Spark then splits the rows of a hot key.
+    first = materialize(signed_texts.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first")))
     copies = signed_texts.join(first, "same").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     # Only one document of those with the same words goes on.
     bands = materialize(
         signed_texts.join(first, [signed_texts["same"] == first["same"], signed_texts["doc_id"] == first["first"]], "left_semi")
-        .select("doc_id", F.explode("bands").alias("band"))
+        .select("doc_id", "weight", F.explode("bands").alias("band"))
         .distinct()
     )
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("band", "a")
-    shared = materialize(bands.join(shared, "band").select("band", "a", F.col("doc_id").alias("b")))
-    pairs = shared.where("a < b").select("a", "b").distinct()
-    links = materialize(copies.union(_verified(pairs, texts, least)))
+    shared = bands.groupBy("band").agg(F.min(F.struct("doc_id", "weight")).alias("a"), F.max("doc_id").alias("b")).where("a.doc_id < b")
+    shared = bands.join(materialize(shared.select("band", "a")), "band")
+    # The similarity is at most the ratio of the texts' numbers of shingles.
+    alike = F.least("weight", "a.weight") >= least * F.greatest("weight", "a.weight") - 1e-9
+    shared = materialize(shared.select("band", F.col("a.doc_id").alias("a"), F.col("doc_id").alias("b"), alike.alias("alike")))
+    pairs = materialize(shared.where("a < b and alike").select("a", "b").distinct())
+    compared = _texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    links = materialize(copies.union(_verified(pairs, compared, least)))
     found = connected_components(links)
 
     part = shared.join(found.withColumnRenamed("node", "b"), "b", "left").select(
@@ -200,7 +228,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     )
     split = part.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("band")
     open_bands = materialize(part.join(split, "band"))
-    across = block_pairs(open_bands, "band", "doc_id", _BLOCK).join(texts, "doc_id").select("unit", "part", "text")
+    compared = _texts_of(texts, open_bands.select("doc_id"))
+    across = block_pairs(open_bands, "band", "doc_id", _BLOCK).join(compared, "doc_id").select("unit", "part", "text")
     across = across.repartition("unit").sortWithinPartitions("unit").mapInArrow(_joined(least), "a long, b long")
     found = connected_components(across.union(found))
     component = F.coalesce("component_id", "doc_id")

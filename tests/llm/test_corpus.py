@@ -289,3 +289,37 @@ def test_window_lists_round_trip():
     for n in range(len(docs) + 1):
         got = repeated_windows.listed_windows(repeated_windows.window_list(docs[:n], places[:n]))
         assert [a.tolist() for a in got] == [docs[:n].tolist(), places[:n].tolist()]
+
+
+def test_near_duplicate_links_match_brute_force(spark):
+    # Groups of texts that drift apart word by word, with repeated words, so that similarities lie around the threshold.
+    r, rows = random.Random(8), {}
+    for group in range(60):
+        words = prose(f"group {group}", r.choice([40, 90, 300]))
+        words += words[:10]
+        for i in range(5):
+            rows[10 * group + i] = " ".join(words)
+            for _ in range(r.choice([1, 1, 2, 4])):
+                words[r.randrange(len(words))] = prose(f"{group} {i}", 1)[0]
+    rows[900] = rows[3]
+    found = spark.createDataFrame([*rows.items(), (3, rows[3])], "doc_id long, text string").repartition(5)
+    got = {x.doc_id: x.component_id for x in near_duplicates.near_duplicates(found).collect()}
+
+    def shingles(text):
+        words = text.split()
+        out = {}
+        for k in range(len(words) - 4):
+            out[tuple(words[k : k + 5])] = out.get(tuple(words[k : k + 5]), 0) + 1
+        return out
+
+    bags, part = {i: shingles(t) for i, t in rows.items()}, {i: i for i in rows}
+    for a in rows:
+        for b in rows:
+            if a < b and (a // 10 == b // 10 or b == 900):
+                common = sum(min(n, bags[b].get(s, 0)) for s, n in bags[a].items())
+                if common >= 0.8 * (sum(bags[a].values()) + sum(bags[b].values()) - common):
+                    low, high = sorted((part[a], part[b]))
+                    part = {i: low if p == high else p for i, p in part.items()}
+    linked = {i for i, p in part.items() if i != p}
+    assert all(got[i] == i or part[got[i]] == part[i] for i in rows)  # no false link
+    assert sum(got[i] != i for i in linked) >= 0.97 * len(linked) > 50
