@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 
 def block_pairs(members: DataFrame, group: str, member: str, size: int) -> DataFrame:
-    """Adds `block` and `unit`: members of a group share one for every pair of its blocks, which hold about `size` members.
+    """Adds `unit`, `block` and `alone`: members of a group share a unit for every pair of its blocks, which hold about `size` members.
 
-    A member of a group with n blocks gets n rows.
+    A member of a group with n blocks gets n rows; `alone` marks the unit that pairs a block with itself.
     """
     blocks = members.groupBy(group).agg(F.ceil(F.count("*") / size).alias("blocks"))
     mine = F.pmod(F.xxhash64(F.col(member), F.lit(1)), F.col("blocks"))
@@ -27,6 +27,7 @@ def block_pairs(members: DataFrame, group: str, member: str, size: int) -> DataF
         .withColumn("mine", mine)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("unit", F.xxhash64(group, F.least("mine", "other"), F.greatest("mine", "other")))
+        .withColumn("alone", F.col("mine") == F.col("other"))
         .withColumnRenamed("mine", "block")
         .drop("blocks", "other")
     )

@@ -130,7 +130,7 @@ def train(
     known = only(labels, "doc_id", "toxic").where("doc_id is not null and toxic is not null")
     if prior is None:
         prior = known.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
-    prior = min(max(prior, 1e-3), 0.5)
+    prior = min(max(prior, 1e-3), 1 - 1e-3)
     lowest = lambda df, n: df.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     positive = lowest(known.where("toxic = 1"), max_positive).withColumn("positive", F.lit(True))
     other = lowest(only(docs, "doc_id").where("doc_id is not null"), max_unlabelled).withColumn("positive", F.lit(False))

@@ -166,6 +166,34 @@ def test_near_vectors_match_brute_force(spark):
     got = {r.vec_id: r for r in near_vectors.near_vectors(df).collect()}
     assert {i: r.n_links for i, r in got.items()} == dict(enumerate(links.tolist())) | {o[0]: 0 for o in odd}
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
+    linked = (unit @ unit.T >= 0.98) & (label[:, None] == label[None, :])
+    component = np.arange(len(x))
+    for _ in x:
+        component = np.where(linked, component[None, :], len(x)).min(1)
+    assert {i: got[i].component_id for i in range(len(x))} == dict(enumerate(component.tolist()))
+
+
+def test_a_repeated_vector_row_is_one_vector(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [0.0, 1.0], 1), (3, [0.0, 1.0], 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(3)
+    got = sorted(map(tuple, near_vectors.near_vectors(df).collect()))
+    assert got == [(1, 1, 1, True)] * 2 + [(2, 1, 1, False)] + [(3, 0, 3, True)] * 2
+
+
+def test_estimates_are_unbiased_and_within_their_bounds():
+    r = np.random.default_rng(7)
+    x = r.standard_normal((500, 64))
+    x[250:] = x[:250] + r.uniform(0, 1, (250, 1)) * r.standard_normal((250, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    guess, bound = near_vectors.estimates(*near_vectors.encoded(x))
+    other = ~np.eye(500, dtype=bool)
+    error = (guess - x @ x.T)[other]
+    assert abs(error.mean()) < 0.002 and (np.abs(guess - x @ x.T) <= bound)[other].all()
+
+
+def test_cells_grow_with_the_data():
+    shapes = [near_vectors.cell_shape(n, 0.98) for n in (10, 10**4, 10**9)]
+    assert [b for b, _ in shapes] == [8, 14, 30] and all(c < 60 for _, c in shapes)
 
 
 def test_trie_encodes_as_the_library_does(docs):
