@@ -47,13 +47,14 @@ def monthly_category_revenue(star: DataFrame) -> DataFrame:
 
 
 def revenue_forecast(
-    star: DataFrame, horizon: int = 3, as_of: str | None = None, seasonal_months: int = 24
+    star: DataFrame, horizon: int = 3, as_of: str | None = None
 ) -> DataFrame:
     """Revenue per category for the `horizon` months after the last month with sales of any category.
 
     Months without sales count as 0 up to that month.  Orders dated after
-    `as_of` are ignored.  Categories with less than `seasonal_months` months of
-    history, too few to tell a season from chance, get no seasonal effect.
+    `as_of` are ignored.  The effect of a calendar month seen n times is its mean
+    distance from the trend times (n - 1) / n: what was seen once may be chance,
+    and each further year makes it count for more.
 
     Columns: category, forecast_month, forecast_revenue (trend plus month-of-year
     effect, never below 0), trend_revenue, seasonal_effect (0 where there is none) and history_months.
@@ -75,9 +76,8 @@ def revenue_forecast(
     residuals = series.join(fit_k, F.col("category").eqNullSafe(F.col("_c"))).select(
         "category", F.month("month").alias("moy"), (F.col("revenue") - trend).alias("_resid"), "history_months"
     )
-    seasonal = residuals.where(F.col("history_months") >= seasonal_months).groupBy("category", "moy").agg(
-        F.avg("_resid").alias("seasonal_effect")
-    )
+    years = F.count("*")
+    seasonal = residuals.groupBy("category", "moy").agg((F.avg("_resid") * (years - 1) / years).alias("seasonal_effect"))
     ahead = fit_k.select(
         "_c", "_slope", "_intercept", "_mean", "history_months",
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"), "_last_t", "_last_month",

@@ -40,7 +40,8 @@ def reconcile_revenue(crm_sales_details: DataFrame, fact: DataFrame) -> DataFram
     copies = F.struct(
         (F.col("fact.n") - F.col("raw.n")).alias("n"), (F.col("fact.a") - F.col("raw.a") - F.col("change")).alias("a")
     )
-    both = found.join(reported).withColumn("join_copies", copies)  # one row each
+    one = found.unionByName(reported, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in ("raw", *reasons, "change", "fact")])
+    both = one.withColumn("join_copies", copies)
     rows = [F.struct(F.lit(s).alias("step"), F.col(s)["n"].alias("line_count"), F.col(s)["a"].alias("amount")) for s in ("raw", *reasons, "join_copies", "fact")]
     return both.select(F.inline(F.array(*rows)))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.schemas import CRM_SALES_EXTRACT, SOURCE_SCHEMAS
 
 
-# The fact-sized extracts, spread over all cores when their files are few.
+# The fact-sized extracts, spread over all cores when loaded from few files.
 LARGE_SOURCES = ("crm_sales_details", "crm_sales_extract")
 
 
@@ -26,8 +26,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw extract stored as Parquet, read with its declared schema.
 
     Only the declared columns are read, so a wider file still loads and Parquet
-    column pruning and filter pushdown apply to every later step.  The
-    fact-sized extract is spread over all cores when its files are few.
+    column pruning and filter pushdown apply to every later step.
     """
     schema = SOURCE_SCHEMAS[name]
     path = source_path(source_dir, name)
@@ -35,25 +34,24 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     missing = [c for c in schema.fieldNames() if c.lower() not in stored]
     if missing:
         raise MissingColumns(f"{name} lacks the column {', '.join(missing)}")
-    df = spark.read.schema(schema).parquet(path)
-    return ensure_parallelism(df) if name in LARGE_SOURCES else df
+    return spark.read.schema(schema).parquet(path)
 
 
 def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
     """Spreads a file scan that yields fewer splits than the cluster has cores.
 
     A large table stored as one Parquet row group reads as a single task.
-    Rows are dealt to `minimum` partitions by their position in the scan,
-    which a retried task reproduces exactly, so the shuffle needs neither a
-    sort nor a hash of the row (copies of one row are spread like any other).
+    Rows are dealt in turn to `minimum` partitions by their position in the
+    scan, which a retried task reproduces exactly, so the shuffle needs neither
+    a sort nor a hash of the row, and every partition gets its share.  Filters
+    don't pass this step, so it belongs where whole tables are loaded.
     A scan that already has enough splits, as any large input on a cluster
     does, is returned unchanged.
     """
     want = minimum or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
         return df
-    slot = F.monotonically_increasing_id() % want
-    return df.withColumn("_slot", slot).repartition(want, "_slot").drop("_slot")
+    return df.repartitionById(want, (F.monotonically_increasing_id() % want).cast("int"))
 
 
 def read_sales_extract(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import jobs
+from tallyhouse.sources.tables import ensure_parallelism
 from tests.conftest import data_dir
 from tests.oracle_cases import CASES
 
@@ -37,3 +39,11 @@ def test_fact_scan_reads_only_needed_columns(spark):
 def test_raw_filters_reach_the_parquet_scan(spark):
     plan = _plan(jobs.check_costs(spark, data_dir("sf0.001")))
     assert "PushedFilters: [Or(LessThan(prd_cost,0),IsNull(prd_cost))]" in plan
+    plan = _plan(jobs.preview_zero_dates(spark, data_dir("sf0.001")))
+    assert "LessThanOrEqual(sls_order_dt,0)" in plan
+
+
+def test_spread_rows_fill_every_partition(spark):
+    rows = ensure_parallelism(spark.range(0, 8000, numPartitions=1), 16)
+    sizes = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert [r["count"] for r in sizes] == [500] * 16
