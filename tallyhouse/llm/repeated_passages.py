@@ -177,7 +177,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     known = min_words - span + 1
     texts = only(docs, "doc_id", "text").where("doc_id is not null")
     anchors = materialize(texts.mapInArrow(_anchors(min_words, span), "seed long, doc_id long, place int"))
-    again = anchors.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    # Stored before it is joined, as Spark then splits the anchors of a very common seed.
+    again = materialize(anchors.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"))
     wanted = anchors.join(again, "seed").groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
     suffixes = texts.join(wanted, "doc_id").select("doc_id", "text", "places").mapInArrow(
         _suffixes(known, min_words - known), "words binary, before binary, after binary, doc_id long, place int"
