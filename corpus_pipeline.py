@@ -18,22 +18,27 @@ from tallyhouse.plans.storage import shared_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Documents that a model learnt from the folder's `labels` doesn't find toxic; all columns stay."""
     return toxicity.drop_toxic(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Documents that the standard quality policy keeps; all columns stay."""
     return quality_rules.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """One document of each group of near duplicates, that of the smallest doc_id; all columns stay."""
     return near_duplicates.keep_one_of_each(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """All documents, without passages of 50 words or more that stand earlier; `n_chars` follows the text."""
     return repeated_passages.cut_repeats(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """The pieces of all documents' token ids in sequences of at most 4096, with the place of each."""
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 
