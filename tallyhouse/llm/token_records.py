@@ -32,6 +32,12 @@ class DamagedRecord(ValueError):
     pass
 
 
+def store_uri(folder: str) -> str:
+    """The folder's address for pyarrow, which knows S3 by another scheme than Spark."""
+    scheme, separator, rest = folder.partition("://")
+    return f"s3://{rest}" if separator and scheme in ("s3a", "s3n") else folder
+
+
 def masked_crc(data: bytes) -> int:
     """A CRC-32, rotated and shifted so that data which itself holds checksums stays well protected."""
     crc = zlib.crc32(data)
@@ -62,7 +68,7 @@ def unframe(record: bytes) -> np.ndarray:
 def _writer(folder: str, tokenizer_file: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_tokens(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = fs.FileSystem.from_uri(store_uri(folder))
         task = TaskContext.get()
         # A repeated attempt writes a file of its own; the index names only those of attempts that succeeded.
         name = f"{task.partitionId():06d}-{uuid.uuid4().hex}.records"
@@ -97,7 +103,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     is the end id alone; a null doc_id comes first; repeated rows are all
     written; no rows give an empty index.
     """
-    store, base = fs.FileSystem.from_uri(folder)
+    store, base = fs.FileSystem.from_uri(store_uri(folder))
     store.create_dir(base, recursive=True)
     ordered = only(docs, "doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(_writer(folder, tokenizer_file, end_id), _INDEX).write.parquet(f"{folder}/index")
@@ -105,7 +111,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
 
 def _reader(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = fs.FileSystem.from_uri(store_uri(folder))
         for batch in batches:
             rows = batch.to_pylist()
             at = 0

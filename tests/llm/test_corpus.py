@@ -238,6 +238,14 @@ def test_token_records_round_trip(spark, docs, scratch_dir):
         before += len(ids)
 
 
+def test_records_of_no_documents_and_of_repeated_rows(spark, scratch_dir):
+    for name, rows in {"none": [], "repeated": [(1, "a b"), (1, "a b"), (2, None)]}.items():
+        folder = f"file://{scratch_dir}/{name}"
+        token_records.write_records(spark.createDataFrame(rows, "doc_id long, text string"), folder, WORD_BPE)
+        assert sorted(r.doc_id for r in token_records.read_records(spark, folder).collect()) == [r[0] for r in rows]
+    assert token_records.store_uri("s3a://bucket/a") == "s3://bucket/a" and token_records.store_uri("/a/b") == "/a/b"
+
+
 def test_a_damaged_record_is_noticed():
     record = token_records.frame(np.array([1, 70_000], np.uint32))
     assert token_records.unframe(record).tolist() == [1, 70_000]
