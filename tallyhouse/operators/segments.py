@@ -1,10 +1,10 @@
 """Customer segments by recency, frequency and spend (RFM) with k-means.
 
 Features are standardized with population statistics.  Spark ML's k-means
-(k-means|| initialisation) finds the centres; then Lloyd steps run as
-DataFrame jobs until no customer changes segment, so the result is a true
-k-means fixed point: every customer is nearest its own segment's mean.
-Only the k centres (k x 3 numbers) ever reach the driver.
+(k-means|| initialisation) finds the centres, and grouped means move them until
+they rest.  Then customers are assigned, and reassigned if any lies nearer another
+segment's mean, so the result is a true k-means fixed point.  Between steps only
+the k centres (k x 3 numbers) are kept; customers are written once they rest.
 """
 
 from __future__ import annotations
@@ -65,6 +65,20 @@ def _discard(df: DataFrame) -> None:
         remove_created(df.sparkSession, folder)
 
 
+def _settled(points: DataFrame, centers: list, steps: int = 50) -> list:
+    """The centres after moving each to its customers' mean, until none moves, one has no customers left, or `steps` are done."""
+    for _ in range(steps):
+        means = points.groupBy(_nearest(centers, None).alias("segment")).agg(*[F.avg(z).alias(z) for z in Z]).collect()
+        if len(means) < len(centers):
+            break
+        new = [[r[z] for z in Z] for r in sorted(means, key=lambda r: r["segment"])]
+        still = all(abs(a - b) < 1e-12 for old, now in zip(centers, new) for a, b in zip(old, now))
+        centers = new
+        if still:
+            break
+    return centers
+
+
 def customer_segments(summary: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     points = materialize(standardized_rfm(summary))
     n = points.count()
@@ -74,6 +88,8 @@ def customer_segments(summary: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     vectors = VectorAssembler(inputCols=list(Z), outputCol="_v").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50, tol=0.0).fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
+    if len(centers) == k:
+        centers = _settled(points, centers)
     assigned = materialize(points.withColumn("segment", _nearest(centers, None).cast("int")))
     _discard(points)
     while True:
@@ -93,10 +109,9 @@ def customer_segments(summary: DataFrame, k: int = 4, seed: int = 7) -> DataFram
             continue
         centers = [by_segment[s] for s in range(k)]
         moved = assigned.withColumn("_next", _nearest(centers, F.col("segment")).cast("int"))
-        moved = materialize(moved)
-        changes = moved.where(F.col("_next") != F.col("segment")).count()
-        _discard(assigned)
-        assigned = moved.drop("segment").withColumnRenamed("_next", "segment")
-        if changes == 0:
+        if moved.where(F.col("_next") != F.col("segment")).isEmpty():
             break
+        moved = materialize(moved.drop("segment").withColumnRenamed("_next", "segment"))
+        _discard(assigned)
+        assigned = moved
     return assigned.select("customer_key", *Z, "segment")
