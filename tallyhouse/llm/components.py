@@ -21,8 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until only stars are left: every node links its larger
     neighbours, then itself and its smaller ones, to the smallest node around it.
-    Minima are taken before rows are joined, so a node with very many edges does
-    not gather them in one task.  No edges give no rows.
+    Minima are combined before they are shuffled.  The joins that follow still deal
+    edges by node, so those of one node meet in one task.  No edges give no rows.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges = materialize(edges)
