@@ -1,26 +1,34 @@
 """Removing every 20-word window that already stands earlier in the corpus.
 
-A window is a block of ten words and the block after it.  Tasks send the
-windows they read to the bucket of their hash, packed into a few bytes each; a
-bucket sees all copies of a window and keeps the earliest.  Overlapping windows
-add up to maximal repeats.
+The corpus is its own index: of every text the blocks of ten words at places 0,
+10, 20 and so on, which don't overlap.  Every rolling run of ten words is looked
+up there.  A copied window holds a whole block of the text it was copied from, so
+each copy is hit at least once, wherever it starts.
+
+Hits are then extended.  All 20-word windows that hold a block found again are
+compared with each other as wholes, and those with an earlier copy go.  Where
+they overlap they add up to maximal repeats.
+
+Both look-ups send what a task read to the bucket of its hash, packed into a few
+bytes each.  What repeats within a task is settled there and leaves it once.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.blocks_of_groups import units
-from tallyhouse.llm.texts import WordHashes, mixed, only, raw_texts, salt, window_hashes
+from tallyhouse.llm.texts import WordHashes, mixed, only, raw_texts, window_hashes
 
 BLOCK = 10
+WINDOW = 2 * BLOCK  # long enough to hold a whole block of the index wherever it starts
 _LOT_WORDS = 1_500_000
 _PACKED = "bucket int, hashes binary, windows binary"
+_PLACES = "doc_id long, places binary"
 
 
 def squeezed(values: np.ndarray) -> bytes:
@@ -53,16 +61,33 @@ def listed_windows(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(steps), total - (total - places)[new][np.cumsum(new) - 1]
 
 
-def later_copies(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _groups(order: np.ndarray, *hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in an order a new hash begins, and the number of each element's hash."""
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for h in hashes:
+        new[1:] |= h[order][1:] != h[order][:-1]
+    return new, np.cumsum(new) - 1
+
+
+def later_copies(docs: np.ndarray, places: np.ndarray, *hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order of the windows, and whether each in that order has an equal at an earlier place."""
-    order = np.lexsort((places, docs, hashes))
-    h, d, p = hashes[order], docs[order], places[order]
-    new = np.ones(len(h), bool)
-    new[1:] = h[1:] != h[:-1]
-    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    order = np.lexsort((places, docs, *hashes))
+    new, group = _groups(order, *hashes)
+    d, p = docs[order], places[order]
+    first = np.flatnonzero(new)[group]
     return order, (d != d[first]) | (p != p[first])
 
 
+def blocks_again(places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One block per hash, from the index if it holds one; the blocks that share a hash; and those that share it with the index."""
+    order = np.lexsort((places % BLOCK != 0, hashes))
+    new, group = _groups(order, hashes)
+    shared = np.bincount(group)[group] > 1
+    indexed = (places[order[new]] % BLOCK == 0)[group]
+    return np.sort(order[new]), np.sort(order[shared]), order[shared & indexed]
+
+
 def _binned(docs: np.ndarray, places: np.ndarray, bins: int) -> pa.RecordBatch:
     """Removed windows, a row per bin of documents rather than per document."""
     home = (mixed(docs.view(np.uint64)) % np.uint64(bins)).astype(np.int32)
@@ -83,53 +108,88 @@ def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(docs[cuts]), pa.array(rows, pa.binary())], ["doc_id", "places"])
 
 
-def _packed(buckets: int):
-    def lot(docs: list[int], words: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(np.array(docs), kind="stable")
-        sizes = np.array([len(words[i]) - 2 * BLOCK + 1 for i in order])
-        blocks = [window_hashes(words[i], BLOCK) for i in order]
-        hashes = np.concatenate([mixed(b[:-BLOCK] * salt(1) + b[BLOCK:]) for b in blocks])
-        doc = np.repeat(np.array(docs)[order], sizes)
-        place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        order, later = later_copies(hashes, doc, place)
-        # Copies within the lot are settled here, so a very common window leaves it once.
-        known, sent = np.sort(order[later]), np.sort(order[~later])
-        bucket = (hashes[sent] % np.uint64(buckets)).astype(np.int32)
-        sent = sent[np.argsort(bucket, kind="stable")]
-        ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-        # The bucket is the hash's remainder, so the quotient tells the rest.
-        rest = hashes // np.uint64(buckets)
-        rows = [(b, squeezed(rest[s]), window_list(doc[s], place[s])) for b, s in enumerate(np.split(sent, ends[:-1])) if len(s)]
-        if len(known):
-            rows.append((int(hashes[0] % np.uint64(buckets)), None, window_list(doc[known], place[known])))
-        kinds = pa.int32(), pa.binary(), pa.binary()
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["bucket", "hashes", "windows"])
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Rows as (doc_id, words, other columns), in lots of about `_LOT_WORDS` words by doc_id; texts shorter than a window are left out."""
+    rows, held = [], 0
+    for batch in batches:
+        columns = batch.column(0).to_pylist(), raw_texts(batch.column(1)), *(c.to_pylist() for c in batch.columns[2:])
+        for doc, text, *more in zip(*columns):
+            words = text.split()
+            if len(words) < WINDOW:
+                continue
+            rows.append((doc, words, *more))
+            held += len(words)
+            if held >= _LOT_WORDS:
+                yield sorted(rows, key=lambda row: row[0])
+                rows, held = [], 0
+    if rows:
+        yield sorted(rows, key=lambda row: row[0])
+
+
+def _dealt(
+    buckets: int, hashes: np.ndarray, kept: list[np.ndarray], docs: np.ndarray, places: np.ndarray, sent: np.ndarray, settled: np.ndarray
+) -> pa.RecordBatch:
+    """A row per bucket of `hashes` with what is `kept` of those `sent`, and one without hashes for what is `settled`."""
+    bucket = (hashes[sent] % np.uint64(buckets)).astype(np.int32)
+    sent = sent[np.argsort(bucket, kind="stable")]
+    ends = np.cumsum(np.bincount(bucket, minlength=buckets))
+    parts = enumerate(np.split(sent, ends[:-1]))
+    rows = [(b, squeezed(np.concatenate([k[s] for k in kept])), window_list(docs[s], places[s])) for b, s in parts if len(s)]
+    if len(settled):
+        rows.append((int(hashes[0] % np.uint64(buckets)), None, window_list(docs[settled], places[settled])))
+    kinds = pa.int32(), pa.binary(), pa.binary()
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["bucket", "hashes", "windows"])
+
+
+def _blocks(buckets: int, bits: int):
+    """Every run of ten words: the blocks of the index and what is looked up in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        docs, words, held = [], [], 0
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), raw_texts(batch.column(1))):
-                split = text.split()
-                if len(split) < 2 * BLOCK:
-                    continue
-                docs.append(doc)
-                words.append(hashes.of(split))
-                held += len(split)
-                if held >= _LOT_WORDS:
-                    yield from lot(docs, words)
-                    docs, words, held = [], [], 0
-        if docs:
-            yield from lot(docs, words)
+        of_words = WordHashes()
+        for lot in _lots(batches):
+            own = [window_hashes(of_words.of(words), BLOCK) for _, words in lot]
+            docs = np.repeat([doc for doc, _ in lot], [len(h) for h in own])
+            places, hashes = np.concatenate([np.arange(len(h)) for h in own]), np.concatenate(own)
+            sent, settled, _ = blocks_again(places, hashes)
+            # The bucket tells the hash's remainder.  Of the rest some bits do, as false hits are found out later.
+            rest = hashes // np.uint64(buckets) & np.uint64(2**bits - 1)
+            yield _dealt(buckets, hashes, [rest], docs, places, sent, settled)
 
     return run
 
 
-def _removed(bins: int):
+def windows_around(hits: np.ndarray, n_words: int) -> np.ndarray:
+    """Places of all windows in a text of `n_words` words that hold a block which starts at one of `hits`."""
+    change = np.zeros(n_words + 1, np.int64)
+    np.add.at(change, np.maximum(hits.astype(np.int64) - (WINDOW - BLOCK), 0), 1)
+    np.add.at(change, hits + 1, -1)
+    return np.flatnonzero(np.cumsum(change)[: n_words - WINDOW + 1])
+
+
+def _windows(buckets: int):
+    """The windows around every hit, by 128 bits of hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_words = WordHashes(), WordHashes(seed=1)
+        for lot in _lots(batches):
+            at = [windows_around(np.frombuffer(hits, "<u4"), len(words)) for _, words, hits in lot]
+            docs, places = np.repeat([doc for doc, *_ in lot], [len(a) for a in at]), np.concatenate(at)
+            if not len(places):
+                continue
+            a, b = (np.concatenate([window_hashes(h.of(words), WINDOW)[p] for (_, words, _), p in zip(lot, at)]) for h in of_words)
+            order, later = later_copies(docs, places, a, b)
+            yield _dealt(buckets, a, [a // np.uint64(buckets), b], docs, places, np.sort(order[~later]), np.sort(order[later]))
+
+    return run
+
+
+def _found(bins: int, parts: int, chosen: Callable[..., np.ndarray]):
+    """What is `chosen` among the places in each bucket, from their documents, places and `parts` hashes, and what was settled before."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, places, held = [], [], 0
         for unit in units(batches):
-            own: tuple[list, list, list] = ([], [], [])
+            own = []
             for h, windows in zip(unit.column(1).to_pylist(), unit.column(2).to_pylist()):
                 d, p = listed_windows(windows)
                 if h is None:
@@ -137,14 +197,13 @@ def _removed(bins: int):
                     places.append(p)
                     held += len(d)
                 else:
-                    for to, value in zip(own, (restored(h), d, p)):
-                        to.append(value)
-            if own[0]:
-                h, d, p = map(np.concatenate, own)
-                order, later = later_copies(h, d, p)
-                docs.append(d[order[later]])
-                places.append(p[order[later]])
-                held += len(docs[-1])
+                    own.append((d, p, *np.split(restored(h), parts)))
+            if own:
+                d, p, *hashes = map(np.concatenate, zip(*own))
+                found = chosen(d, p, *hashes)
+                docs.append(d[found])
+                places.append(p[found])
+                held += len(found)
             if held > 4_000_000:
                 yield _binned(np.concatenate(docs), np.concatenate(places), bins)
                 docs, places, held = [], [], 0
@@ -154,6 +213,15 @@ def _removed(bins: int):
     return run
 
 
+def _hit(docs: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return blocks_again(places, hashes)[2]
+
+
+def _later(docs: np.ndarray, places: np.ndarray, *hashes: np.ndarray) -> np.ndarray:
+    order, later = later_copies(docs, places, *hashes)
+    return order[later]
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -164,7 +232,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 gone = np.zeros(len(words) + 1, np.int64)
                 starts = np.frombuffer(parts, "<u4")
                 np.add.at(gone, starts, 1)
-                np.add.at(gone, starts + 2 * BLOCK, -1)
+                np.add.at(gone, starts + WINDOW, -1)
                 kept = [w for w, g in zip(words, np.cumsum(gone).tolist()) if not g]
             rows.append((len(words), len(words) - len(kept), b" ".join(kept)))
         n, removed, kept = zip(*rows) if rows else ([], [], [])
@@ -174,7 +242,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeated_windows(docs: DataFrame) -> DataFrame:
+def remove_repeated_windows(docs: DataFrame, bits: int = 32) -> DataFrame:
     """Per document `doc_id`, `n_words`, `n_removed` and `kept`, its remaining words joined by single spaces.
 
     A word is removed if a window of 20 consecutive words covers it whose words
@@ -182,15 +250,24 @@ def remove_repeated_windows(docs: DataFrame) -> DataFrame:
     windows are judged on the texts as given.
 
     Needs `doc_id` and `text`; other columns are ignored.  Words are split at
-    white space and compared as they are, by 64-bit hashes of windows.  Null and
-    empty texts have no words.  Rows that repeat a doc_id must repeat its text,
+    white space and compared as they are, whole windows by 128-bit hashes.  Null
+    and empty texts have no words.  Rows that repeat a doc_id must repeat its text,
     and are all returned; a null doc_id is dropped.
+
+    Blocks are looked up by `bits` bits of their hash beside those that tell its
+    bucket.  Fewer take less room and cause more false hits, but never change the result.
     """
     texts = only(docs, "doc_id", "text").where("doc_id is not null")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets, bins = 16 * partitions, 2 * partitions  # every task may return a row per bin, so there are fewer of them
-    packed = texts.mapInArrow(_packed(buckets), _PACKED)
-    removed = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_removed(bins), "bin int, windows binary")
-    per_document = removed.repartition("bin").sortWithinPartitions("bin").mapInArrow(_by_document, "doc_id long, places binary")
-    joined = texts.join(per_document, "doc_id", "left").select("doc_id", "text", "places")
+
+    def by_document(packed: DataFrame, parts: int, chosen: Callable[..., np.ndarray]) -> DataFrame:
+        dealt = packed.repartition("bucket").sortWithinPartitions("bucket")
+        found = dealt.mapInArrow(_found(bins, parts, chosen), "bin int, windows binary")
+        return found.repartition("bin").sortWithinPartitions("bin").mapInArrow(_by_document, _PLACES)
+
+    # Both joins read the texts from one shuffle.
+    hits = by_document(texts.mapInArrow(_blocks(buckets, bits), _PACKED), 1, _hit)
+    around = texts.join(hits, "doc_id").select("doc_id", "text", "places").mapInArrow(_windows(buckets), _PACKED)
+    joined = texts.join(by_document(around, 2, _later), "doc_id", "left").select("doc_id", "text", "places")
     return joined.mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept string")

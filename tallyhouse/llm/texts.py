@@ -23,14 +23,15 @@ def raw_texts(column: pa.Array) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hashes of words, the same in every process; forgets all words once `limit` are held."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 400_000, seed: int = 0):
         super().__init__()
         self.limit = limit
+        self.seed = seed
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:
             self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
+        value = self[word] = xxhash.xxh64_intdigest(word, self.seed)
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:

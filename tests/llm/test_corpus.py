@@ -52,11 +52,11 @@ def words_of(text):
     return (text or "").encode().split()
 
 
-def repeated(size):
+def repeated(size, texts=TEXTS):
     """Per document the positions that an earlier window of `size` words covers."""
     seen, found = set(), {}
-    for i in sorted(TEXTS):
-        words, found[i] = words_of(TEXTS[i]), set()
+    for i in sorted(texts):
+        words, found[i] = words_of(texts[i]), set()
         for k in range(len(words) - size + 1):
             window = tuple(words[k : k + size])
             if window in seen:
@@ -73,6 +73,23 @@ def test_repeated_windows_match_brute_force(docs):
         assert got[i] == (len(words), len(gone[i]), b" ".join(w for k, w in enumerate(words) if k not in gone[i]).decode())
 
 
+@pytest.mark.parametrize("bits", [32, 0])  # without bits all blocks of a bucket look alike
+def test_repeats_at_any_offset_go_even_if_hashes_collide(spark, bits):
+    r = random.Random(5)
+    shared = [prose(f"shared {i}", r.randrange(12, 45)) for i in range(12)]
+    found = {}
+    for i in range(150):
+        parts = [r.choice(shared)[r.randrange(4) :] if r.random() < 0.5 else prose(f"{i} {k}", r.randrange(25)) for k in range(6)]
+        found[i] = " ".join(sum(parts, []))
+    gone = repeated(20, found)
+    assert 1000 < sum(map(len, gone.values()))
+    rows = spark.createDataFrame([*found.items(), (7, found[7]), (None, found[8])], "doc_id long, text string").repartition(9)
+    got = repeated_windows.remove_repeated_windows(rows, bits).collect()
+    assert sorted(x.doc_id for x in got) == sorted([*found, 7])
+    for x in got:
+        assert x.kept == " ".join(w for k, w in enumerate(found[x.doc_id].split()) if k not in gone[x.doc_id])
+
+
 def test_repeated_passages_cover_what_brute_force_finds(docs):
     covered = {i: set() for i in TEXTS}
     for r in repeated_passages.repeated_passages(docs).collect():
