@@ -20,13 +20,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks_of_groups import units
 from tallyhouse.llm.texts import WordHashes, mixed, only, raw_texts, window_hashes
+from tallyhouse.plans.storage import materialize
 
 BLOCK = 10
 WINDOW = 2 * BLOCK  # long enough to hold a whole block of the index wherever it starts
 _LOT_WORDS = 1_500_000
+_BUCKET_HITS = 200_000  # in one bucket of windows; each hit has at most eleven windows around it
 _PACKED = "bucket int, hashes binary, windows binary"
 _PLACES = "doc_id long, places binary"
 
@@ -167,7 +170,7 @@ def windows_around(hits: np.ndarray, n_words: int) -> np.ndarray:
 
 
 def _windows(buckets: int):
-    """The windows around every hit, by 128 bits of hash."""
+    """The windows around every hit, by 96 bits of hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_words = WordHashes(), WordHashes(seed=1)
@@ -178,7 +181,7 @@ def _windows(buckets: int):
                 continue
             a, b = (np.concatenate([window_hashes(h.of(words), WINDOW)[p] for (_, words, _), p in zip(lot, at)]) for h in of_words)
             order, later = later_copies(docs, places, a, b)
-            yield _dealt(buckets, a, [a // np.uint64(buckets), b], docs, places, np.sort(order[~later]), np.sort(order[later]))
+            yield _dealt(buckets, a, [a // np.uint64(buckets), b & np.uint64(2**32 - 1)], docs, places, np.sort(order[~later]), np.sort(order[later]))
 
     return run
 
@@ -250,7 +253,7 @@ def remove_repeated_windows(docs: DataFrame, bits: int = 32) -> DataFrame:
     windows are judged on the texts as given.
 
     Needs `doc_id` and `text`; other columns are ignored.  Words are split at
-    white space and compared as they are, whole windows by 128-bit hashes.  Null
+    white space and compared as they are, whole windows by 96-bit hashes.  Null
     and empty texts have no words.  Rows that repeat a doc_id must repeat its text,
     and are all returned; a null doc_id is dropped.
 
@@ -266,8 +269,9 @@ def remove_repeated_windows(docs: DataFrame, bits: int = 32) -> DataFrame:
         found = dealt.mapInArrow(_found(bins, parts, chosen), "bin int, windows binary")
         return found.repartition("bin").sortWithinPartitions("bin").mapInArrow(_by_document, _PLACES)
 
+    hits = materialize(by_document(texts.mapInArrow(_blocks(buckets, bits), _PACKED), 1, _hit))
+    n_hits = (hits.agg(F.sum(F.octet_length("places"))).first()[0] or 0) // 4
     # Both joins read the texts from one shuffle.
-    hits = by_document(texts.mapInArrow(_blocks(buckets, bits), _PACKED), 1, _hit)
-    around = texts.join(hits, "doc_id").select("doc_id", "text", "places").mapInArrow(_windows(buckets), _PACKED)
+    around = texts.join(hits, "doc_id").select("doc_id", "text", "places").mapInArrow(_windows(n_hits // _BUCKET_HITS + 1), _PACKED)
     joined = texts.join(by_document(around, 2, _later), "doc_id", "left").select("doc_id", "text", "places")
     return joined.mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept string")
