@@ -23,6 +23,7 @@ from tallyhouse.operators import key_repairs as KR
 from tallyhouse.operators import margins as M
 from tallyhouse.operators import prices as PR
 from tallyhouse.operators import quality as Q
+from tallyhouse.operators import recommendations as RD
 from tallyhouse.operators import reconciliation as RC
 from tallyhouse.operators import reports as R
 from tallyhouse.operators import repurchase as RP
@@ -281,6 +282,10 @@ def repurchase_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return RP.repurchase_scores(_gold(spark, source_dir).fact_sales)
 
 
+def recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RD.recommend_products(_gold(spark, source_dir).fact_sales)
+
+
 def active_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers per country in each trailing year, from the daily summaries kept with the published fact."""
     gold, wh = _gold(spark, source_dir), _warehouse(spark, source_dir)
