@@ -212,23 +212,26 @@ def key_links(silver, products_dim: DataFrame, products_rows: int | None = None)
     ]
 
 
-def key_match_rates(silver, products_dim: DataFrame, products_rows: int | None = None) -> DataFrame:
-    """How many rows of each cross-source link find their parent key after cleansing.
+def linked_keys(link: KeyLink) -> DataFrame:
+    """Each child key `_child` with its number of `_rows`, and the parent key `_parent` it finds, if any.
 
-    Parent keys are de-duplicated before each join; a parent table's known
-    row count bounds its distinct keys for the broadcast check.
+    Keys are gathered before the join, which so follows their number, and a key
+    that many rows share is as light as any other.
     """
+    parents = link.parent.select(link.parent_key.alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
+    keys = link.child.groupBy(link.child_key.alias("_child")).agg(F.count(F.lit(1)).alias("_rows"))
+    return lookup_join(keys, parents, F.col("_child") == F.col("_parent"), "left", link.parent_rows)
+
+
+def key_match_rates(silver, products_dim: DataFrame, products_rows: int | None = None) -> DataFrame:
+    """How many rows of each cross-source link find their parent key after cleansing."""
 
     def rate(link: KeyLink) -> DataFrame:
-        parents = link.parent.select(link.parent_key.alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
-        parents = parents.withColumn("_hit", F.lit(True))
-        rows = link.child.select(link.child_key.alias("_child"))
-        joined = lookup_join(rows, parents, F.col("_child") == F.col("_parent"), "left", link.parent_rows,
-                             keys=(F.col("_child"), F.col("_parent")))
-        return joined.agg(
+        matched = F.when(F.col("_parent").isNotNull(), F.col("_rows"))
+        return linked_keys(link).agg(
             F.lit(link.name).alias("link"),
-            F.count(F.lit(1)).alias("total_rows"),
-            F.count("_hit").alias("matched_rows"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_rows"),
+            F.coalesce(F.sum(matched), F.lit(0)).alias("matched_rows"),
         )
 
     out = reduce(DataFrame.unionByName, map(rate, key_links(silver, products_dim, products_rows)))

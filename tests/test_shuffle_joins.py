@@ -49,6 +49,15 @@ def test_star_schema_built_with_shuffle_joins(no_broadcast, scratch_dir):
     assert plan_of(A.customer_summary(gold)).count("Exchange hashpartitioning") <= 6
 
 
+def test_linked_rows_are_counted_before_the_join(no_broadcast):
+    spark = no_broadcast
+    child = spark.createDataFrame([("a",)] * 5 + [("b",), (None,), (None,)], "c string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,), ("z",)], "p string")
+    found = A.linked_keys(A.KeyLink("x", child, F.col("c"), parent, F.col("p"), 4))
+    assert "partial_count" in plan_of(found).split("Join", 1)[1]
+    assert {tuple(r) for r in found.collect()} == {("a", 5, "a"), ("b", 1, None), (None, 2, None)}
+
+
 def test_null_keys_are_spread_and_never_match(no_broadcast):
     spark = no_broadcast
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
