@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.analytics import key_links
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.analytics import key_links, linked_keys
 
 
 def _forms(keys: DataFrame, key: str, at: str, gone: str) -> DataFrame:
@@ -36,7 +35,8 @@ def one_typo_apart(orphans: DataFrame, known: DataFrame) -> DataFrame:
     one_missing = (i == 0) != (j == 0)
     replaced = (i > 0) & (i == j)
     swapped = (i > 0) & (j > 0) & (F.abs(i - j) == 1) & (F.col("x") == F.col("y"))
-    met = a.join(b.withColumnRenamed("form", "known_form"), (F.col("link") == F.col("known_link")) & (F.col("form") == F.col("known_form")))
+    # A key has more forms than characters, so their table outgrows the size that Spark expects; dealing both sides keeps it off the driver.
+    met = a.join(b.withColumnRenamed("form", "known_form").hint("merge"), (F.col("link") == F.col("known_link")) & (F.col("form") == F.col("known_form")))
     return met.where(one_missing | replaced | swapped).where("orphan_key <> known_key").select("link", "orphan_key", "known_key").distinct()
 
 
@@ -48,11 +48,10 @@ def suggest_key_repairs(silver, products_dim: DataFrame, products_rows: int | No
     """
     orphans = known = None
     for link in key_links(silver, products_dim, products_rows):
-        keys = link.parent.select(link.parent_key.alias("_known")).where("_known is not null").distinct()
-        rows = link.child.select(link.child_key.alias("_key")).where("_key is not null").groupBy("_key").agg(F.count("*").alias("orphan_rows"))
-        lost = lookup_join(rows, keys, F.col("_key") == F.col("_known"), "left_anti", link.parent_rows)
         name = F.lit(link.name).alias("link")
-        lost = lost.select(name, F.col("_key").cast("string").alias("orphan_key"), "orphan_rows")
+        lost = linked_keys(link).where("_child is not null and _parent is null")
+        lost = lost.select(name, F.col("_child").cast("string").alias("orphan_key"), F.col("_rows").alias("orphan_rows"))
+        keys = link.parent.select(link.parent_key.alias("_known")).where("_known is not null").distinct()
         keys = keys.select(name, F.col("_known").cast("string").alias("known_key"))
         orphans = lost if orphans is None else orphans.union(lost)
         known = keys if known is None else known.union(keys)

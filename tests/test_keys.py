@@ -11,6 +11,7 @@ from tallyhouse.operators.key_repairs import one_typo_apart
 from tallyhouse.sources.schemas import SOURCE_NAMES
 from tallyhouse.sources.tables import read_source
 from tests.conftest import data_dir
+from tests.test_shuffle_joins import plan_of
 
 
 def typos(word, letters):
@@ -30,6 +31,13 @@ def test_keys_one_typo_apart(spark):
     assert got == {("x", w, k) for w in orphans for k in typos(w, letters) & known}
 
 
+def test_key_forms_stay_off_the_driver(spark):
+    source = data_dir("sf0.001")
+    for df in (jobs.suggest_key_repairs(spark, source), one_typo_apart(*(spark.range(9).selectExpr("'x' as link", f"string(id) as {k}") for k in ("orphan_key", "known_key")))):
+        joins = [line for line in plan_of(df).splitlines() if "Join" in line and "form" in line]
+        assert joins and not any("Broadcast" in line for line in joins)
+
+
 def test_repairs_of_the_sources(spark):
     source = data_dir("odd")
     rows = jobs.suggest_key_repairs(spark, source).collect()
