@@ -5,6 +5,10 @@ any set within them.  A key must therefore hold a column outside each such set.
 The search tests the smallest sets that do, each with one grouped pass over the
 table.  A set that fails brings new proof; once none fails, they are all the
 candidate keys.  So most of the many sets of columns are never tested.
+
+What holds against a key among a few rows holds in the whole table.  So the first
+rows are searched alone, and the whole table is asked only about the sets that
+they leave.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.concurrency import run_together
+from tallyhouse.plans.storage import materialize
 
 Columns = frozenset[str]
 REPORT_SCHEMA = "table_name string, key_columns string, column_count int"
@@ -44,22 +49,44 @@ def smallest_hitting(sets: list[Columns]) -> set[Columns]:
     return hitting
 
 
-def candidate_keys(df: DataFrame) -> list[Columns]:
-    """All smallest sets of columns in which no two different rows agree; none for a table with fewer than two of them."""
+def is_key(df: DataFrame, columns: Columns) -> bool:
+    """Whether no two different rows agree in `columns`.  Rows are told apart by a 64-bit hash of all values and of which are NULL."""
+    row = F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns])
+    groups = df.groupBy(*sorted(columns)).agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    return groups.where("low < high").isEmpty()
+
+
+def search(df: DataFrame, agreed: set[Columns]) -> set[Columns]:
+    """`agreed` and all further sets of agreeing columns that it takes to tell the candidate keys of `df`."""
     everything = frozenset(df.columns)
-    agreed = agreements(df, frozenset())
-    if not agreed:
-        return []
+    mostly_keys = bool(agreed)  # then the short test comes first
+    agreed = agreed or agreements(df, frozenset())
     keys: set[Columns] = set()
-    while True:
+    while agreed:
         asked = smallest_hitting([everything - a for a in agreed]) - keys
         if not asked:
-            return sorted(smallest_hitting([everything - a for a in agreed]), key=lambda k: (len(k), sorted(k)))
+            break
         for columns in asked:
-            found = agreements(df, columns)
-            agreed |= found
+            found = set() if mostly_keys and is_key(df, columns) else agreements(df, columns)
+            agreed = agreed | found
             if not found:
                 keys.add(columns)
+    return agreed
+
+
+def candidate_keys(df: DataFrame, first_rows: int = 200_000) -> list[Columns]:
+    """All smallest sets of columns in which no two different rows agree; none for a table with fewer than two of them.
+
+    `first_rows` are searched before the whole table; their number changes the time, not the result.
+    """
+    first = materialize(df.limit(first_rows))
+    agreed = search(first, set())
+    if first.count() == first_rows:
+        agreed = search(df, agreed)
+    if not agreed:
+        return []
+    everything = frozenset(df.columns)
+    return sorted(smallest_hitting([everything - a for a in agreed]), key=lambda k: (len(k), sorted(k)))
 
 
 def candidate_key_report(tables: dict[str, DataFrame]) -> DataFrame:

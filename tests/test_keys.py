@@ -73,6 +73,13 @@ def test_candidate_keys_of_random_tables(spark, seed):
     assert sorted(sorted(k) for k in candidate_keys(df)) == brute_keys(columns, rows)
 
 
+def test_first_rows_leave_the_result_of_the_whole_table(spark):
+    # In the first rows each column alone is a key; further down only both together are.
+    rows = [(None, "x"), ("x", None), ("a", "b"), ("c", "d"), ("a", "d"), (None, None)]
+    df = spark.createDataFrame(rows, "a string, b string").coalesce(1)
+    assert [candidate_keys(df, n) for n in (1, 3, 9)] == [[frozenset("ab")]] * 3
+
+
 def test_tables_without_different_rows_have_no_key(spark):
     df = spark.createDataFrame([(1, None)] * 3, "a int, b string")
     assert candidate_keys(df) == candidate_keys(df.where("false")) == []
