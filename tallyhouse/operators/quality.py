@@ -8,6 +8,9 @@ tests de-duplicate the parent keys first.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -15,7 +18,7 @@ from pyspark.sql.types import StringType
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.functions import cleanse as C
 from tallyhouse.functions.keys import match_key
-from tallyhouse.operators.gold import Gold, customers_enriched, products_enriched
+from tallyhouse.operators.gold import Gold, customers_enriched, products_enriched, with_customers, with_products
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.schemas import SALES_COLUMNS
 
@@ -311,21 +314,20 @@ FACT_INTEGRITY_PRODUCT_COLUMNS = (
 def check_fact_integrity(gold: Gold) -> DataFrame:
     """Fact rows missing a customer or a product, with the attributes that did match.
 
-    The rows are found by the dimensions' keys alone; only those rows then meet the attributes.
+    Each key of the fact is looked up once, not once per row.  The fact then meets only
+    the keys found missing, and only the rows to be listed meet the attributes.
     """
-
-    def matched(fact: DataFrame, customer_columns: tuple, product_columns: tuple) -> DataFrame:
-        cust = gold.dim_customers.select(F.col("customer_key").alias("_ck"), *customer_columns)
-        prod = gold.dim_products.select(F.col("product_key").alias("_pk"), *product_columns)
-        joined = lookup_join(fact, cust, F.col("customer_key") == F.col("_ck"), "left",
-                             gold.rows.get("dim_customers"), keys=(F.col("customer_key"), F.col("_ck")))
-        return lookup_join(joined, prod, F.col("product_key") == F.col("_pk"), "left",
-                           gold.rows.get("dim_products"), keys=(F.col("product_key"), F.col("_pk")))
-
-    unmatched = matched(gold.fact_sales, (), ()).where(F.col("_ck").isNull() | F.col("_pk").isNull())
-    return matched(
-        unmatched.drop("_ck", "_pk"), FACT_INTEGRITY_CUSTOMER_COLUMNS, FACT_INTEGRITY_PRODUCT_COLUMNS
-    ).drop("_ck", "_pk")
+    fact, customers, products = gold.fact_sales, gold.customers(), gold.products()
+    for key, dim in (("customer_key", customers), ("product_key", products)):
+        used = fact.select(key).where(F.col(key).isNotNull()).distinct()
+        missing = used.join(dim.df.select(key), key, "left_anti").select(F.col(key).alias(f"_missing_{key}"))
+        pair = (F.col(key), F.col(f"_missing_{key}"))
+        fact = lookup_join(fact, missing, pair[0] == pair[1], "left", keys=pair)
+    faults = [F.col(c).isNull() for c in ("customer_key", "product_key")] + [
+        F.col(f"_missing_{c}").isNotNull() for c in ("customer_key", "product_key")]
+    unmatched = fact.where(reduce(or_, faults)).select(*gold.fact_sales.columns)
+    listed = with_customers(unmatched, customers, FACT_INTEGRITY_CUSTOMER_COLUMNS)
+    return with_products(listed, products, FACT_INTEGRITY_PRODUCT_COLUMNS)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

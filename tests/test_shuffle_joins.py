@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import analytics as A
+from tallyhouse.operators import quality as Q
 from tallyhouse.operators import reports as R
-from tallyhouse.operators.gold import FACT_SALES_SQL, SALES_STAR_SQL, sales_star
+from tallyhouse.operators.gold import FACT_SALES_SQL, SALES_STAR_SQL, Gold, sales_star
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.build import read_gold, silver_of, write_layers
 from tallyhouse.sql_views import with_views
@@ -49,6 +50,20 @@ def test_star_schema_built_with_shuffle_joins(no_broadcast, scratch_dir):
     assert plan_of(A.customer_summary(gold)).count("Exchange hashpartitioning") <= 6
 
 
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_fact_rows_without_their_dimension_rows(no_broadcast, broadcast):
+    spark = no_broadcast
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    customers = spark.createDataFrame([(1,)], "customer_key bigint").select("customer_key", *[F.lit("c").alias(c) for c in Q.FACT_INTEGRITY_CUSTOMER_COLUMNS])
+    products = spark.createDataFrame([(5,)], "product_key bigint").select("product_key", *[F.lit("p").alias(c) for c in Q.FACT_INTEGRITY_PRODUCT_COLUMNS])
+    fact = spark.createDataFrame([("a", 5, 1), ("b", 6, 1), ("b", 6, 1), ("c", 5, 2), ("d", None, 1), ("e", 7, None)],
+                                 "order_number string, product_key bigint, customer_key bigint")
+    found = Q.check_fact_integrity(Gold(customers, products, fact))
+    assert sorted((r.order_number, r.product_name, r.last_name) for r in found.collect()) == [
+        ("b", None, "c"), ("b", None, "c"), ("c", "p", None), ("d", None, "c"), ("e", None, None)]
+    assert "_missing_customer_key" in plan_of(found)
+
+
 def test_linked_rows_are_counted_before_the_join(no_broadcast):
     spark = no_broadcast
     child = spark.createDataFrame([("a",)] * 5 + [("b",), (None,), (None,)], "c string")
