@@ -17,6 +17,7 @@ import threading
 import time
 import traceback
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -324,10 +325,14 @@ class Warehouse:
         self.register_views()
         return self.spark.createDataFrame([("gold", t, counts[t]) for t in GOLD_TABLES], COUNT_REPORT_SCHEMA)
 
-    def ensure(self, source_dir: str, source_format: str = "parquet") -> None:
-        """Brings all three layers up to date with the source, building only what changed."""
+    def ensure_silver(self, source_dir: str, source_format: str = "parquet") -> None:
+        """Brings bronze and silver up to date with the source, building only what changed."""
         self._ensure_bronze(source_dir, source_format)
         self._ensure_silver()
+
+    def ensure(self, source_dir: str, source_format: str = "parquet") -> None:
+        """Brings all three layers up to date with the source, building only what changed."""
+        self.ensure_silver(source_dir, source_format)
         self._ensure_gold()
 
     def silver(self) -> Silver:
@@ -410,11 +415,21 @@ def warehouse_for(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_
 
 
 class Layers:
-    """The current silver and gold of one warehouse."""
+    """The current silver and gold of one warehouse; each is brought up to date when first asked for."""
 
-    def __init__(self, silver: Silver, gold: G.Gold):
-        self.silver = silver
-        self.gold = gold
+    def __init__(self, warehouse: Warehouse, source_dir: str):
+        self._warehouse = warehouse
+        self._source_dir = source_dir
+
+    @cached_property
+    def silver(self) -> Silver:
+        self._warehouse.ensure_silver(self._source_dir)
+        return self._warehouse.silver()
+
+    @cached_property
+    def gold(self) -> G.Gold:
+        self._warehouse.ensure(self._source_dir)
+        return self._warehouse.gold()
 
 
 # Layers opened in this process, by application and warehouse, with the source signature they were checked against.
@@ -426,7 +441,7 @@ def current_layers(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS
 
     Reports read these stored tables: the warehouse of the source folder is
     refreshed (tables already built from the same input and code are
-    skipped), and the current versions are opened once per process.  While
+    skipped; gold only when it is read), and the current versions are opened once per process.  While
     the source files keep their sizes and modification times, later calls in
     the same process reuse the opened versions without re-checking each table.
     """
@@ -436,8 +451,7 @@ def current_layers(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS
     opened = _OPENED.get(key)
     if opened is not None and opened[0] == signature:
         return opened[1]
-    wh.ensure(source_dir)
-    layers = Layers(wh.silver(), wh.gold())
+    layers = Layers(wh, source_dir)
     _OPENED[key] = (signature, layers)
     return layers
 

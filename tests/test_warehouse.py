@@ -1,11 +1,13 @@
 """Warehouse refresh: counts, reruns, resume after a stop, and failure handling."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.warehouse import LoadError, Warehouse
+from tallyhouse import jobs
+from tallyhouse.plans.warehouse import LoadError, Warehouse, warehouse_for
 from tallyhouse.sources.schemas import SOURCE_NAMES
 from tallyhouse.sources.tables import read_source
 from tests.conftest import data_dir
@@ -146,3 +148,10 @@ def test_a_corrected_extract_file_clears_its_quarantine(spark, scratch_dir):
         replace_files(parse_extract_lines(df), f"{scratch_dir}/lines")
     stored = spark.read.parquet(f"{scratch_dir}/lines").select("line_no", "status").collect()
     assert sorted(map(tuple, stored)) == [(1, "ok"), (2, "ok")]
+
+
+def test_jobs_over_silver_leave_gold_alone(spark, scratch_dir):
+    source = shutil.copytree(data_dir("odd"), f"{scratch_dir}/source")
+    assert jobs.customer_dimension_history(spark, source).count() > 0
+    assert not warehouse_for(spark, source).gold_version().exists()
+    assert jobs.fact_sales(spark, source).count() > 0
