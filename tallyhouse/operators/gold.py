@@ -134,18 +134,13 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     A line links to the current product version whatever its order date.
     Each dimension is projected to its two key columns before the join, and
     broadcast when its checked size allows, so the hot product and customer
-    keys of the sales table never meet in one shuffle partition.
+    keys of the sales table never meet in one shuffle partition.  A join that
+    shuffles moves only the fact's own columns and the keys still to be looked up.
     """
-    prod_keys = products.select(match_key("product_number").alias("_pn"), "product_key")
-    cust_keys = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
-    joined = lookup_join(sales.withColumn("_spn", match_key("sls_prd_key")), prod_keys,
-                         F.col("_spn") == F.col("_pn"), "left", product_rows, keys=(F.col("_spn"), F.col("_pn")))
-    joined = lookup_join(joined, cust_keys, F.col("sls_cust_id") == F.col("_cid"), "left", customer_rows,
-                         keys=(F.col("sls_cust_id"), F.col("_cid")))
-    return joined.select(
+    lines = sales.select(
         F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
+        match_key("sls_prd_key").alias("_spn"),
+        "sls_cust_id",
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"),
@@ -153,6 +148,13 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
     )
+    prod_keys = products.select(match_key("product_number").alias("_pn"), "product_key")
+    cust_keys = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
+    linked = lookup_join(lines, prod_keys, F.col("_spn") == F.col("_pn"), "left", product_rows,
+                         keys=(F.col("_spn"), F.col("_pn"))).drop("_spn", "_pn")
+    linked = lookup_join(linked, cust_keys, F.col("sls_cust_id") == F.col("_cid"), "left", customer_rows,
+                         keys=(F.col("sls_cust_id"), F.col("_cid")))
+    return linked.select(*FACT_SALES_COLUMNS)
 
 
 @dataclass(frozen=True)

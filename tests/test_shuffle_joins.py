@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import analytics as A
 from tallyhouse.operators import quality as Q
 from tallyhouse.operators import reports as R
-from tallyhouse.operators.gold import FACT_SALES_SQL, SALES_STAR_SQL, Gold, sales_star
+from tallyhouse.operators.gold import FACT_SALES_SQL, SALES_STAR_SQL, Gold, fact_sales, sales_star
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.build import read_gold, silver_of, write_layers
+from tallyhouse.plans.build import read_gold, read_silver, silver_of, write_layers
 from tallyhouse.sql_views import with_views
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -50,6 +50,13 @@ def test_star_schema_built_with_shuffle_joins(no_broadcast, scratch_dir):
     assert plan_of(A.customer_summary(gold)).count("Exchange hashpartitioning") <= 6
 
 
+def test_joins_move_only_needed_columns(no_broadcast, scratch_dir):
+    spark = no_broadcast
+    write_layers(silver_of(spark, data_dir("odd")), scratch_dir)
+    gold, silver = read_gold(spark, scratch_dir), read_silver(spark, scratch_dir)
+    assert "dwh_create_date" not in plan_of(fact_sales(silver.sales, gold.dim_products, gold.dim_customers))
+
+
 @pytest.mark.parametrize("broadcast", ["-1", "10m"])
 def test_fact_rows_without_their_dimension_rows(no_broadcast, broadcast):
     spark = no_broadcast
