@@ -167,7 +167,7 @@ def quantity_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.revenue_by_country_category(G.sales_star(_gold(spark, source_dir)))
+    return R.revenue_by_country_category(_gold(spark, source_dir))
 
 
 def rank_products(spark: SparkSession, source_dir: str) -> DataFrame:

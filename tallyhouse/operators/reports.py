@@ -131,9 +131,14 @@ def quantity_by_country(gold: Gold) -> DataFrame:
     return measure_by(bought, ["country"], long_sum("quantity"), "total_quantity_sold")
 
 
-def revenue_by_country_category(star: DataFrame) -> DataFrame:
-    """Revenue, units and distinct orders per (customer country, product category)."""
-    return star.groupBy("country", "category").agg(
+def revenue_by_country_category(gold: Gold) -> DataFrame:
+    """Revenue, units and distinct orders per (customer country, product category).
+
+    Each join takes only the columns that are still needed.
+    """
+    lines = gold.fact_sales.select("order_number", "sales_amount", "quantity", "product_key", "customer_key")
+    lines = with_products(lines, gold.products(), ["category"]).drop("product_key")
+    return with_customers(lines, gold.customers(), ["country"]).groupBy("country", "category").agg(
         long_sum("sales_amount").alias("total_revenue"),
         long_sum("quantity").alias("total_quantity"),
         F.count_distinct("order_number").alias("total_orders"),

@@ -55,6 +55,8 @@ def test_joins_move_only_needed_columns(no_broadcast, scratch_dir):
     write_layers(silver_of(spark, data_dir("odd")), scratch_dir)
     gold, silver = read_gold(spark, scratch_dir), read_silver(spark, scratch_dir)
     assert "dwh_create_date" not in plan_of(fact_sales(silver.sales, gold.dim_products, gold.dim_customers))
+    by_pair = plan_of(R.revenue_by_country_category(gold))
+    assert not any(c in by_pair for c in ("product_name", "first_name", "order_date"))
 
 
 @pytest.mark.parametrize("broadcast", ["-1", "10m"])
