@@ -7,6 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.storage import materialize
+
 FEATURES = ("since_last", "since_first", "buying_days")
 
 
@@ -36,7 +38,7 @@ def repurchase_scores(fact: DataFrame, cutoff: str = "2025-07-01", months: int =
     """
     days = fact.where("customer_key is not null and order_date is not null").select("customer_key", "order_date").distinct()
     day = F.lit(cutoff).cast("date")
-    earlier = customers_at(days, F.add_months(day, -months), day)
+    earlier = materialize(customers_at(days, F.add_months(day, -months), day))  # read by each step of the fit
     scored = customers_at(days, day, F.add_months(day, months))
     n, again = earlier.agg(F.count("*"), F.count_if("bought_again")).first()
     if again in (0, n):

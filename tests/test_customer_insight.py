@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tallyhouse import jobs
+from tallyhouse.operators import repurchase
 from tallyhouse.operators.buyers import active_buyers
 from tallyhouse.operators.repurchase import repurchase_scores
 from tests.conftest import data_dir
@@ -57,3 +58,12 @@ def test_scores_without_anything_to_learn_from(spark):
     # Made-up purchases: one customer before the cut-off, another after it.
     fact = spark.createDataFrame([(1, date(2025, 6, 1)), (1, date(2025, 7, 1)), (2, date(2025, 8, 1)), (None, date(2025, 6, 1)), (3, None)], "customer_key long, order_date date")
     assert [tuple(r) for r in repurchase_scores(fact).collect()] == [(1, 0.5, True)]
+
+
+def test_training_customers_are_aggregated_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(repurchase, "materialize", lambda df: stored.append(df.columns) or df)
+    rows = [(i, date(2024, 1 + i % 12, 1)) for i in range(40)] + [(i, date(2025, 3, 1 + i)) for i in range(9)]
+    fact = spark.createDataFrame(rows, "customer_key bigint, order_date date")
+    assert repurchase.repurchase_scores(fact).count() == 40
+    assert len(stored) == 1 and "bought_again" in stored[0]
