@@ -90,7 +90,7 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    return G.sales_star(_gold(spark, source_dir))
+    return G.sales_star(current_layers(spark, source_dir, DEFAULT_AS_OF).linkable)
 
 
 # Exploration reports.

@@ -7,7 +7,7 @@ stay with NULL keys, and repeated matches multiply rows as the checks report.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -31,6 +31,11 @@ FACT_SALES_COLUMNS = (
     "order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
     "sales_amount", "quantity", "price",
 )
+# The fact's columns that come from the silver sales line, with their names there.
+FACT_SALES_LINE_COLUMNS = {
+    "order_number": "sls_ord_num", "order_date": "sls_order_dt", "shipping_date": "sls_ship_dt",
+    "due_date": "sls_due_dt", "sales_amount": "sls_sales", "quantity": "sls_quantity", "price": "sls_price",
+}
 
 # Surrogate-key orders: the stated keys first, then every other column, so ties
 # are broken the same way on every run.
@@ -128,43 +133,47 @@ def dim_products(
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
-               product_rows: int | None = None, customer_rows: int | None = None) -> DataFrame:
+               product_rows: int | None = None, customer_rows: int | None = None,
+               columns: Sequence[str] = FACT_SALES_COLUMNS) -> DataFrame:
     """Silver sales lines with surrogate keys of the current product and the customer.
 
     A line links to the current product version whatever its order date.
-    Each dimension is projected to its two key columns before the join, and
+    `columns` chooses what the rows hold: columns of the fact, and attributes of
+    the dimensions, which the same joins bring along.
+    Each dimension is projected to its keys and these attributes before the join, and
     broadcast when its checked size allows, so the hot product and customer
     keys of the sales table never meet in one shuffle partition.  A join that
     shuffles moves only the fact's own columns and the keys still to be looked up.
     """
     lines = sales.select(
-        F.col("sls_ord_num").alias("order_number"),
         match_key("sls_prd_key").alias("_spn"),
         "sls_cust_id",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
+        *[F.col(c).alias(name) for name, c in FACT_SALES_LINE_COLUMNS.items() if name in columns],
     )
-    prod_keys = products.select(match_key("product_number").alias("_pn"), "product_key")
-    cust_keys = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
+    prod_keys = products.select(match_key("product_number").alias("_pn"),
+                                *[c for c in DIM_PRODUCTS_COLUMNS if c in columns])
+    cust_keys = customers.select(F.col("customer_id").alias("_cid"),
+                                 *[c for c in DIM_CUSTOMERS_COLUMNS if c in columns])
     linked = lookup_join(lines, prod_keys, F.col("_spn") == F.col("_pn"), "left", product_rows,
                          keys=(F.col("_spn"), F.col("_pn"))).drop("_spn", "_pn")
     linked = lookup_join(linked, cust_keys, F.col("sls_cust_id") == F.col("_cid"), "left", customer_rows,
                          keys=(F.col("sls_cust_id"), F.col("_cid")))
-    return linked.select(*FACT_SALES_COLUMNS)
+    return linked.select(*columns)
 
 
 @dataclass(frozen=True)
 class Gold:
-    """The published star schema, with the row counts recorded when it was built."""
+    """The published star schema, with the row counts recorded when it was built.
+
+    Where only the dimensions are stored yet, `fact_sales` is None and `lines`
+    holds the silver sales lines that the fact is made of.
+    """
 
     dim_customers: DataFrame
     dim_products: DataFrame
-    fact_sales: DataFrame
+    fact_sales: DataFrame | None
     rows: dict = field(default_factory=dict)
+    lines: DataFrame | None = None
 
     def products(self) -> "Lookup":
         return Lookup(self.dim_products, self.rows.get("dim_products"))
@@ -183,6 +192,9 @@ class Lookup:
 
 SALES_STAR_PRODUCT_COLUMNS = ("product_name", "category", "subcategory", "product_line")
 SALES_STAR_CUSTOMER_COLUMNS = ("first_name", "last_name", "country", "gender")
+SALES_STAR_FACT_COLUMNS = (
+    "order_number", "order_date", "sales_amount", "quantity", "price", "product_key", "customer_key",
+)
 
 
 def _lookup(dim) -> "Lookup":
@@ -210,10 +222,16 @@ def with_customers(fact: DataFrame, customers, columns) -> DataFrame:
 
 
 def sales_star(gold: Gold) -> DataFrame:
-    """Every fact row with the product and customer attributes reports slice by."""
-    fact = gold.fact_sales.select(
-        "order_number", "order_date", "sales_amount", "quantity", "price", "product_key", "customer_key"
-    )
+    """Every fact row with the product and customer attributes reports slice by.
+
+    Without a stored fact, the joins that give the lines their surrogate keys
+    also bring the attributes, so the lines move once per dimension, not twice.
+    """
+    if gold.fact_sales is None:
+        columns = (*SALES_STAR_FACT_COLUMNS, *SALES_STAR_PRODUCT_COLUMNS, *SALES_STAR_CUSTOMER_COLUMNS)
+        return fact_sales(gold.lines, gold.dim_products, gold.dim_customers,
+                          gold.rows.get("dim_products"), gold.rows.get("dim_customers"), columns)
+    fact = gold.fact_sales.select(*SALES_STAR_FACT_COLUMNS)
     star = with_products(fact, gold.products(), SALES_STAR_PRODUCT_COLUMNS)
     return with_customers(star, gold.customers(), SALES_STAR_CUSTOMER_COLUMNS)
 

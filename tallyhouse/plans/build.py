@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import DEFAULT_AS_OF
@@ -69,36 +69,45 @@ def silver_of(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF)
     return Silver.from_sources(read_sources(spark, source_dir), as_of)
 
 
-def write_gold(silver: Silver, target: str, counts: dict | None = None) -> G.Gold:
-    """Builds the three gold relations from `silver` and writes them under `target`.
+def _store_gold(df: DataFrame, target: str, name: str, counts: dict | None) -> None:
+    obs = Observation(f"gold_{name}_{uuid.uuid4().hex}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{target}/{name}")
+    if counts is not None:
+        counts[name] = int(obs.get["rows"])
 
-    When `counts` is given it receives each relation's row count, observed on
-    its write.
-    """
+
+def write_dimensions(silver: Silver, target: str, counts: dict | None = None) -> None:
+    """Builds the two dimensions from `silver` and writes them under `target`; `counts` as in `write_gold`."""
     spark = silver.customers.sparkSession
     scratch = created_here(spark, f"{target}/_scratch")
 
     def write(df):
         return materialize(df, scratch)
 
-    def store(df, name):
-        obs = Observation(f"gold_{name}_{uuid.uuid4().hex}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{target}/{name}")
-        if counts is not None:
-            counts[name] = int(obs.get["rows"])
-
     run_together({
-        "dim_customers": lambda: store(
-            G.dim_customers(silver.customers, silver.demographics, silver.locations, write=write), "dim_customers"),
-        "dim_products": lambda: store(G.dim_products(silver.products, silver.categories, write=write), "dim_products"),
+        "dim_customers": lambda: _store_gold(
+            G.dim_customers(silver.customers, silver.demographics, silver.locations, write=write),
+            target, "dim_customers", counts),
+        "dim_products": lambda: _store_gold(
+            G.dim_products(silver.products, silver.categories, write=write), target, "dim_products", counts),
     })
+    remove_created(spark, scratch)
+
+
+def write_gold(silver: Silver, target: str, counts: dict | None = None) -> G.Gold:
+    """Builds the three gold relations from `silver` and writes them under `target`.
+
+    When `counts` is given it receives each relation's row count, observed on
+    its write.
+    """
+    spark = silver.customers.sparkSession
+    write_dimensions(silver, target, counts)
     customers = spark.read.parquet(f"{target}/dim_customers")
     products = spark.read.parquet(f"{target}/dim_products")
     known = counts if counts is not None else {}
     fact = G.fact_sales(ensure_parallelism(silver.sales), products, customers,
                         known.get("dim_products"), known.get("dim_customers"))
-    store(fact, "fact_sales")
-    remove_created(spark, scratch)
+    _store_gold(fact, target, "fact_sales", counts)
     return read_gold(spark, target)
 
 

@@ -27,7 +27,7 @@ from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.operators import gold as G
 from tallyhouse.operators.limits import FAULTS, checked_silver, failing_on_fault
 from tallyhouse.operators.silver import SILVER_BUILDERS
-from tallyhouse.plans.build import GOLD_TABLES, Silver, write_gold
+from tallyhouse.plans.build import GOLD_TABLES, Silver, write_dimensions, write_gold
 from tallyhouse.plans.concurrency import run_together
 from tallyhouse.plans.limits import (
     ACCEPTED,
@@ -300,8 +300,7 @@ class Warehouse:
 
     def _ensure_gold(self) -> dict:
         """Builds the star schema from silver as one version unless it is built from the current silver."""
-        silver_paths = [self.table("silver", n).current_path() for n in SOURCE_NAMES]
-        key = "|".join([*(str(p) for p in silver_paths), CODE_FINGERPRINT])
+        key = self._gold_key()
         star = self.gold_version()
         if star.meta().get("input") != key:
             start = time.time()
@@ -319,6 +318,28 @@ class Warehouse:
             self.flush_audit()
         return star.meta()["rows"]
 
+    def _gold_key(self) -> str:
+        """Names the silver versions that gold is built from."""
+        silver_paths = [self.table("silver", n).current_path() for n in SOURCE_NAMES]
+        return "|".join([*(str(p) for p in silver_paths), CODE_FINGERPRINT])
+
+    def linkable(self) -> G.Gold:
+        """The star schema of the current silver for a job that joins fact and dimensions anyway.
+
+        While the fact isn't published, its silver lines take its place and only the dimensions are built.
+        """
+        key, dimensions = self._gold_key(), self.table("gold", "dimensions")
+        if self.gold_version().meta().get("input") == key:
+            return self.gold()
+        silver = self.silver()
+        if dimensions.meta().get("input") != key:
+            target, counts = dimensions.next_path(), {}
+            write_dimensions(silver, target, counts)
+            dimensions.publish(target, {"input": key, "rows": counts})
+        path = dimensions.current_path()
+        customers, products = (self.spark.read.parquet(f"{path}/{t}") for t in ("dim_customers", "dim_products"))
+        return G.Gold(customers, products, None, dimensions.meta()["rows"], ensure_parallelism(silver.sales))
+
     def publish_gold(self) -> DataFrame:
         """Builds the star schema from silver as one version and registers it by name."""
         counts = self._ensure_gold()
@@ -431,6 +452,11 @@ class Layers:
         self._warehouse.ensure(self._source_dir)
         return self._warehouse.gold()
 
+    @cached_property
+    def linkable(self) -> G.Gold:
+        self._warehouse.ensure_silver(self._source_dir)
+        return self._warehouse.linkable()
+
 
 # Layers opened in this process, by application and warehouse, with the source signature they were checked against.
 _OPENED: dict[tuple, tuple[str, Layers]] = {}

@@ -46,10 +46,11 @@ def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
     a sort nor a hash of the row, and every partition gets its share.  Filters
     don't pass this step, so it belongs where whole tables are loaded.
     A scan that already has enough splits, as any large input on a cluster
-    does, is returned unchanged.
+    does, is returned unchanged, and so is one with over half as many: moving
+    every row would cost more than the idle cores.
     """
     want = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    if 2 * df.rdd.getNumPartitions() > want:
         return df
     return df.repartitionById(want, (F.monotonically_increasing_id() % want).cast("int"))
 

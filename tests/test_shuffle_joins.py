@@ -12,6 +12,7 @@ from tallyhouse.operators import reports as R
 from tallyhouse.operators.gold import FACT_SALES_SQL, SALES_STAR_SQL, Gold, fact_sales, sales_star
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.build import read_gold, read_silver, silver_of, write_layers
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sql_views import with_views
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -59,6 +60,19 @@ def test_joins_move_only_needed_columns(no_broadcast, scratch_dir):
     assert not any(c in by_pair for c in ("product_name", "first_name", "order_date"))
 
 
+def test_star_joins_lines_once_until_the_fact_is_stored(no_broadcast, scratch_dir):
+    wh, source = Warehouse(no_broadcast, f"{scratch_dir}/wh"), data_dir("odd")
+    wh.ensure_silver(source)
+    star = sales_star(wh.linkable())
+    plan = plan_of(star)
+    assert plan.count("SortMergeJoin") == 2 and "sls_ship_dt" not in plan
+    assert_same(star, source, with_views(SALES_STAR_SQL))
+    assert not wh.gold_version().exists()
+    wh.ensure(source)
+    assert wh.linkable().fact_sales is not None
+    assert_same(sales_star(wh.linkable()), source, with_views(SALES_STAR_SQL))
+
+
 @pytest.mark.parametrize("broadcast", ["-1", "10m"])
 def test_fact_rows_without_their_dimension_rows(no_broadcast, broadcast):
     spark = no_broadcast
