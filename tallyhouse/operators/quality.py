@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.functions import cleanse as C
 from tallyhouse.functions.keys import match_key
+from tallyhouse.operators.aggregation import dealt_by
 from tallyhouse.operators.gold import Gold, customers_enriched, products_enriched, with_customers, with_products
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.schemas import SALES_COLUMNS
@@ -253,7 +254,8 @@ def reconcile_gender(customers: DataFrame, demographics: DataFrame) -> DataFrame
 
 def check_duplicate_sales_lines(sales: DataFrame) -> DataFrame:
     """Lines identical in all nine columns (NULLs equal) that occur more than once."""
-    return sales.groupBy(*SALES_COLUMNS).agg(_count().alias("copies")).filter(F.col("copies") > 1)
+    lines = dealt_by(sales.select(*SALES_COLUMNS), SALES_COLUMNS)
+    return lines.groupBy(*SALES_COLUMNS).agg(_count().alias("copies")).filter(F.col("copies") > 1)
 
 
 def check_text_width(tables: dict, width: int = 50) -> DataFrame:
