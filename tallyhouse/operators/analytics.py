@@ -17,7 +17,7 @@ from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.functions.aggregates import long_sum
 from tallyhouse.functions.cleanse import as_of_literal
 from tallyhouse.functions.keys import match_key
-from tallyhouse.operators.aggregation import aggregate_with_distinct_counts
+from tallyhouse.operators.aggregation import aggregate_with_distinct_counts, dealt_by
 from tallyhouse.operators.gold import Gold, with_products
 from tallyhouse.operators.joins import lookup_join
 
@@ -346,7 +346,9 @@ SELECT link, total_rows, matched_rows, total_rows - matched_rows AS unmatched_ro
 
 def revenue_by_product_line(gold: Gold) -> DataFrame:
     """Revenue, units and distinct orders per decoded product line (NULL for unmatched lines)."""
-    per_order = gold.fact_sales.groupBy("product_key", "order_number").agg(
+    keys = ["product_key", "order_number"]
+    lines = dealt_by(gold.fact_sales.select(*keys, "sales_amount", "quantity"), keys, gold.rows.get("fact_sales"))
+    per_order = lines.groupBy(*keys).agg(
         long_sum("sales_amount").alias("sales_amount"), long_sum("quantity").alias("quantity")
     )
     star = with_products(per_order, gold.products(), ["product_line"])
